@@ -9,7 +9,9 @@ from bosun.jobs import common
 from bosun.operators import bookings as ops
 from bosun.plans import bookings as plan
 from bosun.plans import membership
+from bosun.session import scratch_path
 from bosun.sources import webhooks
+from bosun.streaming import bookings as booking_stream
 
 
 def _events(spark: SparkSession, root: str) -> plan.BookingEvents:
@@ -110,3 +112,10 @@ def member_booking_activity(spark: SparkSession, root: str) -> DataFrame:
     events = _events(spark, root)
     m = members(spark, root)
     return plan.member_booking_activity(plan.live_state(events), plan.ledger_rows(events, m), m)
+
+
+def booking_webhook_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the booking deliveries through the streaming sync and return each event's route."""
+    out = scratch_path(spark, "booking-sync")
+    run = booking_stream.replay_table(spark, common.booking_webhooks(spark, root), common.appointments(spark, root), members(spark, root), out)
+    return run.routes()

@@ -62,50 +62,55 @@ def billing_display(landings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def order_line_columns(li: Column) -> list[Column]:
-    """The 38 columns of the stored line table for one line `li` of the current order row."""
+def line_column_map(li: Column) -> dict[str, Column]:
+    """The 38 columns of the stored line table for one line `li` of the current order row, in order."""
     b = F.col("billingAddress")
     dec = money.STORED_MONEY_TYPE
-    return [
-        li.getField("id").alias("id"),
-        F.col("orderNumber").alias("order_number"),
-        dates.iso_wall_clock("createdOn").alias("created_on"),
-        dates.iso_wall_clock("modifiedOn").alias("modified_on"),
-        F.col("channel").alias("channel"),
-        F.col("testmode").alias("testmode"),
-        F.col("customerEmail").alias("customer_email"),
-        b.getField("firstName").alias("billing_first_name"),
-        b.getField("lastName").alias("billing_last_name"),
-        b.getField("address1").alias("billing_address1"),
-        b.getField("address2").alias("billing_address2"),
-        b.getField("city").alias("billing_city"),
-        b.getField("state").alias("billing_state"),
-        b.getField("countryCode").alias("billing_country_code"),
-        b.getField("postalCode").alias("billing_postal_code"),
-        b.getField("phone").alias("billing_phone"),
-        F.col("fulfillmentStatus").alias("fulfillment_status"),
-        li.getField("id").alias("line_item_id"),
-        li.getField("variantId").alias("variant_id"),
-        forms.variants_to_json(li.getField("variantOptions")).alias("variant_options"),
-        li.getField("sku").alias("sku"),
-        li.getField("productId").alias("product_id"),
-        li.getField("productName").alias("product_name"),
-        li.getField("quantity").alias("quantity"),
-        money.money_value(li.getField("unitPricePaid"), dec).alias("unit_price_paid"),
-        li.getField("imageUrl").alias("image_url"),
-        li.getField("lineItemType").alias("line_item_type"),
-        forms.form_to_json(li.getField("customizations")).alias("customizations"),
-        money.money_value("subtotal", dec).alias("subtotal"),
-        money.money_value("shippingTotal", dec).alias("shipping_total"),
-        money.money_value("discountTotal", dec).alias("discount_total"),
-        money.money_value("taxTotal", dec).alias("tax_total"),
-        money.money_value("refundedTotal", dec).alias("refunded_total"),
-        money.money_value("grandTotal", dec).alias("grand_total"),
-        F.col("channelName").alias("channel_name"),
-        F.col("externalOrderReference").alias("external_order_reference"),
-        dates.iso_wall_clock("fulfilledOn").alias("fulfilled_on"),
-        F.col("priceTaxInterpretation").alias("price_tax_interpretation"),
-    ]
+    return {
+        "id": li.getField("id"),
+        "order_number": F.col("orderNumber"),
+        "created_on": dates.iso_wall_clock("createdOn"),
+        "modified_on": dates.iso_wall_clock("modifiedOn"),
+        "channel": F.col("channel"),
+        "testmode": F.col("testmode"),
+        "customer_email": F.col("customerEmail"),
+        "billing_first_name": b.getField("firstName"),
+        "billing_last_name": b.getField("lastName"),
+        "billing_address1": b.getField("address1"),
+        "billing_address2": b.getField("address2"),
+        "billing_city": b.getField("city"),
+        "billing_state": b.getField("state"),
+        "billing_country_code": b.getField("countryCode"),
+        "billing_postal_code": b.getField("postalCode"),
+        "billing_phone": b.getField("phone"),
+        "fulfillment_status": F.col("fulfillmentStatus"),
+        "line_item_id": li.getField("id"),
+        "variant_id": li.getField("variantId"),
+        "variant_options": forms.variants_to_json(li.getField("variantOptions")),
+        "sku": li.getField("sku"),
+        "product_id": li.getField("productId"),
+        "product_name": li.getField("productName"),
+        "quantity": li.getField("quantity"),
+        "unit_price_paid": money.money_value(li.getField("unitPricePaid"), dec),
+        "image_url": li.getField("imageUrl"),
+        "line_item_type": li.getField("lineItemType"),
+        "customizations": forms.form_to_json(li.getField("customizations")),
+        "subtotal": money.money_value("subtotal", dec),
+        "shipping_total": money.money_value("shippingTotal", dec),
+        "discount_total": money.money_value("discountTotal", dec),
+        "tax_total": money.money_value("taxTotal", dec),
+        "refunded_total": money.money_value("refundedTotal", dec),
+        "grand_total": money.money_value("grandTotal", dec),
+        "channel_name": F.col("channelName"),
+        "external_order_reference": F.col("externalOrderReference"),
+        "fulfilled_on": dates.iso_wall_clock("fulfilledOn"),
+        "price_tax_interpretation": F.col("priceTaxInterpretation"),
+    }
+
+
+def order_line_columns(li: Column) -> list[Column]:
+    """The 38 line-table columns of line `li`, aliased, in the table's order."""
+    return [c.alias(name) for name, c in line_column_map(li).items()]
 
 
 def flatten_order_lines(orders: DataFrame) -> DataFrame:
@@ -342,6 +347,7 @@ def parse_orders(
     photo_label: str = config.PHOTO_LABEL,
     consent: str = config.PHOTO_CONSENT,
     service: str = config.MOORING_SERVICE,
+    flags: dict[str, Iterable[str]] | None = None,
 ) -> DataFrame:
     """One wide row per order having a line whose product name ends with one of `products`.
 
@@ -352,6 +358,9 @@ def parse_orders(
     order, and the home address the last 'Primary Address' answer if any,
     else the billing address. Missing text is ''. Keeps `id` and the raw
     `customerEmail` and `modifiedOn` for later joins.
+
+    `flags` adds one boolean column per named product list (has a line
+    ending with one of them), so several reports can share one parse.
     """
     qualifying = filter_orders_by_product_names(orders, products)
     staged = with_form_arrays(qualifying, membership_suffixes, mooring_names, include_moorings)
@@ -389,15 +398,21 @@ def parse_orders(
         "mooring_services": _service_flag(service),
         "year": dates.iso_year("modifiedOn"),
     }
+    flag_cols = [has_line_ending_with(names).alias(flag) for flag, names in (flags or {}).items()]
     return staged.select(
         *[c.alias(n) for n, c in out.items()],
         F.col("id"),
         F.col("customerEmail").alias("customer_email"),
         dates.iso_wall_clock("modifiedOn").alias("modified_on"),
+        *flag_cols,
     )
 
 
-def filter_orders_by_product_names(orders: DataFrame, products: Iterable[str]) -> DataFrame:
+def has_line_ending_with(products: Iterable[str]) -> Column:
+    """The order has a line whose product name ends with one of `products`."""
     products = tuple(products)
-    hit = F.exists("lineItems", lambda li: forms.ends_with_any(_name(li), products))
-    return orders.where(F.coalesce(hit, F.lit(False)))
+    return F.coalesce(F.exists("lineItems", lambda li: forms.ends_with_any(_name(li), products)), F.lit(False))
+
+
+def filter_orders_by_product_names(orders: DataFrame, products: Iterable[str]) -> DataFrame:
+    return orders.where(has_line_ending_with(products))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,21 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
     On a cluster this setting names shared storage that survives the loss of
-    executors. Only when it is unset (local runs, tests) is `fallback` used,
-    and then it is also registered so `DataFrame.checkpoint()` works.
+    executors, and it is always used. Only when it is unset is `fallback`
+    used (or, in a `local[...]` session, a new temporary folder), and it is
+    then registered so `DataFrame.checkpoint()` works too. A cluster session
+    without the setting is an error: a machine-local folder would not
+    survive executor loss.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf
     if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
+        fallback = tempfile.mkdtemp(prefix="bosun-")
     os.makedirs(fallback, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
