@@ -48,5 +48,5 @@ def order_webhooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def appointments(spark: SparkSession, root: str) -> DataFrame:
-    """Appointment versions; identical repeated rows collapse."""
-    return read_table(spark, root, "appointments").dropDuplicates(["id", "valid_from"])
+    """Appointment versions, one per (id, valid_from): repeats of a version are identical rows."""
+    return read_table(spark, root, "appointments").distinct()

@@ -164,10 +164,11 @@ def _event_key() -> Column:
 
 
 def state_keys(found_events: DataFrame) -> DataFrame:
-    """Per appointment id, the latest scheduled, canceled and value-setting event keys.
+    """Per appointment id: the latest scheduled, canceled and value-setting events, and that version.
 
-    These are plain maxima, so they can be computed per batch and merged
-    (or kept in a streaming aggregation) in any order with the same result.
+    Every field is a maximum (or the value at a maximum), so states of
+    separate batches merge with `merge_states` in any order to the same
+    result, and late events need no special handling.
     """
     action = F.col("action")
     key = _event_key()
@@ -176,6 +177,17 @@ def state_keys(found_events: DataFrame) -> DataFrame:
         F.max(F.when(action == config.ACTION_SCHEDULED, key)).alias("last_scheduled"),
         F.max(F.when(action == config.ACTION_CANCELED, key)).alias("last_canceled"),
         F.max(F.when(setting, key)).alias("last_change"),
+        F.max_by(F.col("version"), F.when(setting, key)).alias("version"),
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine per-batch states of the same ids (the union of their events' states)."""
+    return states.groupBy("appointment_id").agg(
+        F.max("last_scheduled").alias("last_scheduled"),
+        F.max("last_canceled").alias("last_canceled"),
+        F.max("last_change").alias("last_change"),
+        F.max_by("version", "last_change").alias("version"),
     )
 
 
@@ -185,30 +197,17 @@ def is_live() -> Column:
     return s.isNotNull() & (c.isNull() | (c < s))
 
 
-def attach_state_values(keys: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give each id's state the version in force at its last value-setting event."""
-    with_time = keys.select(
-        "*",
-        F.col("last_change.received_at").alias("_change_at"),
-        F.col("last_change.event_id").alias("last_event_id"),
-    )
-    attached = asof_attach(with_time, version_struct(versions), "appointment_id", "_change_at", "id", "valid_from", "version")
-    return attached.drop("_change_at")
+def appointment_state(enriched: DataFrame) -> DataFrame:
+    """Live bookings after all events, one row per id, with the version of their last change."""
+    return state_rows(state_keys(enriched.where(F.col("found"))).where(is_live()))
 
 
-def appointment_state(enriched: DataFrame, versions: DataFrame) -> DataFrame:
-    """Live bookings after all events, one row per id, with the values of their last change."""
-    found = enriched.where(F.col("found"))
-    keys = state_keys(found).where(is_live())
-    return state_rows(attach_state_values(keys, versions))
-
-
-def state_rows(attached: DataFrame) -> DataFrame:
-    """Flatten live state rows into booking columns."""
+def state_rows(states: DataFrame) -> DataFrame:
+    """Flatten state rows into booking columns (the version stays available as `version`)."""
     v = F.col("version")
-    return attached.select(
+    return states.select(
         F.col("appointment_id").alias("id"),
-        "last_event_id",
+        F.col("last_change.event_id").alias("last_event_id"),
         v.getField("valid_from").alias("valid_from"),
         v.getField("email").alias("email"),
         v.getField("type").alias("type"),
@@ -218,15 +217,14 @@ def state_rows(attached: DataFrame) -> DataFrame:
     )
 
 
-def published_rows(enriched: DataFrame, versions: DataFrame) -> DataFrame:
+def published_rows(enriched: DataFrame) -> DataFrame:
     """Rows as published by 'scheduled' events and updated by later changes, ignoring cancels.
 
     An update never inserts: only ids with a 'scheduled' event have a row.
     Its values are those of the last scheduled, rescheduled or changed event.
     """
-    found = enriched.where(F.col("found"))
-    keys = state_keys(found).where(F.col("last_scheduled").isNotNull())
-    return state_rows(attach_state_values(keys, versions))
+    keys = state_keys(enriched.where(F.col("found")))
+    return state_rows(keys.where(F.col("last_scheduled").isNotNull()))
 
 
 def member_emails(memberships: DataFrame) -> DataFrame:

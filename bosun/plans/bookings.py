@@ -44,7 +44,7 @@ def routes(events: BookingEvents) -> DataFrame:
 
 def live_state(events: BookingEvents) -> DataFrame:
     """Live bookings, one row per id, with the version of their last change."""
-    return ops.appointment_state(events.enriched, events.versions)
+    return ops.appointment_state(events.enriched)
 
 
 def _version_columns(v: Column) -> list[Column]:
@@ -144,9 +144,9 @@ def ledger_rows(events: BookingEvents, members: DataFrame) -> DataFrame:
     The class ledger and the combined ledger are two projections of this
     one table, so both are always written in the same step.
     """
-    routed = routes(events).where(F.col("route").isin("ledger", "delete_and_ledger")).select("event_id", "route")
-    e = events.enriched.join(routed, "event_id", "inner")
     v = F.col("version")
+    route = ops.route_column(F.col("action"), ops.has_forms(v.getField("forms")))
+    e = events.enriched.where(F.col("found") & route.isin("ledger", "delete_and_ledger"))
     rows = e.select(
         "event_id",
         F.col("appointment_id").alias("order_id"),
@@ -229,7 +229,7 @@ def ledger_destination_counts(ledger: DataFrame) -> DataFrame:
 
 def updated_rows(events: BookingEvents) -> DataFrame:
     """Rows published by 'scheduled' events after applying every change (cancels not applied)."""
-    rows = ops.published_rows(events.enriched, events.versions)
+    rows = ops.published_rows(events.enriched)
     v = F.col("version")
     return rows.select("id", v.getField("datetime").alias("datetime"), v.getField("date").alias("date"), v.getField("email").alias("email"))
 

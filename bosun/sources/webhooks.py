@@ -24,8 +24,13 @@ def decoded_body(body: Column | str = "body", flag: Column | str = "isBase64Enco
 
 
 def distinct_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per `event_id`; repeated landings of a delivery are exact copies."""
-    return raw.dropDuplicates(["event_id"])
+    """One row per `event_id`.
+
+    A delivery landed twice is an exact copy (same event_id, same row), so a
+    plain `distinct` is the same as keeping one row per event_id, and it
+    aggregates by hash instead of sorting.
+    """
+    return raw.distinct()
 
 
 def parse_order_body(text: Column) -> Column:

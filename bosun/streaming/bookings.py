@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from bosun import schemas
 from bosun.operators import bookings as ops
 from bosun.plans import bookings as plan
 from bosun.session import checkpoint_root
@@ -40,6 +41,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("last_scheduled", _KEY),
         T.StructField("last_canceled", _KEY),
         T.StructField("last_change", _KEY),
+        T.StructField("version", T.StructType([schemas.APPOINTMENTS[c] for c in ops.VERSION_FIELDS])),
     ]
 )
 ROUTE_SCHEMA = T.StructType(
@@ -76,14 +78,10 @@ class BookingTables:
     def routes(self) -> DataFrame:
         return self.read("routes", ROUTE_SCHEMA).drop("batch_id")
 
-    def live_state(self, versions: DataFrame) -> DataFrame:
-        """Live bookings: per-id maxima over every batch's state keys, with their versions."""
-        keys = self.read("state", STATE_SCHEMA).groupBy("appointment_id").agg(
-            F.max("last_scheduled").alias("last_scheduled"),
-            F.max("last_canceled").alias("last_canceled"),
-            F.max("last_change").alias("last_change"),
-        )
-        return ops.state_rows(ops.attach_state_values(keys.where(ops.is_live()), versions))
+    def live_state(self) -> DataFrame:
+        """Live bookings: per-id maxima over every batch's state, with their versions."""
+        states = self.read("state", STATE_SCHEMA).drop("batch_id")
+        return ops.state_rows(ops.merge_states(states).where(ops.is_live()))
 
     def ledger(self, schema: T.StructType) -> DataFrame:
         return self.read("ledger", schema).drop("batch_id")
