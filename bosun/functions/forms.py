@@ -143,3 +143,53 @@ def form_to_json(form: Column | str) -> Column:
 def variants_to_json(variants: Column | str) -> Column:
     """Variant options as JSON text; absent options stay SQL null."""
     return pairs_to_json(variants, "optionName", "value")
+
+
+# SQL-text builders of the same expressions. Plans that read many form
+# fields build them as SQL text: the whole expression is parsed once on the
+# JVM instead of being assembled call by call from Python, which keeps
+# planning time flat however many fields a report reads.
+
+
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_in(field: str, values: Iterable[str]) -> str:
+    values = tuple(values)
+    if len(values) == 1:
+        return f"{field} = {sql_literal(values[0])}"
+    return f"{field} IN ({', '.join(sql_literal(v) for v in values)})"
+
+
+def sql_ends_with_any(field: str, suffixes: Iterable[str]) -> str:
+    """Null-safe: a null field never matches."""
+    parts = " OR ".join(f"endswith({field}, {sql_literal(s)})" for s in suffixes)
+    return f"coalesce({parts or 'false'}, false)"
+
+
+def sql_one_of(field: str, names: Iterable[str]) -> str:
+    return f"coalesce({sql_in(field, names)}, false)"
+
+
+def sql_last_entry(array: str, labels: Iterable[str], key: str = "label") -> str:
+    return f"try_element_at(filter({array}, e -> {sql_in('e.' + key, labels)}), -1)"
+
+
+def sql_last_value(array: str, labels: Iterable[str], key: str = "label") -> str:
+    return f"{sql_last_entry(array, labels, key)}.value"
+
+
+def sql_has_label(array: str, labels: Iterable[str], key: str = "label") -> str:
+    return f"coalesce(exists({array}, e -> {sql_in('e.' + key, labels)}), false)"
+
+
+def sql_strip(expr: str) -> str:
+    """Surrounding Unicode white space removed (same rule as `text.strip_space`)."""
+    return "regexp_replace(" + expr + r", '(?U)^\\s+|\\s+$', '')"
+
+
+def sql_blank(expr: str) -> str:
+    return f"coalesce({expr}, '')"
+

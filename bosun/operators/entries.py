@@ -30,8 +30,8 @@ def lateral_attributes(
     """
     out = rows
     for name, labels in attributes.items():
-        values = F.transform(forms.entries_with(F.col(array_column), tuple(labels), key), lambda e: e.getField("value"))
-        out = out.select("*", F.explode_outer(values).alias(name))
+        values = f"transform(filter(`{array_column}`, e -> {forms.sql_in('e.' + key, labels)}), e -> e.value)"
+        out = out.select("*", F.explode_outer(F.expr(values)).alias(name))
     return out
 
 

@@ -125,8 +125,7 @@ def any_line_flag(orders: DataFrame, product: str = config.MOORING_SERVICE) -> D
 
 
 def _service_flag(product: str) -> Column:
-    hit = F.exists("lineItems", lambda li: _name(li) == F.lit(product))
-    return F.when(F.coalesce(hit, F.lit(False)), F.lit("Yes")).otherwise(F.lit("No"))
+    return F.expr(f"if(coalesce(exists(lineItems, li -> li.productName = {forms.sql_literal(product)}), false), 'Yes', 'No')")
 
 
 def order_money(orders: DataFrame) -> DataFrame:
@@ -148,110 +147,102 @@ def with_form_arrays(
 ) -> DataFrame:
     """Add the per-order arrays the form readers share.
 
+    * `_mem_lines`, `_moor_lines`: membership lines (product suffix) and
+      exact mooring lines, in order.
     * `_mem_entries`: entries of membership lines, in (line, entry) order,
       each with the value of the next entry of its own line.
-    * `_moor_lines`, `_moor_entries`: exact mooring lines and their entries.
+    * `_moor_entries`: entries of mooring lines.
     * `_phone_entries`: membership 'Home Phone' answers (stripped) and
       mooring 'Phone' answers (as given), in line order.
 
     Computing them once lets every field read a small, already-filtered array.
     """
-    suffixes = tuple(membership_suffixes)
-    moorings = tuple(mooring_names)
-
-    def is_mem(li: Column) -> Column:
-        return forms.ends_with_any(_name(li), suffixes)
-
-    def is_moor(li: Column) -> Column:
-        return forms.is_one_of(_name(li), moorings) if include_moorings else F.lit(False)
-
-    def phone_answers(li: Column) -> Column:
-        home = F.transform(
-            forms.entries_with(_custs(li), [config.HOME_PHONE_LABEL]),
-            lambda e: text.strip_space(e.getField("value")),
-        )
-        moor = F.transform(
-            forms.entries_with(_custs(li), [config.MOORING_PHONE_LABEL]),
-            lambda e: e.getField("value"),
-        )
-        empty = F.array().cast("array<string>")
-        return F.concat(F.when(is_mem(li), home).otherwise(empty), F.when(is_moor(li), moor).otherwise(empty))
-
-    mem_lines = F.filter("lineItems", is_mem)
-    moor_lines = F.filter("lineItems", is_moor)
+    is_mem = forms.sql_ends_with_any("li.productName", membership_suffixes)
+    is_moor = forms.sql_one_of("li.productName", mooring_names) if include_moorings else "false"
+    form = "coalesce(li.customizations, array())"
+    home = f"transform(filter({form}, e -> {forms.sql_in('e.label', [config.HOME_PHONE_LABEL])}), e -> {forms.sql_strip('e.value')})"
+    moor_phone = f"transform(filter({form}, e -> {forms.sql_in('e.label', [config.MOORING_PHONE_LABEL])}), e -> e.value)"
+    phones = (
+        f"flatten(transform(lineItems, li -> concat("
+        f"if({is_mem}, {home}, cast(array() as array<string>)), "
+        f"if({is_moor}, {moor_phone}, cast(array() as array<string>)))))"
+    )
     staged = orders.select(
         "*",
-        mem_lines.alias("_mem_lines"),
-        moor_lines.alias("_moor_lines"),
-        F.flatten(F.transform(F.col("lineItems"), phone_answers)).alias("_phone_entries"),
+        F.expr(f"filter(lineItems, li -> {is_mem})").alias("_mem_lines"),
+        F.expr(f"filter(lineItems, li -> {is_moor})").alias("_moor_lines"),
+        F.expr(phones).alias("_phone_entries"),
+    )
+    with_next = (
+        "flatten(transform(_mem_lines, li -> transform(coalesce(li.customizations, array()), "
+        "(e, i) -> named_struct('label', e.label, 'value', e.value, "
+        "'next_value', get(coalesce(li.customizations, array()), i + 1).value))))"
     )
     return staged.select(
         "*",
-        F.flatten(F.transform(F.col("_mem_lines"), lambda li: forms.with_next_value(_custs(li)))).alias("_mem_entries"),
-        forms.flat_form(F.col("_moor_lines")).alias("_moor_entries"),
+        F.expr(with_next).alias("_mem_entries"),
+        F.expr("flatten(transform(_moor_lines, li -> coalesce(li.customizations, array())))").alias("_moor_entries"),
     )
 
 
-def _last(entries: str, label: str) -> Column:
-    return forms.last_value(F.col(entries), [label])
+def _last(entries: str, label: str) -> str:
+    return forms.sql_last_value(entries, [label])
 
 
 def membership_columns() -> dict[str, Column]:
     """Membership-form fields over `_mem_entries`; absent answers are ''."""
     m = "_mem_entries"
-    cols = {
-        "membership_type": text.blank(F.try_element_at(F.col("_mem_lines"), F.lit(-1)).getField("productName")),
-        "renewal_type": text.blank(_last(m, config.RENEWAL_LABEL)),
-        "home_phone_membership": text.blank(text.strip_space(_last(m, config.HOME_PHONE_LABEL))),
-        "cell_phone": text.blank(text.strip_space(_last(m, config.CELL_PHONE_LABEL))),
-        "address_override": F.when(
-            forms.has_label(F.col(m), [config.PRIMARY_ADDRESS_LABEL]),
-            text.blank(_last(m, config.PRIMARY_ADDRESS_LABEL)),
+    blank, strip = forms.sql_blank, forms.sql_strip
+    sql = {
+        "membership_type": blank("try_element_at(_mem_lines, -1).productName"),
+        "renewal_type": blank(_last(m, config.RENEWAL_LABEL)),
+        "home_phone_membership": blank(strip(_last(m, config.HOME_PHONE_LABEL))),
+        "cell_phone": blank(strip(_last(m, config.CELL_PHONE_LABEL))),
+        "address_override": (
+            f"if({forms.sql_has_label(m, [config.PRIMARY_ADDRESS_LABEL])}, "
+            f"{blank(_last(m, config.PRIMARY_ADDRESS_LABEL))}, cast(null as string))"
         ),
-        "secondary_name": text.blank(_last(m, config.SECONDARY_NAME_LABEL)),
-        "secondary_email": text.blank(_last(m, config.SECONDARY_EMAIL_LABEL)),
-        "emergency_contact": text.blank(_last(m, config.EMERGENCY_NAME_LABEL)),
-        "emergency_phone": text.blank(text.strip_space(_last(m, config.EMERGENCY_PHONE_LABEL))),
+        "secondary_name": blank(_last(m, config.SECONDARY_NAME_LABEL)),
+        "secondary_email": blank(_last(m, config.SECONDARY_EMAIL_LABEL)),
+        "emergency_contact": blank(_last(m, config.EMERGENCY_NAME_LABEL)),
+        "emergency_phone": blank(strip(_last(m, config.EMERGENCY_PHONE_LABEL))),
     }
-    return cols
+    return {name: F.expr(s) for name, s in sql.items()}
 
 
 def children_columns(labels: Iterable[str] = config.CHILD_LABELS) -> dict[str, Column]:
     """child_N_name and child_N_dob: the last entry labelled child N and the entry after it."""
     cols: dict[str, Column] = {}
     for n, label in enumerate(labels, start=1):
-        entry = forms.last_entry(F.col("_mem_entries"), [label])
-        cols[f"child_{n}_name"] = text.blank(entry.getField("value"))
-        cols[f"child_{n}_dob"] = text.blank(entry.getField("next_value"))
+        entry = forms.sql_last_entry("_mem_entries", [label])
+        cols[f"child_{n}_name"] = F.expr(forms.sql_blank(f"{entry}.value"))
+        cols[f"child_{n}_dob"] = F.expr(forms.sql_blank(f"{entry}.next_value"))
     return cols
 
 
 def photo_column(label: str = config.PHOTO_LABEL, consent: str = config.PHOTO_CONSENT) -> Column:
     """'Not Applicable' unless asked; then 'Yes' only for the exact consent sentence."""
-    m = F.col("_mem_entries")
-    return (
-        F.when(~forms.has_label(m, [label]), F.lit("Not Applicable"))
-        .when(forms.last_value(m, [label]) == F.lit(consent), F.lit("Yes"))
-        .otherwise(F.lit("No"))
+    m = "_mem_entries"
+    return F.expr(
+        f"CASE WHEN NOT {forms.sql_has_label(m, [label])} THEN 'Not Applicable' "
+        f"WHEN {forms.sql_last_value(m, [label])} = {forms.sql_literal(consent)} THEN 'Yes' ELSE 'No' END"
     )
 
 
 def mooring_columns() -> dict[str, Column]:
     """Mooring fields: last mooring line wins; colour is the first option of the last line having options."""
-    with_options = F.filter(
-        "_moor_lines",
-        lambda li: F.size(F.coalesce(li.getField("variantOptions"), F.array().cast("array<struct<optionName:string,value:string>>"))) > 0,
-    )
-    color = F.get(F.try_element_at(with_options, F.lit(-1)).getField("variantOptions"), F.lit(0)).getField("value")
     e = "_moor_entries"
-    return {
-        "mooring_location": text.blank(F.try_element_at(F.col("_moor_lines"), F.lit(-1)).getField("productName")),
-        "mooring_color": text.blank(color),
-        "mooring_phone": text.blank(_last(e, config.MOORING_PHONE_LABEL)),
-        "boat_type": text.blank(_last(e, config.BOAT_TYPE_LABEL)),
-        "boat_color": text.blank(_last(e, config.BOAT_COLOR_LABEL)),
-        "town_permit_no": text.blank(_last(e, config.PERMIT_LABEL)),
+    blank = forms.sql_blank
+    color = "get(try_element_at(filter(_moor_lines, li -> size(coalesce(li.variantOptions, array())) > 0), -1).variantOptions, 0).value"
+    sql = {
+        "mooring_location": blank("try_element_at(_moor_lines, -1).productName"),
+        "mooring_color": blank(color),
+        "mooring_phone": blank(_last(e, config.MOORING_PHONE_LABEL)),
+        "boat_type": blank(_last(e, config.BOAT_TYPE_LABEL)),
+        "boat_color": blank(_last(e, config.BOAT_COLOR_LABEL)),
+        "town_permit_no": blank(_last(e, config.PERMIT_LABEL)),
     }
+    return {name: F.expr(s) for name, s in sql.items()}
 
 
 def extract_membership_form(
@@ -275,9 +266,7 @@ def extract_membership_form(
 
 
 def filter_membership(orders: DataFrame, membership_suffixes: Iterable[str] = config.MEMBERSHIP_SUFFIXES) -> DataFrame:
-    suffixes = tuple(membership_suffixes)
-    hit = F.exists("lineItems", lambda li: forms.ends_with_any(_name(li), suffixes))
-    return orders.where(F.coalesce(hit, F.lit(False)))
+    return orders.where(has_line_ending_with(membership_suffixes))
 
 
 def extract_children(orders: DataFrame, membership_suffixes: Iterable[str] = config.MEMBERSHIP_SUFFIXES) -> DataFrame:
@@ -371,7 +360,7 @@ def parse_orders(
     mem = membership_columns()
     kids = children_columns()
     moor = mooring_columns()
-    phone = text.blank(F.try_element_at(F.col("_phone_entries"), F.lit(-1)))
+    phone = F.expr(forms.sql_blank("try_element_at(_phone_entries, -1)"))
     out = {
         "order_no": F.col("orderNumber"),
         "primary_name": text.full_name(b.getField("firstName"), b.getField("lastName")),
@@ -410,8 +399,7 @@ def parse_orders(
 
 def has_line_ending_with(products: Iterable[str]) -> Column:
     """The order has a line whose product name ends with one of `products`."""
-    products = tuple(products)
-    return F.coalesce(F.exists("lineItems", lambda li: forms.ends_with_any(_name(li), products)), F.lit(False))
+    return F.expr(f"coalesce(exists(lineItems, li -> {forms.sql_ends_with_any('li.productName', products)}), false)")
 
 
 def filter_orders_by_product_names(orders: DataFrame, products: Iterable[str]) -> DataFrame:
