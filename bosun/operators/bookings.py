@@ -55,6 +55,12 @@ def project_appointments(versions: DataFrame) -> DataFrame:
     )
 
 
+# Rows of one key that one task may carry forward in the as-of lookup; a key
+# with more left rows is split into salted buckets.
+ROWS_PER_TASK = 1_000_000
+MAX_SALTS = 512
+
+
 def asof_attach(
     left: DataFrame,
     right: DataFrame,
@@ -63,6 +69,7 @@ def asof_attach(
     right_key: str,
     right_time: str,
     payload: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Attach to each left row the right payload with the greatest `right_time <= left_time`.
 
@@ -72,22 +79,43 @@ def asof_attach(
     version valid from exactly the event's time applies. This is linear in
     the rows of each key, never the product of the two sides. The payload
     column is null when no right row precedes.
+
+    A key with more than `rows_per_task` left rows is split: its left rows
+    are spread over salted buckets by a hash of the row, and its right rows
+    are copied into every bucket, so each bucket still sees every version
+    of the key. The hot-key table has at most (left rows / rows_per_task)
+    rows, so it is small by construction; AQE broadcasts it after measuring.
     """
-    l = left.select("*", F.col(left_key).alias("_asof_key"), F.col(left_time).alias("_asof_t"), F.lit(1).alias("_asof_side"))
+    key_t = "_asof_key"
+    hot = (
+        left.groupBy(F.col(left_key).alias(key_t))
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .select(key_t, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).cast("int").alias("_asof_salts"))
+    )
+    l = left.select("*", F.col(left_key).alias(key_t), F.col(left_time).alias("_asof_t"), F.lit(1).alias("_asof_side"))
+    l = l.join(hot, key_t, "left").withColumn(
+        "_asof_salt",
+        F.when(F.col("_asof_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_asof_salts"))),
+    )
     r = right.select(
-        F.col(right_key).alias("_asof_key"),
+        F.col(right_key).alias(key_t),
         F.col(right_time).alias("_asof_t"),
         F.lit(0).alias("_asof_side"),
         F.col(payload).alias("_asof_payload"),
     )
+    r = r.join(hot, key_t, "left").withColumn(
+        "_asof_salt",
+        F.explode(F.when(F.col("_asof_salts").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(F.lit(0).cast("bigint"), (F.col("_asof_salts") - 1).cast("bigint")))),
+    )
     u = l.unionByName(r, allowMissingColumns=True)
     w = (
-        Window.partitionBy("_asof_key")
+        Window.partitionBy(key_t, "_asof_salt")
         .orderBy("_asof_t", "_asof_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     attached = u.withColumn(payload, F.last("_asof_payload", ignorenulls=True).over(w))
-    return attached.where(F.col("_asof_side") == 1).drop("_asof_key", "_asof_t", "_asof_side", "_asof_payload")
+    return attached.where(F.col("_asof_side") == 1).drop(key_t, "_asof_t", "_asof_side", "_asof_payload", "_asof_salts", "_asof_salt")
 
 
 def version_struct(versions: DataFrame) -> DataFrame:
@@ -95,14 +123,14 @@ def version_struct(versions: DataFrame) -> DataFrame:
     return versions.select("id", "valid_from", F.struct(*[F.col(c) for c in VERSION_FIELDS]).alias("version"))
 
 
-def enrich_events(decoded: DataFrame, versions: DataFrame) -> DataFrame:
+def enrich_events(decoded: DataFrame, versions: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Valid decoded events with the appointment version in force when each arrived.
 
     `found` is false (and the version null) for an id with no version at
     or before `received_at`; such events stop here in later operators.
     """
     valid = decoded.where(F.col("valid")).drop("valid")
-    attached = asof_attach(valid, version_struct(versions), "appointment_id", "received_at", "id", "valid_from", "version")
+    attached = asof_attach(valid, version_struct(versions), "appointment_id", "received_at", "id", "valid_from", "version", rows_per_task)
     return attached.select(
         "event_id",
         "received_at",

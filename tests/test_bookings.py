@@ -157,3 +157,14 @@ def test_roster_answers_keep_repeated_questions_apart(spark):
     wide = plan.lesson_rosters(state).first()
     assert wide.questions == ["Sailor Name", "Boat", "Sailor Name (2)"]
     assert wide.answers == {"Sailor Name": "Kit", "Boat": "Wren", "Sailor Name (2)": "Max"}
+
+
+def test_salted_asof_equals_plain_asof_for_a_hot_booking(spark):
+    v = versions(spark, [appointment(1, at(d), email=f"v{d}@example.com") for d in (1, 3, 5, 7)])
+    rows = [webhook(i, at(1 + i % 9, i % 24, i % 60), "action=changed&id=1") for i in range(1, 200)]
+    rows += [webhook(1000 + i, at(2, i), f"action=scheduled&id={2 + i}") for i in range(5)]
+    decoded = webhooks.decode_schedule_webhooks(hooks(spark, rows))
+    plain = {(r.event_id, r.version.email if r.version else None) for r in ops.enrich_events(decoded, v).collect()}
+    salted = {(r.event_id, r.version.email if r.version else None) for r in ops.enrich_events(decoded, v, rows_per_task=10).collect()}
+    assert salted == plain
+    assert len(plain) == 204
