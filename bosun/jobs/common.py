@@ -15,6 +15,8 @@ ORDER_YEAR = 2026
 LINE_YEAR = 2025
 EARLIER_YEARS = (2024, 2025)
 HISTORY_YEARS = (2023, 2024, 2025)
+# Modification window of the window-filter job (wall-clock, half open).
+WINDOW = ("2025-07-01", "2026-07-01")
 
 
 def orders(spark: SparkSession, root: str, modified_since: str | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def unpivot_household(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_modified_window(spark: SparkSession, root: str) -> DataFrame:
-    lo, hi = "2025-07-01", "2026-07-01"
+    lo, hi = common.WINDOW
     rows = filters.filter_modified_window(common.orders(spark, root, lo), lo, hi)
     return rows.select("id", F.col("orderNumber").alias("order_number"), dates.iso_wall_clock("modifiedOn").alias("modified_on"))
 

@@ -83,16 +83,89 @@ def oracle_queries() -> dict[str, str]:
             year=f"{y:04d}",
             next_year=f"{y + 1:04d}",
         ),
+        "unpivot_household": _report("unpivot_household", parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES)),
     }
-    line_params = {"line_year": f"{ly:04d}", "next_line_year": f"{ly + 1:04d}"}
-    for name in ("member_directory_search", "mooring_roster", "member_directory_nested"):
-        out[name] = _plain("bosun.plans", name, **line_params)
-    pay = {"year": f"{y:04d}", "next_year": f"{y + 1:04d}"}
-    for name in ("commerce_transactions_report", "balance_transactions_report", "payment_reconciliation"):
-        out[name] = _plain("bosun.plans", name, **pay)
+    latest = _read("bosun.sources", "latest_orders.sql")
     events = _read("bosun.plans", "booking_events.sql")
-    members = _read("bosun.plans", "members_by_year.sql")
-    all_memberships = parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES)
-    for name in ("appointment_state", "route_schedule_events", "combined_ledger", "reservations_report"):
-        out[name] = _plain("bosun.plans", name, booking_events=events, members_by_year=members, parsed_orders=all_memberships)
+    params = {
+        "line_year": f"{ly:04d}",
+        "next_line_year": f"{ly + 1:04d}",
+        "year": f"{y:04d}",
+        "next_year": f"{y + 1:04d}",
+        "prev_year": f"{y - 1:04d}",
+        "earlier_years": ", ".join(str(e) for e in common.EARLIER_YEARS),
+        "window_lo": common.WINDOW[0],
+        "window_hi": common.WINDOW[1],
+        "latest_orders": latest,
+        "booking_events": events,
+        "members_by_year": _read("bosun.plans", "members_by_year.sql"),
+        "parsed_orders": parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES),
+    }
+    params["person_entries"] = _plain("bosun.operators", "person_entries", **params)
+    by_package = {
+        "bosun.plans": (
+            "member_directory_search",
+            "mooring_roster",
+            "member_directory_nested",
+            "commerce_transactions_report",
+            "balance_transactions_report",
+            "payment_reconciliation",
+            "appointment_state",
+            "route_schedule_events",
+            "combined_ledger",
+            "reservations_report",
+            "cents_to_net",
+            "email_from_description",
+            "balance_dates",
+            "sum_processing_fees",
+            "normalize_balance_transactions",
+            "project_appointments",
+            "sanitize_class_names",
+            "ledger_price_text",
+            "verify_membership",
+            "enrich_events",
+            "locate_appointments",
+            "delete_rows_by_key",
+            "update_rows_by_key",
+            "class_ledger",
+            "ledger_stream",
+            "append_report_rows",
+            "member_booking_activity",
+            "lesson_roster_answers",
+        ),
+        "bosun.sources": (
+            "scan_orders",
+            "scan_commerce_transactions",
+            "scan_balance_transactions",
+            "scan_order_tables",
+            "decode_schedule_webhooks",
+            "decode_order_webhooks",
+        ),
+        "bosun.operators": (
+            "filter_calendar_year",
+            "filter_product_lines",
+            "filter_non_blank",
+            "flag_sibling_line",
+            "lateral_attributes",
+            "clean_phone_answers",
+            "mooring_row",
+            "unnest_form_entries",
+            "lookup_next_entry",
+            "lookup_primary_name",
+            "last_value_by_label",
+            "any_line_flag",
+            "money_value",
+            "project_order_header",
+            "billing_display",
+            "distinct_customers",
+            "except_customers",
+            "orders_for_customers",
+            "union_years",
+            "filter_modified_window",
+            "filter_orders_by_product",
+        ),
+    }
+    for package, names in by_package.items():
+        for name in names:
+            out[name] = _plain(package, name, **params)
     return out
