@@ -95,6 +95,22 @@ def _questions(v: Column) -> Column:
     )
 
 
+def _keyed_answers(v: Column) -> Column:
+    """Answers keyed by question; a repeated question is keyed `question (2)`, `question (3)`, ..."""
+    return F.transform(
+        _questions(v),
+        lambda q: F.struct(
+            F.when(
+                q.getField("occurrence") > 1,
+                F.concat(F.coalesce(q.getField("question"), F.lit("")), F.lit(" ("), q.getField("occurrence").cast("string"), F.lit(")")),
+            )
+            .otherwise(F.coalesce(q.getField("question"), F.lit("")))
+            .alias("key"),
+            q.getField("answer").alias("value"),
+        ),
+    )
+
+
 def lesson_roster_answers(state: DataFrame) -> DataFrame:
     """Form answers of live bookings with forms, one row per question, in long form."""
     v = F.col("version")
@@ -117,16 +133,7 @@ def lesson_rosters(state: DataFrame) -> DataFrame:
     writes one wide table per class from this.
     """
     v = F.col("version")
-    qs = _questions(v)
-    keyed = F.transform(
-        qs,
-        lambda q: F.struct(
-            F.when(q.getField("occurrence") > 1, F.concat(F.coalesce(q.getField("question"), F.lit("")), F.lit(" ("), q.getField("occurrence").cast("string"), F.lit(")")))
-            .otherwise(F.coalesce(q.getField("question"), F.lit("")))
-            .alias("key"),
-            q.getField("answer").alias("value"),
-        ),
-    )
+    keyed = _keyed_answers(v)
     return state.where(F.col("has_forms")).select(
         _booking_year(v).alias("year"),
         text.class_name(v.getField("type")).alias("class_name"),
@@ -212,6 +219,32 @@ def destination(state: DataFrame) -> Column:
     return F.when(F.col("has_forms"), text.class_name(v.getField("type"))).otherwise(F.lit(config.RESERVATIONS))
 
 
+def published_rosters(state: DataFrame, members: DataFrame) -> DataFrame:
+    """Every live booking as a published roster row, with its year and destination.
+
+    Reservations and class rosters share one table: rows of a class roster
+    carry their form answers (`questions`, `answers`), reservation rows
+    their times and type.
+    """
+    v = F.col("version")
+    rows = state.select(
+        F.col("id").alias("order_id"),
+        *_version_columns(v),
+        v.getField("date").alias("date_requested"),
+        v.getField("time").alias("time_in"),
+        v.getField("endTime").alias("time_out"),
+        v.getField("type").alias("type"),
+        _booking_year(v).alias("year"),
+        destination(state).alias("destination"),
+        F.when(F.col("has_forms"), _keyed_answers(v)).alias("_keyed"),
+    ).select(
+        "*",
+        F.transform("_keyed", lambda kv: kv.getField("key")).alias("questions"),
+        F.map_from_entries("_keyed").alias("answers"),
+    ).drop("_keyed")
+    return ops.verify_membership(rows, members)
+
+
 def locate_appointments(state: DataFrame) -> DataFrame:
     """Which published roster holds each live booking: its year and destination."""
     return state.select("id", _booking_year(F.col("version")).alias("year"), destination(state).alias("destination"))

@@ -97,3 +97,57 @@ def export_csv(rows: DataFrame, path: str, key_columns: Sequence[str]) -> None:
     lines = text_lines(rows, key_columns)
     order = ["_order", *[f"_k{i}" for i in range(len(key_columns))], "value"]
     lines.orderBy(*order).select("value").write.mode("overwrite").text(path)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Append one batch's rows below `path`, partitioned by `partition_by` and the batch id.
+
+    Partitions are replaced dynamically, so writing the same batch again
+    (a retried or replayed micro-batch) replaces exactly its own partitions
+    and never adds rows twice. Destinations are created on first write.
+    """
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(path)
+    )
+
+
+def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the whole published table at `path` with `rows`, partitioned by `partition_by`.
+
+    Used for the live rosters: bookings move between destinations and
+    destinations empty out, so each publish writes the complete current
+    state; a destination with no rows simply has no partition.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("year", "class_name")) -> list[tuple]:
+    """Write one wide table per roster: one column per question, in the order first asked.
+
+    `rosters` has the booking columns, `questions` (ordered question keys)
+    and `answers` (question key -> answer). Only the list of rosters and one
+    roster's question names are ever brought to the driver. Returns the
+    (year, class_name) rosters written.
+    """
+    fixed = [c for c in rosters.columns if c not in ("questions", "answers", *keys)]
+    written = []
+    for row in rosters.select(*keys).distinct().collect():
+        where = F.lit(True)
+        for k in keys:
+            where = where & (F.col(k) == F.lit(row[k]))
+        one = rosters.where(where)
+        order = (
+            one.select(F.posexplode("questions").alias("pos", "question"))
+            .groupBy("question")
+            .agg(F.min("pos").alias("first"))
+            .orderBy("first", "question")
+        )
+        questions = [r.question for r in order.collect()]
+        wide = one.select(*fixed, *[F.col("answers").getItem(q).alias(q) for q in questions])
+        wide.write.mode("overwrite").parquet(partition_path(path, **{k: row[k] for k in keys}))
+        written.append(tuple(row[k] for k in keys))
+    return written

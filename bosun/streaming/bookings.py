@@ -6,10 +6,14 @@ its own `batch_id` partition (so a replayed batch replaces its own output):
 
 * `routes/`  - one row per new event with its route ('rejected' included)
 * `rejects/` - deliveries that could not be decoded or whose id is unknown
-* `ledger/`  - one row per ledger event; the class and combined ledgers
-  are two projections of it, so both are appended in one write
+* `ledger/`  - one row per ledger event, below its destination
+  (`year=`, `class_name=`); the class and combined ledgers are two
+  projections of it, so both are appended in one write
 * `state/`   - per booking id, the latest scheduled, canceled and
-  value-setting event keys seen in the batch
+  value-setting event keys seen in the batch, with that version
+
+and then republishes `rosters/`: the live bookings by year and destination
+(the class roster, or 'Reservations' for bookings without forms).
 
 The live bookings are the per-id maxima over all `state/` partitions.
 Maxima do not depend on how events were batched or on late arrivals, so
@@ -30,6 +34,7 @@ from bosun import schemas
 from bosun.operators import bookings as ops
 from bosun.plans import bookings as plan
 from bosun.session import checkpoint_root
+from bosun.sinks import reports as sink
 from bosun.sinks.reports import partition_path, path_exists
 from bosun.sources import webhooks
 from bosun.streaming.orders import read_deliveries
@@ -86,6 +91,12 @@ class BookingTables:
     def ledger(self, schema: T.StructType) -> DataFrame:
         return self.read("ledger", schema).drop("batch_id")
 
+    def publish(self, members: DataFrame) -> None:
+        """Republish the live rosters (all destinations) from the merged state."""
+        state = self.live_state()
+        rows = plan.published_rosters(state, members)
+        sink.publish_snapshot(rows, self.path("rosters"), ["year", "destination"])
+
 
 def sync_batch(
     spark: SparkSession, raw: DataFrame, versions: DataFrame, members: DataFrame, out: str, batch_id: int
@@ -100,8 +111,9 @@ def sync_batch(
     tables.write("routes", routes, batch_id)
     rejected = routes.where(F.col("route") == "rejected").select("event_id")
     tables.write("rejects", fresh.join(rejected, "event_id", "left_semi"), batch_id)
-    tables.write("ledger", plan.ledger_rows(events, members), batch_id)
+    sink.append_batch(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
     tables.write("state", ops.state_keys(events.enriched.where(F.col("found"))), batch_id)
+    tables.publish(members)
     return tables
 
 

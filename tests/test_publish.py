@@ -90,3 +90,69 @@ def test_booking_stream_equals_batch_after_restart(spark, tmp_path):
     ledger_schema = plan.ledger_rows(events, members).schema
     batch_ledger = sorted(r.event_id for r in plan.ledger_rows(events, members).collect())
     assert sorted(r.event_id for r in tables.ledger(ledger_schema).collect()) == batch_ledger
+
+
+def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_path):
+    root = data_dir("sf0.001")
+    raw = common.booking_webhooks(spark, root)
+    versions = common.appointments(spark, root)
+    members = booking_jobs.members(spark, root)
+    landing = str(tmp_path / "landing")
+    raw.repartition(2).write.parquet(landing)
+    out = str(tmp_path / "out")
+    start_booking_sync(spark, landing, versions, members, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    tables = BookingTables(spark, out)
+    events = plan.booking_events(raw, versions)
+    want = {(r.year, r.destination, r.row_count) for r in plan.destination_counts(plan.live_state(events)).collect()}
+    published = spark.read.parquet(tables.path("rosters")).groupBy("year", "destination").count()
+    assert {(r.year, r.destination, r["count"]) for r in published.collect()} == want
+    ledger_want = {(r.year, r.class_name, r.row_count) for r in plan.ledger_destination_counts(plan.ledger_rows(events, members)).collect()}
+    ledger = spark.read.parquet(tables.path("ledger")).groupBy("year", "class_name").count()
+    assert {(r.year, r.class_name, r["count"]) for r in ledger.collect()} == ledger_want
+
+
+def test_append_batch_replaces_its_own_batch_only(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    rows = spark.createDataFrame([(1, 2026, "Race 1"), (2, 2026, "Kayak")], "event_id long, year int, class_name string")
+    sink.append_batch(rows, path, 0, ["year", "class_name"])
+    sink.append_batch(rows.limit(1), path, 1, ["year", "class_name"])
+    sink.append_batch(rows.limit(1), path, 1, ["year", "class_name"])
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_wide_rosters_one_column_per_question(spark, tmp_path):
+    rosters = spark.createDataFrame(
+        [
+            (2026, "Race 1", 1, "Kit", ["Boat", "Crew"], {"Boat": "Wren", "Crew": "2"}),
+            (2026, "Race 1", 2, "Max", ["Crew", "Sail", "Boat"], {"Crew": "3", "Sail": "7", "Boat": "Gull"}),
+            (2026, "Learn", 3, "Lee", ["Age"], {"Age": "9"}),
+        ],
+        "year int, class_name string, order_id long, name string, questions array<string>, answers map<string,string>",
+    )
+    written = sink.write_wide_rosters(rosters, str(tmp_path / "wide"))
+    assert sorted(written) == [(2026, "Learn"), (2026, "Race 1")]
+    race = spark.read.parquet(str(tmp_path / "wide" / "year=2026" / "class_name=Race 1"))
+    assert race.columns == ["order_id", "name", "Boat", "Crew", "Sail"]
+    assert {tuple(r) for r in race.collect()} == {(1, "Kit", "Wren", "2", None), (2, "Max", "Gull", "3", "7")}
+
+
+def test_order_pages_are_read_with_their_schema(spark, tmp_path):
+    import json
+
+    from bosun.sources.tables import read_order_pages
+    from builders import line, order
+
+    # Two made-up landed pages of the shop's order feed.
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    for n, numbers in enumerate((["1", "2"], ["3"])):
+        docs = []
+        for num in numbers:
+            d = order(num, [line("2026 Family Membership")])
+            d.pop("fetchedAt")
+            docs.append(d)
+        page = {"result": docs, "pagination": {"hasNextPage": n == 0, "nextPageUrl": None}}
+        (pages / f"page-{n}.json").write_text(json.dumps(page, indent=2))
+    got = read_order_pages(spark, str(pages))
+    assert sorted(r.orderNumber for r in got.collect()) == ["1", "2", "3"]
+    assert got.schema["lineItems"].dataType.elementType["customizations"] is not None
