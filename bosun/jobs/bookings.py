@@ -24,7 +24,12 @@ def members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_schedule_webhooks(spark: SparkSession, root: str) -> DataFrame:
-    return webhooks.decode_schedule_webhooks(common.booking_webhooks(spark, root))
+    """Decode every booking notification; malformed ones go to a rejects table."""
+    raw = common.booking_webhooks(spark, root)
+    decoded = webhooks.decode_schedule_webhooks(raw)
+    rejects = raw.join(decoded.where(~decoded["valid"]).select("event_id"), "event_id", "left_semi")
+    rejects.write.mode("overwrite").parquet(scratch_path(spark, "booking-rejects"))
+    return decoded
 
 
 def enrich_events(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,11 @@ from bosun.streaming import orders as order_stream
 
 
 def decode_order_webhooks(spark: SparkSession, root: str) -> DataFrame:
-    decoded = webhooks.decode_order_webhooks(common.order_webhooks(spark, root))
+    """Decode every order delivery; deliveries that are not one JSON object go to a rejects table."""
+    raw = common.order_webhooks(spark, root)
+    decoded = webhooks.decode_order_webhooks(raw)
+    rejects = raw.join(decoded.where(~decoded["accepted"]).select("event_id"), "event_id", "left_semi")
+    rejects.write.mode("overwrite").parquet(scratch_path(spark, "order-rejects"))
     return decoded.select("event_id", "received_at", "accepted", "order_number", "customer_email", "line_count", "has_modified_on")
 
 

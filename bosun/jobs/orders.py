@@ -10,6 +10,7 @@ from bosun.functions import dates, forms
 from bosun.jobs import common
 from bosun.operators import entries, filters, orders as order_ops, sets
 from bosun.plans import membership
+from bosun.session import scratch_path
 from bosun.sources import orders as order_sources
 
 
@@ -54,8 +55,10 @@ def membership_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def non_renewed_members(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the earlier years' membership history and the non-renewed list; return the list."""
     y, earlier = common.ORDER_YEAR, common.EARLIER_YEARS
-    return membership.non_renewed_members(common.orders(spark, root, _since(min(earlier))), y, earlier)
+    orders = common.orders(spark, root, _since(min(earlier)))
+    return membership.publish_non_renewals(orders, y, earlier, scratch_path(spark, "non-renewals"))
 
 
 def distinct_customers(spark: SparkSession, root: str) -> DataFrame:

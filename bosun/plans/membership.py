@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bosun import config
 from bosun.functions import dates
 from bosun.operators import filters, orders as order_ops, sets
+from bosun.sinks import reports as sink
 
 WHO = (
     "order_no",
@@ -173,3 +174,19 @@ def except_membership_customers(orders: DataFrame, year: int, earlier_years: Ite
 def household_people(orders: DataFrame) -> DataFrame:
     """Members of every membership order of every year, one row per named person."""
     return sets.unpivot_household(memberships_report_all_years(orders))
+
+
+def publish_non_renewals(orders: DataFrame, year: int, earlier_years: Iterable[int], out: str) -> DataFrame:
+    """Publish the membership history of the earlier years and the non-renewed list of `year`.
+
+    `out/membership_history` is partitioned by `order_year`: each partition
+    is one earlier year's history and the table as a whole is all of them.
+    `out/non_renewed/year=Y` holds the non-renewed list; it is returned as
+    published.
+    """
+    history = membership_history(orders, earlier_years)
+    sink.publish_partitioned(history.drop("customer_email"), f"{out.rstrip('/')}/membership_history", ["order_year"])
+    lapsed = non_renewed_members(orders, year, earlier_years)
+    path = f"{out.rstrip('/')}/non_renewed"
+    sink.overwrite_report(lapsed.withColumn("year", F.lit(year)), path, year)
+    return sink.read_report(orders.sparkSession, path, lapsed.withColumn("year", F.lit(year)).schema, year=year).drop("year")
