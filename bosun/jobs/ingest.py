@@ -28,7 +28,7 @@ def append_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Append every valid delivery's lines, all or nothing, and return the whole line table."""
     stored = _stored_lines(spark, root)
     out = scratch_path(spark, "order-ingest")
-    result = ingest_plan.ingest_batch(spark, common.order_webhooks(spark, root), stored, out)
+    result = ingest_plan.append_order_lines(spark, common.order_webhooks(spark, root), stored, out)
     table = stored.unionByName(result.appended())
     return table.select("id", "order_number", "created_on", "customer_email", "product_name", "sku", "grand_total")
 

@@ -15,6 +15,7 @@ from bosun.jobs import common
 from bosun.plans import membership, refresh
 from bosun.session import scratch_path
 from bosun.sinks import reports as sink
+from bosun.sources.reports import scan_report as read_published
 
 REFRESH_SCHEMA = T.StructType(
     [
@@ -49,7 +50,7 @@ def scan_report(spark: SparkSession, root: str) -> DataFrame:
     rows = _memberships_by_year(spark, root)
     path = scratch_path(spark, "memberships")
     sink.publish_partitioned(rows, path, ["year"])
-    back = sink.read_report(spark, path, rows.schema, year=common.ORDER_YEAR)
+    back = read_published(spark, path, rows.schema, year=common.ORDER_YEAR)
     return back.select("order_no", "primary_email", "secondary_email", "year")
 
 
@@ -68,7 +69,7 @@ def overwrite_report(spark: SparkSession, root: str) -> DataFrame:
     even = orders.where((F.col("orderNumber").try_cast("bigint") % 2) == 0)
     sink.overwrite_report(membership.memberships_report(even, y).withColumn("year", F.lit(y)), path, y)
     schema = membership.memberships_report(orders, y).withColumn("year", F.lit(y)).schema
-    back = sink.read_report(spark, path, schema)
+    back = read_published(spark, path, schema)
     sink.export_csv(back, f"{path}-export", ["year", "order_no"])
     return back.select("order_no", "primary_email", "year")
 

@@ -64,7 +64,7 @@ class IngestTables:
         rows.write.mode("overwrite").parquet(partition_path(f"{self.out.rstrip('/')}/{name}", batch_id=batch_id))
 
 
-def ingest_batch(
+def append_order_lines(
     spark: SparkSession,
     raw: DataFrame,
     stored: DataFrame,

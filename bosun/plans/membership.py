@@ -17,6 +17,7 @@ from bosun import config
 from bosun.functions import dates
 from bosun.operators import filters, orders as order_ops, sets
 from bosun.sinks import reports as sink
+from bosun.sources.reports import scan_report
 
 WHO = (
     "order_no",
@@ -189,4 +190,4 @@ def publish_non_renewals(orders: DataFrame, year: int, earlier_years: Iterable[i
     lapsed = non_renewed_members(orders, year, earlier_years)
     path = f"{out.rstrip('/')}/non_renewed"
     sink.overwrite_report(lapsed.withColumn("year", F.lit(year)), path, year)
-    return sink.read_report(orders.sparkSession, path, lapsed.withColumn("year", F.lit(year)).schema, year=year).drop("year")
+    return scan_report(orders.sparkSession, path, lapsed.withColumn("year", F.lit(year)).schema, year=year).drop("year")

@@ -45,26 +45,13 @@ def publish_partitioned(rows: DataFrame, path: str, keys: Sequence[str]) -> None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (on any Hadoop-compatible file system)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
 
 
-def read_report(spark: SparkSession, path: str, schema: T.StructType, year: int | None = None, year_column: str = "year") -> DataFrame:
-    """Read a published report, optionally one year; a missing table or year gives no rows.
-
-    `schema` is the published schema including the partition column, so
-    reading never infers types and an unpublished report still has columns.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if year is not None:
-        df = df.where(F.col(year_column) == year)
-    return df
-
-
 def text_lines(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     """Report rows as CSV text lines, header first, then rows sorted by the key.
 
@@ -99,7 +86,7 @@ def export_csv(rows: DataFrame, path: str, key_columns: Sequence[str]) -> None:
     lines.orderBy(*order).select("value").write.mode("overwrite").text(path)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def append_report_rows(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Append one batch's rows below `path`, partitioned by `partition_by` and the batch id.
 
     Partitions are replaced dynamically, so writing the same batch again

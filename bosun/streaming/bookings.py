@@ -111,7 +111,7 @@ def sync_batch(
     tables.write("routes", routes, batch_id)
     rejected = routes.where(F.col("route") == "rejected").select("event_id")
     tables.write("rejects", fresh.join(rejected, "event_id", "left_semi"), batch_id)
-    sink.append_batch(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
+    sink.append_report_rows(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
     tables.write("state", ops.state_keys(events.enriched.where(F.col("found"))), batch_id)
     tables.publish(members)
     return tables

@@ -1,6 +1,6 @@
 """Continuous order ingest: a file stream of webhook deliveries into the line table.
 
-Each micro-batch runs `plans.ingest.ingest_batch` with its batch id, so a
+Each micro-batch runs `plans.ingest.append_order_lines` with its batch id, so a
 restarted query (same checkpoint) replays an unfinished batch into the
 same output partitions: no line is lost or stored twice.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bosun import schemas
-from bosun.plans.ingest import IngestTables, ingest_batch
+from bosun.plans.ingest import IngestTables, append_order_lines
 
 
 def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def start_order_ingest(
     """Start the ingest stream; results go below `out` (see `IngestTables`)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, stored, out, batch_id)
+        append_order_lines(spark, batch, stored, out, batch_id)
 
     writer = read_deliveries(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)

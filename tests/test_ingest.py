@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from bosun import schemas
-from bosun.plans.ingest import IngestTables, ingest_batch
+from bosun.plans.ingest import IngestTables, append_order_lines
 from bosun.sources import webhooks
 from bosun.streaming.orders import start_order_ingest
 from builders import UTC, line, order
@@ -61,7 +61,7 @@ def sequential(items, stored_ids):
 
 
 def run_batch(spark, tmp_path, items, stored_ids):
-    tables = ingest_batch(spark, deliveries_df(spark, items), stored_table(spark, stored_ids), str(tmp_path / uuid.uuid4().hex))
+    tables = append_order_lines(spark, deliveries_df(spark, items), stored_table(spark, stored_ids), str(tmp_path / uuid.uuid4().hex))
     outcomes = {r.event_id: (r.status, r.reason, r.lines_stored) for r in tables.outcomes().collect()}
     appended = {r.id for r in tables.appended().collect()}
     return outcomes, appended
@@ -105,7 +105,7 @@ def test_missing_modified_on_is_rejected(spark, tmp_path):
     )
     decoded = webhooks.decode_order_webhooks(raw).first()
     assert (decoded.accepted, decoded.has_modified_on, decoded.line_count) == (True, False, 1)
-    tables = ingest_batch(spark, raw, stored_table(spark, []), str(tmp_path / "out"))
+    tables = append_order_lines(spark, raw, stored_table(spark, []), str(tmp_path / "out"))
     assert [(r.status, r.reason) for r in tables.outcomes().collect()] == [(500, "missing_key")]
 
 

@@ -11,6 +11,7 @@ from bosun.jobs import common
 from bosun.plans import bookings as plan
 from bosun.plans import refresh
 from bosun.sinks import reports as sink
+from bosun.sources.reports import scan_report
 from bosun.streaming.bookings import BookingTables, start_booking_sync
 from conftest import data_dir
 
@@ -26,13 +27,13 @@ def test_overwrite_replaces_only_its_year_and_empty_clears_it(spark, tmp_path):
     assert sink.overwrite_report(new, path, 2026) == 1
     assert sink.overwrite_report(new, path, 2026) == 1
     schema = rows.schema
-    got = sorted((r.order_no, r.year) for r in sink.read_report(spark, path, schema).collect())
+    got = sorted((r.order_no, r.year) for r in scan_report(spark, path, schema).collect())
     assert got == [("1", 2025), ("3", 2026)]
     empty = spark.createDataFrame([], SCHEMA)
     assert sink.overwrite_report(empty, path, 2026) == 0
-    assert sorted(r.order_no for r in sink.read_report(spark, path, schema).collect()) == ["1"]
-    assert sink.read_report(spark, path, schema, year=2031).count() == 0
-    assert sink.read_report(spark, str(tmp_path / "never"), schema, year=2026).count() == 0
+    assert sorted(r.order_no for r in scan_report(spark, path, schema).collect()) == ["1"]
+    assert scan_report(spark, path, schema, year=2031).count() == 0
+    assert scan_report(spark, str(tmp_path / "never"), schema, year=2026).count() == 0
 
 
 def test_text_export_is_sorted_with_header_and_reproducible(spark, tmp_path):
@@ -114,9 +115,9 @@ def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_pat
 def test_append_batch_replaces_its_own_batch_only(spark, tmp_path):
     path = str(tmp_path / "ledger")
     rows = spark.createDataFrame([(1, 2026, "Race 1"), (2, 2026, "Kayak")], "event_id long, year int, class_name string")
-    sink.append_batch(rows, path, 0, ["year", "class_name"])
-    sink.append_batch(rows.limit(1), path, 1, ["year", "class_name"])
-    sink.append_batch(rows.limit(1), path, 1, ["year", "class_name"])
+    sink.append_report_rows(rows, path, 0, ["year", "class_name"])
+    sink.append_report_rows(rows.limit(1), path, 1, ["year", "class_name"])
+    sink.append_report_rows(rows.limit(1), path, 1, ["year", "class_name"])
     assert spark.read.parquet(path).count() == 3
 
 
