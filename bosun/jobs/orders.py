@@ -191,3 +191,8 @@ def lookup_primary_name(spark: SparkSession, root: str) -> DataFrame:
         F.col("entry_pos").cast("int"),
         entries.lookup_primary_name(config.PRIMARY_NAME_LABELS).alias("primary_member_name"),
     )
+
+
+def renewal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Members per year with how many returned from the year before and renew the year after."""
+    return membership.renewal_summary(common.orders(spark, root))

@@ -191,3 +191,26 @@ def publish_non_renewals(orders: DataFrame, year: int, earlier_years: Iterable[i
     path = f"{out.rstrip('/')}/non_renewed"
     sink.overwrite_report(lapsed.withColumn("year", F.lit(year)), path, year)
     return scan_report(orders.sparkSession, path, lapsed.withColumn("year", F.lit(year)).schema, year=year).drop("year")
+
+
+def renewal_summary(orders: DataFrame, suffixes: Iterable[str] = config.MEMBERSHIP_SUFFIXES) -> DataFrame:
+    """Per year: member emails, how many were members the year before, and how many renew the year after.
+
+    A member is a distinct, non-null buyer email with a membership order
+    modified (wall clock) in that year. Each (year, email) pair appears
+    once before the joins, so a buyer with very many orders is one row.
+    """
+    members = (
+        filters.filter_orders_by_product(orders, suffixes)
+        .where(F.col("customerEmail").isNotNull())
+        .select(dates.iso_year("modifiedOn").alias("year"), F.col("customerEmail").alias("email"))
+        .distinct()
+    )
+    before = members.select((F.col("year") + 1).alias("year"), "email", F.lit(True).alias("_was_member"))
+    after = members.select((F.col("year") - 1).alias("year"), "email", F.lit(True).alias("_renews"))
+    flagged = members.join(before, ["year", "email"], "left").join(after, ["year", "email"], "left")
+    return flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("_was_member").alias("returning_members"),
+        F.count("_renews").alias("renewed_next_year"),
+    )

@@ -132,6 +132,7 @@ def oracle_queries() -> dict[str, str]:
             "append_report_rows",
             "member_booking_activity",
             "lesson_roster_answers",
+            "renewal_summary",
         ),
         "bosun.sources": (
             "scan_orders",
