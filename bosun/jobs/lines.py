@@ -9,8 +9,6 @@ from bosun.jobs import common
 from bosun.operators import entries, filters
 from bosun.plans import directory
 
-# Search term of the name-search job (any case; % and _ are wildcards).
-SEARCH_TERM = " an "
 PHONE_LABELS = ("Home Phone", "Cell Phone", "Emergency Contact Phone")
 
 
@@ -19,7 +17,7 @@ def member_directory_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_names(spark: SparkSession, root: str) -> DataFrame:
-    return directory.search_directory(common.lines(spark, root), common.LINE_YEAR, SEARCH_TERM)
+    return directory.search_directory(common.lines(spark, root), common.LINE_YEAR, common.SEARCH_TERM)
 
 
 def mooring_roster(spark: SparkSession, root: str) -> DataFrame:

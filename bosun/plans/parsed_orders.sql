@@ -51,6 +51,9 @@ by_entry AS (
         arg_max_null(form[ep + 1].value, lp * 100000 + ep) FILTER (WHERE is_mem AND e.label = 'Child Family Member #5') AS child_5_dob,
         count(*) FILTER (WHERE is_mem AND e.label = 'Club Photography') AS photo_answers,
         arg_max_null(e.value, lp * 100000 + ep) FILTER (WHERE is_mem AND e.label = 'Club Photography') AS photo_answer,
+        arg_max_null(e.value, lp * 100000 + ep) FILTER (WHERE is_moor AND e.label = 'Phone') AS mooring_phone,
+        arg_max_null(regexp_replace(e.value, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), lp * 100000 + ep)
+            FILTER (WHERE is_mem AND e.label = 'Home Phone') AS membership_home_phone,
         arg_max_null(e.value, lp * 100000 + ep) FILTER (WHERE is_moor AND e.label = 'Type of Boat') AS boat_type,
         arg_max_null(e.value, lp * 100000 + ep) FILTER (WHERE is_moor AND e.label = 'Boat Color') AS boat_color,
         arg_max_null(e.value, lp * 100000 + ep) FILTER (WHERE is_moor AND e.label = 'Town Boat Permit #') AS town_permit_no
@@ -84,6 +87,9 @@ parsed AS (
                   || ', ' || coalesce(o.billingAddress.city, '') || ', ' || coalesce(o.billingAddress.state, '')
                   || ' ' || coalesce(o.billingAddress.postalCode, '') END AS home_address,
         coalesce(e.home_phone, '') AS home_phone,
+        coalesce(e.membership_home_phone, '') AS membership_home_phone,
+        coalesce(e.mooring_phone, '') AS mooring_phone,
+        CASE WHEN coalesce(e.address_answers, 0) > 0 THEN coalesce(e.address_override, '') END AS address_override,
         coalesce(e.cell_phone, '') AS cell_phone,
         coalesce(e.emergency_contact, '') AS emergency_contact,
         coalesce(e.emergency_phone, '') AS emergency_phone,

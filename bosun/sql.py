@@ -42,13 +42,14 @@ def _years_scope(column: str, years) -> str:
     return f"year({_wall(column)}) IN ({', '.join(str(y) for y in years)})"
 
 
-def parsed_orders(scope: str, qualify_products, moorings: bool = True) -> str:
-    """The wide parsed-orders CTEs for orders in `scope` qualifying by product suffix."""
+def parsed_orders(scope: str, qualify_products, moorings: bool = True, exact: bool = False) -> str:
+    """The wide parsed-orders CTEs for orders in `scope` with a line ending with (or, `exact`, equal to) a product."""
     membership = _ends_with_any("li.productName", config.MEMBERSHIP_SUFFIXES)
     mooring = f"li.productName IN ({_quote(config.MOORING_NAMES)})" if moorings else "FALSE"
+    qualify = f"li.productName IN ({_quote(qualify_products)})" if exact else _ends_with_any("li.productName", qualify_products)
     return Template(_read("bosun.plans", "parsed_orders.sql")).safe_substitute(
         scope=scope,
-        qualify=_ends_with_any("li.productName", qualify_products),
+        qualify=qualify,
         membership=membership,
         mooring=mooring,
     )
@@ -84,6 +85,14 @@ def oracle_queries() -> dict[str, str]:
             next_year=f"{y + 1:04d}",
         ),
         "unpivot_household": _report("unpivot_household", parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES)),
+        "extract_membership_form": _report(
+            "extract_membership_form", parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES, moorings=False)
+        ),
+        "extract_children": _report("extract_children", parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES, moorings=False)),
+        "photo_consent": _report("photo_consent", parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES, moorings=False)),
+        "extract_mooring_form": _report(
+            "extract_mooring_form", parsed_orders("TRUE", config.MOORING_NAMES, exact=True)
+        ),
     }
     latest = _read("bosun.sources", "latest_orders.sql")
     events = _read("bosun.plans", "booking_events.sql")
@@ -100,6 +109,7 @@ def oracle_queries() -> dict[str, str]:
         "booking_events": events,
         "members_by_year": _read("bosun.plans", "members_by_year.sql"),
         "parsed_orders": parsed_orders("TRUE", config.MEMBERSHIP_SUFFIXES),
+        "search_term": common.SEARCH_TERM.strip().lower(),
     }
     params["person_entries"] = _plain("bosun.operators", "person_entries", **params)
     by_package = {
@@ -133,6 +143,9 @@ def oracle_queries() -> dict[str, str]:
             "member_booking_activity",
             "lesson_roster_answers",
             "renewal_summary",
+            "normalize_commerce_transactions",
+            "search_names",
+            "distinct_directory_rows",
         ),
         "bosun.sources": (
             "scan_orders",
@@ -164,6 +177,7 @@ def oracle_queries() -> dict[str, str]:
             "union_years",
             "filter_modified_window",
             "filter_orders_by_product",
+            "flatten_order_lines",
         ),
     }
     for package, names in by_package.items():

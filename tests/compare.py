@@ -38,6 +38,10 @@ def spark_rows(df):
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
+def duckdb_columns(con, sql):
+    return [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
 def duckdb_rows(con, sql):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
@@ -45,7 +49,11 @@ def duckdb_rows(con, sql):
 
 
 def assert_same_rows(spark_df, con, sql, columns=None):
-    columns = columns or spark_df.columns
+    if columns is None:
+        # Compare on the SQL's columns; the job may return more (e.g. all 38 line-table columns).
+        columns = duckdb_columns(con, sql)
+        missing = [c for c in columns if c not in spark_df.columns]
+        assert not missing, f"columns missing from the job's result: {missing}"
     got = normalized(spark_rows(spark_df), columns)
     want = normalized(duckdb_rows(con, sql), columns)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
