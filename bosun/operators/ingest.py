@@ -111,10 +111,14 @@ def deliveries(decoded: DataFrame) -> DataFrame:
 
 
 def stored_conflicts(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Event ids of deliveries with a line id that is already stored."""
-    exploded = candidates.select("event_id", F.explode("ids").alias("id")).where(F.col("id").isNotNull())
-    keys = stored_ids.select("id").distinct()
-    return exploded.join(keys, "id", "left_semi").select("event_id").distinct()
+    """Event ids of deliveries with a line id that is already stored.
+
+    The stored table is the large side: it is scanned for its `id` column
+    only and joined against the batch's ids (the small side, which AQE can
+    broadcast after measuring it), so the stored table is never shuffled.
+    """
+    batch_ids = candidates.select("event_id", F.explode("ids").alias("id")).where(F.col("id").isNotNull())
+    return stored_ids.select("id").join(batch_ids, "id", "inner").select("event_id").distinct()
 
 
 def resolve_conflicts(

@@ -79,8 +79,7 @@ def append_order_lines(
     """
     checkpoint_root(spark)
     tables = IngestTables(spark, out)
-    seen = tables.outcomes(before=batch_id).select("event_id")
-    fresh = webhooks.distinct_deliveries(raw).join(seen, "event_id", "left_anti")
+    fresh = webhooks.unseen_deliveries(raw, tables.outcomes(before=batch_id))
     decoded = webhooks.decode_order_webhooks(fresh)
     stored_ids = stored.select("id").unionByName(tables.appended(before=batch_id).select("id"))
     outcomes, lines = ops.insert_deliveries(decoded, stored_ids, cut_lineage=lambda df: df.checkpoint())

@@ -33,6 +33,19 @@ def distinct_deliveries(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+def unseen_deliveries(raw: DataFrame, seen_event_ids: DataFrame) -> DataFrame:
+    """Distinct deliveries of a batch whose event id is not among `seen_event_ids`.
+
+    The history of seen ids grows without bound, so it is only semi-joined
+    against the batch's own ids (the small side); the history is scanned,
+    never shuffled, and the final anti join involves batch-sized sides only.
+    """
+    batch = distinct_deliveries(raw)
+    ids = batch.select("event_id").distinct()
+    already = seen_event_ids.select("event_id").join(ids, "event_id", "left_semi").distinct()
+    return batch.join(already, "event_id", "left_anti")
+
+
 def parse_order_body(text: Column) -> Column:
     """JSON order document parsed with the declared schema plus a corrupt-record field."""
     schema = T.StructType(list(schemas.ORDER_DOCUMENT.fields) + [T.StructField(_CORRUPT, T.StringType())])

@@ -10,15 +10,16 @@ its own `batch_id` partition (so a replayed batch replaces its own output):
   (`year=`, `class_name=`); the class and combined ledgers are two
   projections of it, so both are appended in one write
 * `state/`   - per booking id, the latest scheduled, canceled and
-  value-setting event keys seen in the batch, with that version
+  value-setting event keys seen so far, with that version: the previous
+  batch's state merged with this batch's events
 
 and then republishes `rosters/`: the live bookings by year and destination
 (the class roster, or 'Reservations' for bookings without forms).
 
-The live bookings are the per-id maxima over all `state/` partitions.
-Maxima do not depend on how events were batched or on late arrivals, so
-the published state equals the batch replay after any number of batches
-and restarts.
+The state is a set of per-id maxima. Maxima do not depend on how events
+were batched or on late arrivals, so the published state equals the batch
+replay after any number of batches and restarts; a replayed batch merges
+its events into the same previous state again and writes the same result.
 """
 
 from __future__ import annotations
@@ -83,10 +84,34 @@ class BookingTables:
     def routes(self) -> DataFrame:
         return self.read("routes", ROUTE_SCHEMA).drop("batch_id")
 
+    def state_snapshot(self, before: int | None = None) -> DataFrame:
+        """The merged state as of the last batch before `before` (all batches when None).
+
+        Each batch writes the full merged state, so only one partition is read.
+        """
+        last = self.last_batch("state", before)
+        if last is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(partition_path(self.path("state"), batch_id=last))
+
+    def last_batch(self, name: str, before: int | None = None) -> int | None:
+        """Id of the latest batch that wrote `name` (below `before`), found from the folder names."""
+        if not path_exists(self.spark, self.path(name)):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        ids = []
+        for status in root.getFileSystem(conf).listStatus(root):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith("batch_id="):
+                ids.append(int(part.split("=", 1)[1]))
+        ids = [i for i in ids if before is None or i < before]
+        return max(ids) if ids else None
+
     def live_state(self) -> DataFrame:
-        """Live bookings: per-id maxima over every batch's state, with their versions."""
-        states = self.read("state", STATE_SCHEMA).drop("batch_id")
-        return ops.state_rows(ops.merge_states(states).where(ops.is_live()))
+        """Live bookings of the latest merged state, with their versions."""
+        return ops.state_rows(self.state_snapshot().where(ops.is_live()))
 
     def ledger(self, schema: T.StructType) -> DataFrame:
         return self.read("ledger", schema).drop("batch_id")
@@ -104,15 +129,16 @@ def sync_batch(
     """Apply one batch of raw booking deliveries (events already routed earlier are skipped)."""
     checkpoint_root(spark)
     tables = BookingTables(spark, out)
-    seen = tables.read("routes", ROUTE_SCHEMA, before=batch_id).select("event_id")
-    fresh = webhooks.distinct_deliveries(raw).join(seen, "event_id", "left_anti")
+    fresh = webhooks.unseen_deliveries(raw, tables.read("routes", ROUTE_SCHEMA, before=batch_id))
     events = plan.booking_events(fresh, versions)
     routes = plan.routes(events)
     tables.write("routes", routes, batch_id)
     rejected = routes.where(F.col("route") == "rejected").select("event_id")
     tables.write("rejects", fresh.join(rejected, "event_id", "left_semi"), batch_id)
     sink.append_report_rows(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
-    tables.write("state", ops.state_keys(events.enriched.where(F.col("found"))), batch_id)
+    batch_state = ops.state_keys(events.enriched.where(F.col("found")))
+    merged = ops.merge_states(tables.state_snapshot(before=batch_id).unionByName(batch_state))
+    tables.write("state", merged, batch_id)
     tables.publish(members)
     return tables
 
@@ -127,7 +153,14 @@ def start_booking_sync(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the booking sync stream over deliveries landing in `landing`."""
+    """Start the booking sync stream over deliveries landing in `landing`.
+
+    `members` (year, email) is materialized once into the shared checkpoint
+    folder, so micro-batches read it instead of recomputing it from the
+    order feed.
+    """
+    checkpoint_root(spark)
+    members = members.checkpoint()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         sync_batch(spark, batch, versions, members, out, batch_id)
