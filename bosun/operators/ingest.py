@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from bosun import config
 from bosun.functions import money
+from bosun.operators.joins import broadcast_if_small
 from bosun.operators.orders import line_column_map, order_line_columns
 
 OUTCOME_COLUMNS = ("event_id", "order_number", "status", "reason", "lines_stored")
@@ -114,11 +115,12 @@ def stored_conflicts(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Event ids of deliveries with a line id that is already stored.
 
     The stored table is the large side: it is scanned for its `id` column
-    only and joined against the batch's ids (the small side, which AQE can
-    broadcast after measuring it), so the stored table is never shuffled.
+    only and joined against the batch's ids, which are broadcast when their
+    counted size allows (a micro-batch's ids nearly always do), so the
+    stored table is not shuffled.
     """
     batch_ids = candidates.select("event_id", F.explode("ids").alias("id")).where(F.col("id").isNotNull())
-    return stored_ids.select("id").join(batch_ids, "id", "inner").select("event_id").distinct()
+    return stored_ids.select("id").join(broadcast_if_small(batch_ids), "id", "inner").select("event_id").distinct()
 
 
 def resolve_conflicts(
