@@ -42,40 +42,11 @@ def entries_with(form: Column | str, labels: Iterable[str], key: str = "label")
     return F.filter(_col(form), lambda e: label_in(e, labels, key))
 
 
-def last_entry(form: Column | str, labels: Iterable[str], key: str = "label") -> Column:
-    """The last entry whose label is one of `labels` (null if none)."""
-    return F.try_element_at(entries_with(form, labels, key), F.lit(-1))
-
-
-def last_value(form: Column | str, labels: Iterable[str], key: str = "label") -> Column:
-    """Value of the last entry with one of the labels, even ''; null when absent."""
-    return last_entry(form, labels, key).getField("value")
-
-
 def first_value(form: Column | str, labels: Iterable[str], key: str = "label") -> Column:
     """Value of the first entry with one of the labels; null when absent."""
     return F.get(entries_with(form, labels, key), F.lit(0)).getField("value")
 
 
-def has_label(form: Column | str, labels: Iterable[str], key: str = "label") -> Column:
-    """The form has an entry with one of the labels (false for an empty or null form)."""
-    labels = tuple(labels)
-    return F.coalesce(F.exists(_col(form), lambda e: label_in(e, labels, key)), F.lit(False))
-
-
-def with_next_value(form: Column | str) -> Column:
-    """Each entry with the value of the entry right after it in the same form (null if last)."""
-    f = _col(form)
-    return F.transform(
-        f,
-        lambda e, i: F.struct(
-            e.getField("label").alias("label"),
-            e.getField("value").alias("value"),
-            F.get(f, i + 1).getField("value").alias("next_value"),
-        ),
-    )
-
-
 def ends_with_any(name: Column, suffixes: Iterable[str]) -> Column:
     cond = None
     for s in suffixes:
@@ -88,11 +59,6 @@ def is_one_of(name: Column, names: Iterable[str]) -> Column:
     return F.coalesce(name.isin(*tuple(names)), F.lit(False))
 
 
-def lines_where(lines: Column | str, predicate) -> Column:
-    """Line items satisfying `predicate(line)`, in order."""
-    return F.filter(_col(lines), predicate)
-
-
 def flat_form(lines: Column, form_of=None) -> Column:
     """All form entries of the given lines, in (line, entry) order; null forms add nothing."""
     form_of = form_of or (lambda li: li.getField("customizations"))

@@ -41,10 +41,6 @@ def _memberships_by_year(spark: SparkSession, root: str) -> DataFrame:
     return membership.memberships_report_all_years(common.orders(spark, root))
 
 
-def membership_report_schema(spark: SparkSession, root: str) -> T.StructType:
-    return _memberships_by_year(spark, root).schema
-
-
 def scan_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the membership report for every year, then read one year back."""
     rows = _memberships_by_year(spark, root)

@@ -20,10 +20,6 @@ def _name(li: Column) -> Column:
     return li.getField("productName")
 
 
-def _custs(li: Column) -> Column:
-    return forms.form_or_empty(li.getField("customizations"))
-
-
 def project_order_header(orders: DataFrame) -> DataFrame:
     """Order number, billing name, email, one-line address, status, totals and modified year."""
     b = F.col("billingAddress")

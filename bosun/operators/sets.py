@@ -57,9 +57,3 @@ def unpivot_household(households: DataFrame, key: str = "order_no") -> DataFrame
     out = households.select(F.col(key), F.inline(people))
     return out.where(F.col("member_name").isNotNull() & (F.col("member_name") != F.lit("")))
 
-
-def distinct_rows(rows: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per distinct combination of all columns (nulls equal), optionally with its count."""
-    if not with_count:
-        return rows.distinct()
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("count"))

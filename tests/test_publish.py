@@ -157,3 +157,35 @@ def test_order_pages_are_read_with_their_schema(spark, tmp_path):
     got = read_order_pages(spark, str(pages))
     assert sorted(r.orderNumber for r in got.collect()) == ["1", "2", "3"]
     assert got.schema["lineItems"].dataType.elementType["customizations"] is not None
+
+
+def test_transaction_pages_and_balance_records(spark, tmp_path):
+    import json
+
+    from bosun.operators.sets import union_all
+    from bosun.sources.tables import read_balance_history, read_transaction_pages
+
+    # Made-up landed pages and processor records.
+    doc = {
+        "salesOrderId": "s1",
+        "customerEmail": "pat@example.com",
+        "voided": False,
+        "paymentGatewayError": None,
+        "modifiedOn": "2026-02-01T00:00:00.000Z",
+        "total": {"value": "10.00", "currency": "USD"},
+        "totalTaxes": {"value": "0.00", "currency": "USD"},
+        "totalNetPayment": {"value": "9.50", "currency": "USD"},
+        "discounts": [],
+        "payments": [{"creditCardType": "VISA", "provider": "CARDPAY", "paidOn": "2026-02-01T00:00:00.000Z",
+                      "externalTransactionId": "ch_1", "processingFees": [{"amount": {"value": "0.50", "currency": "USD"}}]}],
+    }
+    (tmp_path / "tx").mkdir()
+    (tmp_path / "tx" / "p0.json").write_text(json.dumps({"documents": [doc, doc], "pagination": {"hasNextPage": False}}))
+    tx = read_transaction_pages(spark, str(tmp_path / "tx"))
+    assert tx.count() == 2 and tx.first().payments[0].processingFees[0].amount.value == "0.50"
+    (tmp_path / "bal").mkdir()
+    rec = {"id": "txn_1", "description": "Charge for pat@example.com", "reporting_category": "charge", "type": "charge",
+           "source": "ch_1", "created": 1769904000, "available_on": 1770076800, "amount": 1000, "fee": 59}
+    (tmp_path / "bal" / "b.json").write_text(json.dumps(rec) + "\n" + json.dumps(rec | {"id": "txn_2"}) + "\n")
+    bal = read_balance_history(spark, str(tmp_path / "bal"))
+    assert sorted(r.id for r in union_all([bal, bal.where("id = 'txn_1'")]).collect()) == ["txn_1", "txn_1", "txn_2"]
