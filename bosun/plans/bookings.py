@@ -95,22 +95,6 @@ def _questions(v: Column) -> Column:
     )
 
 
-def _keyed_answers(v: Column) -> Column:
-    """Answers keyed by question; a repeated question is keyed `question (2)`, `question (3)`, ..."""
-    return F.transform(
-        _questions(v),
-        lambda q: F.struct(
-            F.when(
-                q.getField("occurrence") > 1,
-                F.concat(F.coalesce(q.getField("question"), F.lit("")), F.lit(" ("), q.getField("occurrence").cast("string"), F.lit(")")),
-            )
-            .otherwise(F.coalesce(q.getField("question"), F.lit("")))
-            .alias("key"),
-            q.getField("answer").alias("value"),
-        ),
-    )
-
-
 def lesson_roster_answers(state: DataFrame) -> DataFrame:
     """Form answers of live bookings with forms, one row per question, in long form."""
     v = F.col("version")
@@ -124,24 +108,28 @@ def lesson_roster_answers(state: DataFrame) -> DataFrame:
 
 
 def lesson_rosters(state: DataFrame) -> DataFrame:
-    """Per year and class, live bookings with forms and their answers keyed by question.
+    """Per year and class, live bookings with forms and their answers in the order asked.
 
-    `answers` maps each question to its answer; a question asked again in
-    the same booking is keyed `question (2)`, `question (3)`, ... so no
-    answer is lost. `questions` keeps the order in which they were asked.
-    A roster's wide columns are the keys of `answers`; `bosun.sinks.reports`
-    writes one wide table per class from this.
+    `answers` lists (question, occurrence, answer) for every question of the
+    booking's forms, so a question asked twice keeps both answers. A
+    roster's wide columns are its distinct (question, occurrence) pairs;
+    `bosun.sinks.reports.write_wide_rosters` writes one wide table per class.
     """
     v = F.col("version")
-    keyed = _keyed_answers(v)
     return state.where(F.col("has_forms")).select(
         _booking_year(v).alias("year"),
         text.class_name(v.getField("type")).alias("class_name"),
         F.col("id").alias("order_id"),
         *_version_columns(v),
         v.getField("date").alias("date_requested"),
-        F.transform(keyed, lambda kv: kv.getField("key")).alias("questions"),
-        F.map_from_entries(keyed).alias("answers"),
+        _answers(v).alias("answers"),
+    )
+
+
+def _answers(v: Column) -> Column:
+    return F.transform(
+        _questions(v),
+        lambda q: F.struct(q.getField("question"), q.getField("occurrence"), q.getField("answer")),
     )
 
 
@@ -223,8 +211,8 @@ def published_rosters(state: DataFrame, members: DataFrame) -> DataFrame:
     """Every live booking as a published roster row, with its year and destination.
 
     Reservations and class rosters share one table: rows of a class roster
-    carry their form answers (`questions`, `answers`), reservation rows
-    their times and type.
+    carry their form answers (`answers`), reservation rows their times and
+    type.
     """
     v = F.col("version")
     rows = state.select(
@@ -236,12 +224,8 @@ def published_rosters(state: DataFrame, members: DataFrame) -> DataFrame:
         v.getField("type").alias("type"),
         _booking_year(v).alias("year"),
         destination(state).alias("destination"),
-        F.when(F.col("has_forms"), _keyed_answers(v)).alias("_keyed"),
-    ).select(
-        "*",
-        F.transform("_keyed", lambda kv: kv.getField("key")).alias("questions"),
-        F.map_from_entries("_keyed").alias("answers"),
-    ).drop("_keyed")
+        F.when(F.col("has_forms"), _answers(v)).alias("answers"),
+    )
     return ops.verify_membership(rows, members)
 
 

@@ -112,29 +112,53 @@ def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
+def wide_column_names(pairs: Sequence[tuple[str | None, int]]) -> list[str]:
+    """Column names for (question, occurrence) pairs: the question, `question (k)` when asked again.
+
+    Names that would still clash (a question literally called `Boat (2)`
+    next to a repeated `Boat`) get a further ` [n]` so no answer is lost.
+    """
+    names: list[str] = []
+    for question, occurrence in pairs:
+        base = question if question is not None else ""
+        name = base if occurrence == 1 else f"{base} ({occurrence})"
+        candidate, n = name, 2
+        while candidate in names:
+            candidate, n = f"{name} [{n}]", n + 1
+        names.append(candidate)
+    return names
+
+
 def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("year", "class_name")) -> list[tuple]:
     """Write one wide table per roster: one column per question, in the order first asked.
 
-    `rosters` has the booking columns, `questions` (ordered question keys)
-    and `answers` (question key -> answer). Only the list of rosters and one
-    roster's question names are ever brought to the driver. Returns the
+    `rosters` has the booking columns and `answers` (question, occurrence,
+    answer) in the order asked. Only the list of rosters and one roster's
+    question names are ever brought to the driver. Returns the
     (year, class_name) rosters written.
     """
-    fixed = [c for c in rosters.columns if c not in ("questions", "answers", *keys)]
+    fixed = [c for c in rosters.columns if c not in ("answers", *keys)]
     written = []
     for row in rosters.select(*keys).distinct().collect():
         where = F.lit(True)
         for k in keys:
             where = where & (F.col(k) == F.lit(row[k]))
         one = rosters.where(where)
-        order = (
-            one.select(F.posexplode("questions").alias("pos", "question"))
-            .groupBy("question")
+        asked = (
+            one.select(F.posexplode("answers").alias("pos", "a"))
+            .groupBy(F.col("a.question").alias("question"), F.col("a.occurrence").alias("occurrence"))
             .agg(F.min("pos").alias("first"))
-            .orderBy("first", "question")
+            .orderBy("first", "question", "occurrence")
+            .collect()
         )
-        questions = [r.question for r in order.collect()]
-        wide = one.select(*fixed, *[F.col("answers").getItem(q).alias(q) for q in questions])
-        wide.write.mode("overwrite").parquet(partition_path(path, **{k: row[k] for k in keys}))
+        pairs = [(r.question, r.occurrence) for r in asked]
+        columns = []
+        for (question, occurrence), name in zip(pairs, wide_column_names(pairs)):
+            match = F.filter(
+                "answers",
+                lambda a: a.getField("question").eqNullSafe(F.lit(question)) & (a.getField("occurrence") == F.lit(occurrence)),
+            )
+            columns.append(F.get(match, 0).getField("answer").alias(name))
+        one.select(*fixed, *columns).write.mode("overwrite").parquet(partition_path(path, **{k: row[k] for k in keys}))
         written.append(tuple(row[k] for k in keys))
     return written

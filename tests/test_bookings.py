@@ -155,8 +155,7 @@ def test_roster_answers_keep_repeated_questions_apart(spark):
         ("Sailor Name", 2, 2, "Max", "Race Night 2"),
     ]
     wide = plan.lesson_rosters(state).first()
-    assert wide.questions == ["Sailor Name", "Boat", "Sailor Name (2)"]
-    assert wide.answers == {"Sailor Name": "Kit", "Boat": "Wren", "Sailor Name (2)": "Max"}
+    assert [tuple(a) for a in wide.answers] == [("Sailor Name", 1, "Kit"), ("Boat", 1, "Wren"), ("Sailor Name", 2, "Max")]
 
 
 def test_salted_asof_equals_plain_asof_for_a_hot_booking(spark):

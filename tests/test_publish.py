@@ -124,17 +124,21 @@ def test_append_batch_replaces_its_own_batch_only(spark, tmp_path):
 def test_wide_rosters_one_column_per_question(spark, tmp_path):
     rosters = spark.createDataFrame(
         [
-            (2026, "Race 1", 1, "Kit", ["Boat", "Crew"], {"Boat": "Wren", "Crew": "2"}),
-            (2026, "Race 1", 2, "Max", ["Crew", "Sail", "Boat"], {"Crew": "3", "Sail": "7", "Boat": "Gull"}),
-            (2026, "Learn", 3, "Lee", ["Age"], {"Age": "9"}),
+            (2026, "Race 1", 1, "Kit", [("Boat", 1, "Wren"), ("Crew", 1, "2"), ("Boat", 2, "Tern")]),
+            (2026, "Race 1", 2, "Max", [("Crew", 1, "3"), ("Sail", 1, "7"), ("Boat", 1, "Gull")]),
+            (2026, "Learn", 3, "Lee", [("Age", 1, "9"), ("Age (2)", 1, "x"), ("Age", 2, "10")]),
         ],
-        "year int, class_name string, order_id long, name string, questions array<string>, answers map<string,string>",
+        "year int, class_name string, order_id long, name string, "
+        "answers array<struct<question:string,occurrence:int,answer:string>>",
     )
     written = sink.write_wide_rosters(rosters, str(tmp_path / "wide"))
     assert sorted(written) == [(2026, "Learn"), (2026, "Race 1")]
     race = spark.read.parquet(str(tmp_path / "wide" / "year=2026" / "class_name=Race 1"))
-    assert race.columns == ["order_id", "name", "Boat", "Crew", "Sail"]
-    assert {tuple(r) for r in race.collect()} == {(1, "Kit", "Wren", "2", None), (2, "Max", "Gull", "3", "7")}
+    # Columns follow the earliest position each question takes in any booking.
+    assert race.columns == ["order_id", "name", "Boat", "Crew", "Sail", "Boat (2)"]
+    assert {tuple(r) for r in race.collect()} == {(1, "Kit", "Wren", "2", None, "Tern"), (2, "Max", "Gull", "3", "7", None)}
+    learn = spark.read.parquet(str(tmp_path / "wide" / "year=2026" / "class_name=Learn"))
+    assert learn.columns == ["order_id", "name", "Age", "Age (2)", "Age (2) [2]"]
 
 
 def test_order_pages_are_read_with_their_schema(spark, tmp_path):
