@@ -225,3 +225,19 @@ def test_parse_orders_adds_flags_without_changing_rows(spark):
     parsed = order_ops.parse_orders(df, config.ORDER_REPORT_PRODUCTS, flags={"m": config.MEMBERSHIP_SUFFIXES})
     got = {r.order_no: r.m for r in parsed.select("order_no", F.col("m")).collect()}
     assert got == {"1": True, "2": False}
+
+
+def test_form_json_round_trip_is_exact(spark):
+    from bosun.jobs import orders as order_jobs
+    from conftest import data_dir
+
+    for scale in ("odd", "sf0.01"):
+        rt = order_jobs.form_json_round_trip(spark, data_dir(scale))
+        lines = order_jobs.scan_orders(spark, data_dir(scale)).select(F.explode("lineItems").alias("li"))
+        original = lines.select(
+            F.col("li.id").alias("line_id"),
+            F.coalesce(F.col("li.customizations"), F.array().cast("array<struct<label:string,value:string>>")).alias("form"),
+        )
+        joined = rt.join(original, "line_id")
+        assert joined.count() == rt.count() == original.count()
+        assert joined.where(~F.col("entries").eqNullSafe(F.col("form"))).count() == 0
