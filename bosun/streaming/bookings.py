@@ -178,3 +178,59 @@ def replay_table(spark: SparkSession, deliveries: DataFrame, versions: DataFrame
     query = start_booking_sync(spark, landing, versions, members, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint")
     query.awaitTermination()
     return BookingTables(spark, f"{out.rstrip('/')}/tables")
+
+
+def first_versions(versions: DataFrame) -> DataFrame:
+    """Per booking id, the time its first version starts: one row per id."""
+    return versions.groupBy(F.col("id").alias("appointment_id")).agg(F.min("valid_from").alias("_first_valid_from"))
+
+
+def start_appointment_state_stream(
+    spark: SparkSession,
+    landing: str,
+    versions: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the live-booking state in Spark's state store with a streaming aggregation.
+
+    Decoded events of known bookings (an event is known when a version of
+    its booking starts at or before it, checked against a one-row-per-id
+    static table) are grouped by booking id into three maxima: the last
+    scheduled, last canceled and last value-setting event. In update mode
+    every micro-batch emits the full state of the ids it touched; the batch
+    attaches each one's version (as-of its last change) and writes it under
+    `out/state_updates/batch_id=N`. The state store lives in `checkpoint`,
+    so a restarted query continues from it.
+    """
+    checkpoint_root(spark)
+    known = first_versions(versions)
+    key = F.struct(F.col("received_at"), F.col("event_id"))
+    action = F.col("action")
+    setting = action.isin("scheduled", "rescheduled", "changed")
+    decoded = webhooks.decode_schedule_webhooks(read_deliveries(spark, landing, max_files_per_trigger)).where("valid")
+    found = decoded.join(known, "appointment_id").where(F.col("received_at") >= F.col("_first_valid_from"))
+    state = found.groupBy("appointment_id").agg(
+        F.max(F.when(action == "scheduled", key)).alias("last_scheduled"),
+        F.max(F.when(action == "canceled", key)).alias("last_canceled"),
+        F.max(F.when(setting, key)).alias("last_change"),
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("*", F.col("last_change.received_at").alias("_change_at"))
+        attached = ops.asof_attach(changed, ops.version_struct(versions), "appointment_id", "_change_at", "id", "valid_from", "version")
+        sink.append_report_rows(attached.drop("_change_at"), f"{out.rstrip('/')}/state_updates", batch_id)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_state(spark: SparkSession, out: str) -> DataFrame:
+    """Live bookings from the state updates: the latest update of each id, kept when live."""
+    path = f"{out.rstrip('/')}/state_updates"
+    updates = spark.read.parquet(path)
+    latest = updates.groupBy("appointment_id").agg(F.max_by(F.struct(*[c for c in updates.columns if c != "appointment_id"]), "batch_id").alias("s"))
+    return ops.state_rows(latest.select("appointment_id", "s.*").drop("batch_id").where(ops.is_live()))

@@ -193,3 +193,23 @@ def test_transaction_pages_and_balance_records(spark, tmp_path):
     (tmp_path / "bal" / "b.json").write_text(json.dumps(rec) + "\n" + json.dumps(rec | {"id": "txn_2"}) + "\n")
     bal = read_balance_history(spark, str(tmp_path / "bal"))
     assert sorted(r.id for r in union_all([bal, bal.where("id = 'txn_1'")]).collect()) == ["txn_1", "txn_1", "txn_2"]
+
+
+def test_state_store_stream_equals_batch_after_restart(spark, tmp_path):
+    from bosun.streaming.bookings import current_state, start_appointment_state_stream
+
+    root = data_dir("odd")
+    raw = common.booking_webhooks(spark, root)
+    versions = common.appointments(spark, root)
+    landing = tmp_path / "landing"
+    days = [r.d for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    cut = days[len(days) // 2]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    raw.where(F.to_date("received_at") < F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
+    start_appointment_state_stream(spark, str(landing), versions, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    # Late and new deliveries arrive after a restart from the same checkpoint.
+    raw.where(F.to_date("received_at") >= F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
+    start_appointment_state_stream(spark, str(landing), versions, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    batch = {(r.id, r.last_event_id, r.valid_from) for r in plan.live_state(plan.booking_events(raw, versions)).collect()}
+    stream = {(r.id, r.last_event_id, r.valid_from) for r in current_state(spark, out).collect()}
+    assert stream == batch
