@@ -33,27 +33,33 @@ def decode_schedule_webhooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid booking events with the appointment version in force when each arrived."""
     return ops.enriched_view(_events(spark, root).enriched)
 
 
 def route_schedule_events(spark: SparkSession, root: str) -> DataFrame:
+    """The route of every booking event (append, update, delete, ledger, ignored, rejected)."""
     return plan.routes(_events(spark, root))
 
 
 def appointment_state(spark: SparkSession, root: str) -> DataFrame:
+    """Live bookings after every event, one row per booking."""
     return plan.live_state(_events(spark, root)).drop("version")
 
 
 def project_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking version as a report row."""
     return ops.project_appointments(common.appointments(spark, root))
 
 
 def sanitize_class_names(spark: SparkSession, root: str) -> DataFrame:
+    """Roster name of every booking type."""
     types = common.appointments(spark, root).select("type").distinct()
     return types.select("type", text.class_name("type").alias("class_name"))
 
 
 def ledger_price_text(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger money text of every booking version."""
     return common.appointments(spark, root).select(
         "id",
         "valid_from",
@@ -63,6 +69,7 @@ def ledger_price_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Member status of every booking version for its own year."""
     versions = common.appointments(spark, root)
     rows = versions.select("id", "valid_from", "email", dates.iso_year("datetime").alias("year"))
     tagged = ops.verify_membership(rows, members(spark, root))
@@ -70,50 +77,62 @@ def verify_membership(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reservations_report(spark: SparkSession, root: str) -> DataFrame:
+    """Live bookings without forms, with member status."""
     return plan.reservations_report(plan.live_state(_events(spark, root)), members(spark, root))
 
 
 def lesson_roster_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Form answers of live bookings with forms, one row per question."""
     return plan.lesson_roster_answers(plan.live_state(_events(spark, root)))
 
 
 def lesson_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Live bookings with forms per year and class, with their answers in order."""
     return plan.lesson_rosters(plan.live_state(_events(spark, root)))
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of completed orders and cancellations of bookings with forms."""
     return plan.ledger_rows(_events(spark, root), members(spark, root))
 
 
 def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger events with their type, year and member status."""
     return plan.ledger_stream_rows(ledger(spark, root))
 
 
 def class_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Class ledger rows: price text, paid flag and member status per event."""
     return plan.class_ledger(ledger(spark, root))
 
 
 def combined_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of all classes with the booking type as given."""
     return plan.combined_ledger(ledger(spark, root))
 
 
 def locate_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """The published roster holding each live booking."""
     return plan.locate_appointments(plan.live_state(_events(spark, root)))
 
 
 def delete_rows_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Live rows per published roster after applying deletes."""
     return plan.destination_counts(plan.live_state(_events(spark, root)))
 
 
 def append_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per class-ledger destination after appending every ledger event once."""
     return plan.ledger_destination_counts(ledger(spark, root))
 
 
 def update_rows_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Rows published by scheduling after every change, cancellations not applied."""
     return plan.updated_rows(_events(spark, root))
 
 
 def member_booking_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Live bookings and ledger rows per booking year and member status."""
     events = _events(spark, root)
     m = members(spark, root)
     return plan.member_booking_activity(plan.live_state(events), plan.ledger_rows(events, m), m)
