@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bosun.functions import dates, text
 from bosun.jobs import common
@@ -19,8 +20,19 @@ def _events(spark: SparkSession, root: str) -> plan.BookingEvents:
 
 
 def members(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (year, email) member pairs from every year's membership report."""
-    return ops.member_emails(membership.memberships_report_all_years(common.orders(spark, root)))
+    """Distinct (year, email) member pairs of the years that have bookings.
+
+    The booking years are a handful of values, read first; the order feed
+    is then scanned only from the earliest of them on, so years of order
+    history without bookings are never parsed.
+    """
+    booking_years = common.appointments(spark, root).select(dates.iso_year("datetime").alias("y")).distinct()
+    years = sorted(r.y for r in booking_years.collect() if r.y is not None)
+    if not years:
+        return spark.createDataFrame([], "year int, email string")
+    orders = common.orders(spark, root, f"{years[0]:04d}-01-01")
+    reports = membership.memberships_report_all_years(orders).where(F.col("year").isin(*years))
+    return ops.member_emails(reports)
 
 
 def decode_schedule_webhooks(spark: SparkSession, root: str) -> DataFrame:
