@@ -1,5 +1,4 @@
--- Row letter of every mooring line, per Row option.
+-- Row letter of every mooring line, per Row option (a null option when there is none).
 WITH base AS (SELECT id, product_name, from_json(variant_options, '[{"optionName":"VARCHAR","value":"VARCHAR"}]') AS variants FROM order_lines WHERE product_name ILIKE '%Moorings%')
-SELECT b.id, coalesce(CASE WHEN b.product_name ILIKE '%shoreline%' THEN 'Shoreline' ELSE r.v END, 'Shoreline') AS row
-FROM base b
-LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.variants) AS x) WHERE x.optionName = 'Row') r ON TRUE
+SELECT b.id, CASE WHEN b.product_name ILIKE '%shoreline%' OR r.row_option IS NULL THEN 'Shoreline' ELSE r.row_option END AS row
+FROM base b, unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.variants, lambda x: x.optionName = 'Row'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.variants, lambda x: x.optionName = 'Row'), lambda x: x.value) END) AS r(row_option)

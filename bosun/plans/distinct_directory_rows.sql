@@ -1,22 +1,15 @@
 -- Distinct nested-directory rows with how many raw rows each stands for.
-WITH latest AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY id ORDER BY CAST(modifiedOn AS TIMESTAMPTZ) DESC NULLS LAST, fetchedAt DESC NULLS LAST
-        ) AS rn
-        FROM shop_orders
-    ) WHERE rn = 1
-),
+WITH ${latest_orders},
 created AS (
     SELECT * FROM latest
     WHERE CAST(regexp_extract(createdOn, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+') AS TIMESTAMP) >= TIMESTAMP '${line_year}-01-01'
       AND CAST(regexp_extract(createdOn, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+') AS TIMESTAMP) < TIMESTAMP '${next_line_year}-01-01'
 ),
-lines AS (SELECT createdOn, customerEmail, unnest(lineItems) AS li FROM created),
 entries AS (
     SELECT createdOn, customerEmail, li.productName AS product_name, li.customizations AS form,
            generate_subscripts(li.customizations, 1) AS ep, unnest(li.customizations) AS e
-    FROM lines WHERE li.productName LIKE '%Member%'
+    FROM (SELECT createdOn, customerEmail, unnest(lineItems) AS li FROM created)
+    WHERE li.productName LIKE '%Member%'
 ),
 people AS (
     SELECT * FROM entries
@@ -25,31 +18,20 @@ people AS (
       AND e.value IS NOT NULL AND e.value <> '' AND lower(e.value) LIKE '%%'
 ),
 raw_rows AS (
-SELECT
-    CAST(regexp_extract(p.createdOn, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+') AS TIMESTAMP) AS created_on,
-    p.customerEmail AS primary_email,
-    p.product_name,
-    p.e.label AS relation,
-    p.e.value AS member_name,
-    a0.v AS address,
-    a1.v AS photography,
-    a2.v AS home_phone,
-    a3.v AS cell_phone,
-    a4.v AS emergency_contact_name,
-    a5.v AS emergency_contact_phone,
-    a6.v AS confirm_membership_type,
-    CASE WHEN p.e.label IN ('Child Family Member #1', 'Child Family Member #2', 'Child Family Member #3', 'Child Family Member #4')
-         THEN p.form[p.ep + 1].value END AS date_of_birth,
-    CASE WHEN p.e.label NOT IN ('Primary Member Name', 'Primary Membership Name')
-         THEN list_filter(p.form, lambda x: x.label IN ('Primary Member Name', 'Primary Membership Name'))[1].value END AS primary_member_name
-FROM people p
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Address' OR x.label = 'Primary Address') a0 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Club Photography') a1 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Home Phone') a2 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Cell Phone') a3 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Emergency Contact Name') a4 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Emergency Contact Phone') a5 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(p.form) AS x) WHERE x.label = 'Confirm Membership Type') a6 ON TRUE
+    SELECT CAST(regexp_extract(p.createdOn, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+') AS TIMESTAMP) AS created_on, p.customerEmail AS primary_email, p.product_name,
+           p.e.label AS relation, p.e.value AS member_name,
+           address, photography, home_phone, cell_phone, emergency_contact_name, emergency_contact_phone, confirm_membership_type,
+           CASE WHEN p.e.label LIKE 'Child Family Member #%' THEN p.form[p.ep + 1].value END AS date_of_birth,
+           CASE WHEN p.e.label NOT IN ('Primary Member Name', 'Primary Membership Name')
+                THEN list_filter(p.form, lambda x: x.label IN ('Primary Member Name', 'Primary Membership Name'))[1].value END AS primary_member_name
+    FROM people p,
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Address' OR x.label = 'Primary Address'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Address' OR x.label = 'Primary Address'), lambda x: x.value) END) AS a0(address),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Club Photography'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Club Photography'), lambda x: x.value) END) AS a1(photography),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Home Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Home Phone'), lambda x: x.value) END) AS a2(home_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Cell Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Cell Phone'), lambda x: x.value) END) AS a3(cell_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Emergency Contact Name'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Emergency Contact Name'), lambda x: x.value) END) AS a4(emergency_contact_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Emergency Contact Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Emergency Contact Phone'), lambda x: x.value) END) AS a5(emergency_contact_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(p.form, lambda x: x.label = 'Confirm Membership Type'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(p.form, lambda x: x.label = 'Confirm Membership Type'), lambda x: x.value) END) AS a6(confirm_membership_type)
 )
 SELECT primary_email, relation, member_name, address, date_of_birth, count(*) AS count
 FROM raw_rows

@@ -1,77 +1,40 @@
--- Searchable people of one year's membership lines (empty search term), written as the
--- chain of lateral lookups and the seven-way UNION ALL of the stored-table formulation.
+-- Directory people of one year's membership lines: every combination of label answers per
+-- line (one value or null per label), each giving its primary, secondary and child members.
 WITH base AS (
-    SELECT id, order_number, created_on, product_name, customizations,
-           from_json(customizations, '[{"label":"VARCHAR","value":"VARCHAR"}]') AS form
+    SELECT id, order_number, created_on, product_name, customizations, from_json(customizations, '[{"label":"VARCHAR","value":"VARCHAR"}]') AS form
     FROM order_lines
     WHERE created_on >= TIMESTAMP '${line_year}-01-01' AND created_on < TIMESTAMP '${next_line_year}-01-01'
       AND product_name ILIKE '%Membership%'
 ),
-wide AS (
-    SELECT b.id, b.order_number, b.created_on, b.product_name, b.customizations,
-        a0.v AS renewal_type,
-        a1.v AS home_address,
-        a2.v AS home_phone,
-        a3.v AS cell_phone,
-        a4.v AS primary_name,
-        a5.v AS primary_email,
-        a6.v AS secondary_name,
-        a7.v AS emergency_contact,
-        a8.v AS emergency_phone,
-        a9.v AS child_photo,
-        a10.v AS child_1_name,
-        a11.v AS child_2_name,
-        a12.v AS child_3_name,
-        a13.v AS child_4_name,
-        a14.v AS child_5_name
-    FROM base b
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Confirm Membership Type') a0 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Primary Address' OR x.label = 'Address') a1 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Home Phone') a2 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Cell Phone') a3 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Primary Member Name') a4 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Primary Email') a5 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Secondary Member Name') a6 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Emergency Contact Name') a7 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Emergency Contact Phone') a8 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Club Photography') a9 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Child Family Member #1') a10 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Child Family Member #2') a11 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Child Family Member #3') a12 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Child Family Member #4') a13 ON TRUE
-    LEFT JOIN LATERAL (SELECT x.value AS v FROM (SELECT unnest(b.form) AS x) WHERE x.label = 'Child Family Member #5') a14 ON TRUE
+combos AS (
+    SELECT b.id, b.order_number, b.created_on, b.product_name, b.customizations, renewal_type, home_address, home_phone, cell_phone, primary_name, primary_email, secondary_name, emergency_contact, emergency_phone, child_photo, child_1_name, child_2_name, child_3_name, child_4_name, child_5_name
+    FROM base b,
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Confirm Membership Type'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Confirm Membership Type'), lambda x: x.value) END) AS a0(renewal_type),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Primary Address' OR x.label = 'Address'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Primary Address' OR x.label = 'Address'), lambda x: x.value) END) AS a1(home_address),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Home Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Home Phone'), lambda x: x.value) END) AS a2(home_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Cell Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Cell Phone'), lambda x: x.value) END) AS a3(cell_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Primary Member Name'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Primary Member Name'), lambda x: x.value) END) AS a4(primary_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Primary Email'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Primary Email'), lambda x: x.value) END) AS a5(primary_email),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Secondary Member Name'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Secondary Member Name'), lambda x: x.value) END) AS a6(secondary_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Emergency Contact Name'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Emergency Contact Name'), lambda x: x.value) END) AS a7(emergency_contact),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Emergency Contact Phone'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Emergency Contact Phone'), lambda x: x.value) END) AS a8(emergency_phone),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Club Photography'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Club Photography'), lambda x: x.value) END) AS a9(child_photo),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #1'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #1'), lambda x: x.value) END) AS a10(child_1_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #2'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #2'), lambda x: x.value) END) AS a11(child_2_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #3'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #3'), lambda x: x.value) END) AS a12(child_3_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #4'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #4'), lambda x: x.value) END) AS a13(child_4_name),
+     unnest(CASE WHEN coalesce(len(list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #5'), lambda x: x.value)), 0) = 0 THEN [NULL::VARCHAR] ELSE list_transform(list_filter(b.form, lambda x: x.label = 'Child Family Member #5'), lambda x: x.value) END) AS a14(child_5_name)
+),
+people AS (
+    SELECT c.*, p.relationship,
+           CASE p.slot WHEN 0 THEN c.primary_name WHEN 1 THEN c.secondary_name WHEN 2 THEN c.child_1_name
+                       WHEN 3 THEN c.child_2_name WHEN 4 THEN c.child_3_name WHEN 5 THEN c.child_4_name
+                       ELSE c.child_5_name END AS member_name
+    FROM combos c
+    CROSS JOIN (VALUES (0, 'Primary Member'), (1, 'Secondary Member'), (2, 'Child Member'), (3, 'Child Member'),
+                       (4, 'Child Member'), (5, 'Child Member'), (6, 'Child Member')) AS p(slot, relationship)
 )
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           primary_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Primary Member' AS relationship, primary_name
-    FROM wide WHERE primary_name IS NOT NULL AND primary_name <> '' AND lower(primary_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           secondary_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Secondary Member' AS relationship, primary_name
-    FROM wide WHERE secondary_name IS NOT NULL AND secondary_name <> '' AND lower(secondary_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           child_1_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Child Member' AS relationship, primary_name
-    FROM wide WHERE child_1_name IS NOT NULL AND child_1_name <> '' AND lower(child_1_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           child_2_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Child Member' AS relationship, primary_name
-    FROM wide WHERE child_2_name IS NOT NULL AND child_2_name <> '' AND lower(child_2_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           child_3_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Child Member' AS relationship, primary_name
-    FROM wide WHERE child_3_name IS NOT NULL AND child_3_name <> '' AND lower(child_3_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           child_4_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Child Member' AS relationship, primary_name
-    FROM wide WHERE child_4_name IS NOT NULL AND child_4_name <> '' AND lower(child_4_name) LIKE '%%'
-UNION ALL
-    SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone,
-           child_5_name AS member_name, primary_email, emergency_contact, emergency_phone, child_photo, customizations,
-           'Child Member' AS relationship, primary_name
-    FROM wide WHERE child_5_name IS NOT NULL AND child_5_name <> '' AND lower(child_5_name) LIKE '%%'
+SELECT id, order_number, created_on, product_name, renewal_type, home_address, home_phone, cell_phone, member_name,
+       primary_email, emergency_contact, emergency_phone, child_photo, customizations, relationship, primary_name
+FROM people
+WHERE member_name IS NOT NULL AND member_name <> '' AND lower(member_name) LIKE '%%'
