@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,8 @@ def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("ye
     """
     fixed = [c for c in rosters.columns if c not in ("answers", *keys)]
     written = []
+    # Each roster is read once per write; keep the rows at hand instead of recomputing them per roster.
+    rosters = rosters.persist(StorageLevel.MEMORY_AND_DISK)
     for row in rosters.select(*keys).distinct().collect():
         where = F.lit(True)
         for k in keys:
@@ -160,4 +163,5 @@ def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("ye
             columns.append(F.get(match, 0).getField("answer").alias(name))
         one.select(*fixed, *columns).write.mode("overwrite").parquet(partition_path(path, **{k: row[k] for k in keys}))
         written.append(tuple(row[k] for k in keys))
+    rosters.unpersist()
     return written

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bosun import schemas
 from bosun.functions import dates, forms
@@ -59,3 +60,23 @@ def scan_order_tables(lines: DataFrame) -> DataFrame:
         forms.form_from_json("customizations").alias("form"),
         forms.form_from_json("variant_options", schemas.VARIANTS).alias("variants"),
     )
+
+
+def publish_current_orders(landed: DataFrame, path: str) -> None:
+    """Write the latest version of every order once, partitioned by its modified year.
+
+    Reports of one year then read `read_current_orders(..., years=[Y])`:
+    partition pruning replaces the per-report latest-version shuffle with a
+    scan of that year's folder. Rewriting the table replaces it whole.
+    """
+    current = scan_orders(landed).withColumn("modified_year", dates.iso_year("modifiedOn"))
+    current.write.mode("overwrite").partitionBy("modified_year").parquet(path)
+
+
+def read_current_orders(spark, path: str, years=None) -> DataFrame:
+    """Read the published latest order versions, optionally only some modified years."""
+    schema = T.StructType(list(schemas.ORDER_DOCUMENT.fields) + [T.StructField("modified_year", T.IntegerType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    if years is not None:
+        df = df.where(F.col("modified_year").isin(*list(years)))
+    return df.drop("modified_year")

@@ -241,3 +241,18 @@ def test_form_json_round_trip_is_exact(spark):
         joined = rt.join(original, "line_id")
         assert joined.count() == rt.count() == original.count()
         assert joined.where(~F.col("entries").eqNullSafe(F.col("form"))).count() == 0
+
+
+def test_published_current_orders_give_the_same_report(spark, tmp_path):
+    from bosun.jobs import common
+    from bosun.sources.orders import publish_current_orders, read_current_orders
+    from conftest import data_dir
+
+    landed = common.read_table(spark, data_dir("sf0.01"), "shop_orders")
+    path = str(tmp_path / "current")
+    publish_current_orders(landed, path)
+    from_table = membership.memberships_report(read_current_orders(spark, path, [2026]), 2026)
+    direct = membership.memberships_report(scan_orders(landed), 2026)
+    assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, direct.collect()))
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PartitionFilters: [isnotnull(modified_year" in plan
