@@ -129,3 +129,18 @@ def test_stream_restart_neither_loses_nor_doubles_lines(spark, tmp_path):
     assert outcomes == {1: (200, None), 2: (500, "duplicate_id"), 3: (200, None), 4: (200, None), 5: (400, "bad_json")}
     ids = [r.id for r in tables.appended().collect()]
     assert sorted(ids) == ["1", "2", "3"]
+
+
+def test_decode_order_bodies_base64_and_broken(spark):
+    import base64
+
+    good = body("11", ["p"])
+    rows = [
+        {"event_id": 1, "received_at": dt.datetime(2026, 9, 1, tzinfo=UTC), "isBase64Encoded": True, "body": base64.b64encode(good.encode()).decode()},
+        # A made-up delivery whose base64 text is corrupt.
+        {"event_id": 2, "received_at": dt.datetime(2026, 9, 1, tzinfo=UTC), "isBase64Encoded": True, "body": "%%%not-base64"},
+        {"event_id": 3, "received_at": dt.datetime(2026, 9, 1, tzinfo=UTC), "isBase64Encoded": False, "body": "[1, 2]"},
+        {"event_id": 4, "received_at": dt.datetime(2026, 9, 1, tzinfo=UTC), "isBase64Encoded": False, "body": json.dumps({"orderNumber": "9", "lineItems": []})},
+    ]
+    got = {r.event_id: (r.accepted, r.order_number, r.line_count) for r in webhooks.decode_order_webhooks(spark.createDataFrame(rows, schemas.WEBHOOK)).collect()}
+    assert got == {1: (True, "11", 1), 2: (False, None, None), 3: (False, None, None), 4: (True, "9", 0)}

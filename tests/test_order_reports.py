@@ -256,3 +256,17 @@ def test_published_current_orders_give_the_same_report(spark, tmp_path):
     assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, direct.collect()))
     plan = from_table._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PartitionFilters: [isnotnull(modified_year" in plan
+
+
+def test_renewal_summary_counts_returning_and_renewing_members(spark):
+    rows = [
+        order("1", [line("2024 Family Membership")], modified="2024-03-01T00:00:00.000Z", email="a@example.com"),
+        order("2", [line("2025 Family Membership")], modified="2025-03-01T00:00:00.000Z", email="a@example.com"),
+        order("3", [line("2025 Family Membership")], modified="2025-04-01T00:00:00.000Z", email="a@example.com"),
+        order("4", [line("2025 Junior Membership")], modified="2025-03-01T00:00:00.000Z", email="b@example.com"),
+        order("5", [line("Club Burgee")], modified="2026-03-01T00:00:00.000Z", email="b@example.com"),
+        order("6", [line("2026 Family Membership")], modified="2026-03-01T00:00:00.000Z", email="a@example.com"),
+        order("7", [line("2026 Family Membership")], modified="2026-03-01T00:00:00.000Z", email=None),
+    ]
+    got = {(r.year, r.members, r.returning_members, r.renewed_next_year) for r in membership.renewal_summary(orders_df(spark, rows)).collect()}
+    assert got == {(2024, 1, 0, 1), (2025, 2, 1, 1), (2026, 1, 1, 0)}
