@@ -2,14 +2,15 @@
 
 The three order reports share one parse of the year's orders (persisted
 once, read three times); the two payment reports read their own feeds.
-Each report is built and written on its own: a failure is recorded in
-its status row and the other reports still publish.
+Each report is built and written on its own (concurrently): a failure is
+recorded in its status row and the other reports still publish.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -82,18 +83,28 @@ def report_builders(
 def refresh_year(
     orders: DataFrame, commerce: DataFrame, balance: DataFrame, year: int, out_root: str, zone: str = "UTC"
 ) -> list[RefreshStatus]:
-    """Replace year `year` of each published report below `out_root`; one status per report."""
+    """Replace year `year` of each published report below `out_root`; one status per report.
+
+    The five reports are submitted as concurrent Spark jobs (each from its
+    own thread), so small reports do not wait behind large ones and the
+    cluster stays busy; a failure of one is recorded and does not stop the
+    others.
+    """
     parsed = parsed_year(orders, year).persist(StorageLevel.MEMORY_AND_DISK)
-    statuses = []
+    spark = orders.sparkSession
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> RefreshStatus:
+        path = f"{out_root.rstrip('/')}/{name}"
+        try:
+            return RefreshStatus(name, year, sink.overwrite_report(build(), path, year), True)
+        except Exception:
+            log.exception("report %s for %s failed; other reports continue", name, year)
+            return RefreshStatus(name, year, sink.published_count(spark, path, year), False)
+
     try:
-        for name, build in report_builders(parsed, commerce, balance, year, zone).items():
-            path = f"{out_root.rstrip('/')}/{name}"
-            try:
-                rows = sink.overwrite_report(build(), path, year)
-                statuses.append(RefreshStatus(name, year, rows, True))
-            except Exception:
-                log.exception("report %s for %s failed; other reports continue", name, year)
-                statuses.append(RefreshStatus(name, year, sink.published_count(orders.sparkSession, path, year), False))
+        builders = report_builders(parsed, commerce, balance, year, zone)
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            futures = [pool.submit(publish, name, build) for name, build in builders.items()]
+            return [f.result() for f in futures]
     finally:
         parsed.unpersist()
-    return statuses
