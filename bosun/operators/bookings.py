@@ -84,19 +84,21 @@ def asof_attach(
     are spread over salted buckets by a hash of the row, and its right rows
     are copied into every bucket, so each bucket still sees every version
     of the key. The hot-key table has at most (left rows / rows_per_task)
-    rows, so it is small by construction; AQE broadcasts it after measuring.
+    rows, so it is small by construction and is broadcast.
     """
     key_t = "_asof_key"
     hot = (
         left.groupBy(F.col(left_key).alias(key_t))
         .count()
         .where(F.col("count") > rows_per_task)
-        .select(key_t, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).cast("int").alias("_asof_salts"))
+        .select(key_t, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).cast("bigint").alias("_asof_salts"))
     )
-    l = left.select("*", F.col(left_key).alias(key_t), F.col(left_time).alias("_asof_t"), F.lit(1).alias("_asof_side"))
-    l = l.join(hot, key_t, "left").withColumn(
-        "_asof_salt",
-        F.when(F.col("_asof_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_asof_salts"))),
+    l = left.select(
+        "*",
+        F.col(left_key).alias(key_t),
+        F.col(left_time).alias("_asof_t"),
+        F.lit(1).alias("_asof_side"),
+        F.xxhash64(*[F.col(c) for c in left.columns]).alias("_asof_h"),
     )
     r = right.select(
         F.col(right_key).alias(key_t),
@@ -104,18 +106,25 @@ def asof_attach(
         F.lit(0).alias("_asof_side"),
         F.col(payload).alias("_asof_payload"),
     )
-    r = r.join(hot, key_t, "left").withColumn(
-        "_asof_salt",
-        F.explode(F.when(F.col("_asof_salts").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(F.lit(0).cast("bigint"), (F.col("_asof_salts") - 1).cast("bigint")))),
+    # One join with the hot keys for both sides: a hot key's left rows take one salted bucket
+    # each, its right rows are copied into every bucket. The hot-key table has at most
+    # (left rows / rows_per_task) rows of two numbers each, a proven bound, so it is broadcast:
+    # a shuffled join here would send a hot key's rows to one task before they are split.
+    salted = l.unionByName(r, allowMissingColumns=True).join(F.broadcast(hot), key_t, "left")
+    salts = F.col("_asof_salts")
+    buckets = (
+        F.when(salts.isNull(), F.array(F.lit(0).cast("bigint")))
+        .when(F.col("_asof_side") == 1, F.array(F.pmod(F.col("_asof_h"), salts)))
+        .otherwise(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     )
-    u = l.unionByName(r, allowMissingColumns=True)
+    u = salted.withColumn("_asof_salt", F.explode(buckets))
     w = (
         Window.partitionBy(key_t, "_asof_salt")
         .orderBy("_asof_t", "_asof_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     attached = u.withColumn(payload, F.last("_asof_payload", ignorenulls=True).over(w))
-    return attached.where(F.col("_asof_side") == 1).drop(key_t, "_asof_t", "_asof_side", "_asof_payload", "_asof_salts", "_asof_salt")
+    return attached.where(F.col("_asof_side") == 1).drop(key_t, "_asof_t", "_asof_side", "_asof_payload", "_asof_salts", "_asof_salt", "_asof_h")
 
 
 def version_struct(versions: DataFrame) -> DataFrame:
