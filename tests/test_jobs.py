@@ -6,10 +6,12 @@ import base64
 import json
 from decimal import Decimal, InvalidOperation
 
+import pytest
 from pyspark.sql import functions as F
 
 from bosun import config
-from bosun.jobs import common, ingest, publish
+from bosun.__main__ import find_job, main
+from bosun.jobs import common, ingest, payments, publish
 from bosun.plans import membership
 from conftest import data_dir
 
@@ -134,3 +136,13 @@ def test_order_ingest_jobs_equal_sequential_insertion(spark):
     table = ingest.append_order_lines(spark, root)
     ids = [r.id for r in table.select("id").collect()]
     assert len(ids) == len(set(ids)) and set(ids) == final_ids
+
+
+def test_command_line_runner_writes_a_new_folder_only(spark, tmp_path):
+    out = str(tmp_path / "balance")
+    main(["balance_transactions_report", data_dir("sf0.01"), out])
+    assert spark.read.parquet(out).count() == payments.balance_transactions_report(spark, data_dir("sf0.01")).count()
+    with pytest.raises(Exception):
+        main(["balance_transactions_report", data_dir("sf0.01"), out])
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
