@@ -32,22 +32,27 @@ def landings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The stored 38-column line table."""
     return read_table(spark, root, "order_lines")
 
 
 def commerce(spark: SparkSession, root: str) -> DataFrame:
+    """Shop payment documents, each once."""
     return payment_sources.scan_commerce_transactions(read_table(spark, root, "commerce_transactions"))
 
 
 def balance(spark: SparkSession, root: str) -> DataFrame:
+    """The processor's balance history."""
     return payment_sources.scan_balance_transactions(read_table(spark, root, "balance_transactions"))
 
 
 def booking_webhooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw booking notifications as landed."""
     return read_table(spark, root, "booking_webhooks")
 
 
 def order_webhooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order deliveries as landed."""
     return read_table(spark, root, "order_webhooks")
 
 
