@@ -58,3 +58,15 @@ def test_scans_read_only_used_columns(spark):
     df = lines.filter_calendar_year(spark, data_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:string,order_number:string,created_on:timestamp_ntz>" in text
+
+
+def test_stored_id_check_broadcasts_the_batch_not_the_table(spark):
+    from bosun.jobs import common
+    from bosun.operators import ingest as ops
+    from bosun.sources import webhooks
+
+    root = data_dir("sf0.01")
+    decoded = webhooks.decode_order_webhooks(webhooks.distinct_deliveries(common.order_webhooks(spark, root)))
+    batch = ops.deliveries(decoded).drop("_lines").checkpoint()
+    text = plan_text(ops.stored_conflicts(batch, common.lines(spark, root)))
+    assert "BroadcastHashJoin" in text and "BuildRight" in text
