@@ -70,3 +70,10 @@ def test_stored_id_check_broadcasts_the_batch_not_the_table(spark):
     batch = ops.deliveries(decoded).drop("_lines").checkpoint()
     text = plan_text(ops.stored_conflicts(batch, common.lines(spark, root)))
     assert "BroadcastHashJoin" in text and "BuildRight" in text
+
+
+def test_asof_lookup_sorts_once_per_key_and_salt_without_pairing(spark):
+    text = plan_text(bookings.enrich_events(spark, data_dir("sf0.01")))
+    assert "Window [last(" in text
+    assert "_asof_salt" in text and "BroadcastHashJoin" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
