@@ -213,3 +213,12 @@ def test_state_store_stream_equals_batch_after_restart(spark, tmp_path):
     batch = {(r.id, r.last_event_id, r.valid_from) for r in plan.live_state(plan.booking_events(raw, versions)).collect()}
     stream = {(r.id, r.last_event_id, r.valid_from) for r in current_state(spark, out).collect()}
     assert stream == batch
+
+
+def test_hourly_refresh_isolates_a_failing_report(spark, tmp_path):
+    root = data_dir("sf0.01")
+    broken = spark.createDataFrame([], "unexpected int")
+    statuses = refresh.refresh_year(common.orders(spark, root), broken, common.balance(spark, root), 2026, str(tmp_path / "out"))
+    got = {s.report: s.ok for s in statuses}
+    assert got == {"orders": True, "memberships": True, "moorings": True, "commerce_transactions": False, "balance_transactions": True}
+    assert [s.row_count for s in statuses if s.report == "commerce_transactions"] == [0]
