@@ -146,3 +146,12 @@ def test_command_line_runner_writes_a_new_folder_only(spark, tmp_path):
         main(["balance_transactions_report", data_dir("sf0.01"), out])
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_report_export_has_one_header_and_every_row(spark):
+    root = data_dir("sf0.01")
+    lines = [r.line for r in publish.report_export(spark, root).collect()]
+    report = membership.memberships_report(common.orders(spark, root), common.ORDER_YEAR)
+    header = ",".join(f'"{c}"' for c in report.columns)
+    assert lines.count(header) == 1
+    assert len(lines) == report.count() + 1
