@@ -270,3 +270,13 @@ def test_renewal_summary_counts_returning_and_renewing_members(spark):
     ]
     got = {(r.year, r.members, r.returning_members, r.renewed_next_year) for r in membership.renewal_summary(orders_df(spark, rows)).collect()}
     assert got == {(2024, 1, 0, 1), (2025, 2, 1, 1), (2026, 1, 1, 0)}
+
+
+def test_epoch_dates_in_a_named_zone(spark):
+    from bosun.plans import payments
+
+    df = spark.createDataFrame([("t1", 0, 1704085200)], "id string, created long, available_on long")
+    utc = payments.balance_dates(df).first()
+    ny = payments.balance_dates(df, "America/New_York").first()
+    assert (utc.paid_on, utc.available_text) == ("January 01 1970", "January 01 2024")
+    assert (ny.paid_on, ny.available_text) == ("December 31 1969", "January 01 2024")
