@@ -155,3 +155,29 @@ def test_report_export_has_one_header_and_every_row(spark):
     header = ",".join(f'"{c}"' for c in report.columns)
     assert lines.count(header) == 1
     assert len(lines) == report.count() + 1
+
+
+def test_reconciliation_statuses_and_duplicate_charge_ids(spark):
+    from bosun import schemas
+    from bosun.plans import payments as pay
+
+    def doc(order_id, charge, provider="CARDPAY", fees=("0.30",)):
+        # A made-up shop payment document.
+        def money(v):
+            return {"value": v, "currency": "USD"}
+
+        return {
+            "salesOrderId": order_id, "customerEmail": "pat@example.com", "voided": False, "paymentGatewayError": None,
+            "modifiedOn": "2026-02-01T00:00:00.000Z", "total": money("10.00"), "totalTaxes": money("0.00"),
+            "totalNetPayment": money("9.70"), "discounts": [],
+            "payments": [{"creditCardType": "VISA", "provider": provider, "paidOn": "2026-02-01T00:00:00.000Z",
+                          "externalTransactionId": charge, "processingFees": [{"amount": money(f)} for f in fees]}],
+        }
+
+    shop = spark.createDataFrame([doc("o2", "ch_1"), doc("o1", "ch_1", fees=()), doc("o3", "ch_2"), doc("o4", "ch_9", provider="WALLETPAY")], schemas.COMMERCE_TRANSACTIONS)
+    proc = spark.createDataFrame(
+        [("t1", "Charge for pat@example.com", "charge", "charge", "ch_1", 0, 0, 1000, 30), ("t3", None, "charge", "charge", "ch_3", 0, 0, 500, 20)],
+        schemas.BALANCE_TRANSACTIONS,
+    )
+    got = {r.charge_id: (r.order_id, r.status, str(r.shop_fees) if r.shop_fees is not None else None) for r in pay.payment_reconciliation(shop, proc).collect()}
+    assert got == {"ch_1": ("o1", "matched", "0.00"), "ch_2": ("o3", "shop_only", "0.30"), "ch_3": (None, "processor_only", None)}
