@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, packing, pii, quality, toxicity
+from bosun.llm import bitplanes, decontaminate, packing, pii, quality, toxicity
 from bosun.llm.words import remainder
 
 
@@ -69,3 +69,17 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     files = bitplanes.write_token_files(table(spark, root, "documents"))
     read = packing.with_start(bitplanes.read_token_files(files).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return read.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of test items, and which items those are."""
+    found = decontaminate.benchmark_spans(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.col("items").cast("array<string>")), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
