@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, decontaminate, packing, pii, quality, toxicity
+from bosun.llm import bitplanes, decontaminate, neardup, packing, pii, quality, toxicity
 from bosun.llm.words import remainder
 
 
@@ -83,3 +83,9 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("items").cast("array<string>")), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents at 85 % of five-word shingles; the smallest id of each group is kept."""
+    found = neardup.near_duplicates(table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
