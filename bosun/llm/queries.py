@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, decontaminate, neardup, packing, pii, quality, toxicity
+from bosun.llm import bitplanes, decontaminate, language_model, neardup, packing, pii, quality, toxicity
 from bosun.llm.words import remainder
 
 
@@ -89,3 +89,22 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents at 85 % of five-word shingles; the smallest id of each group is kept."""
     found = neardup.near_duplicates(table(spark, root, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by word counts and by the suffix tree, learned from six sevenths of the documents.
+
+    Documents with a crc32 of the id that leaves 2 modulo 7 are held out from training.
+    """
+    docs = table(spark, root, "documents")
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
