@@ -123,7 +123,7 @@ class LanguageModel:
     common: tuple[np.ndarray, np.ndarray]
 
 
-def train(docs: DataFrame, depth: int = 5, least_share: float = 1e-6, least_gain: float = 10.0) -> LanguageModel:
+def train(docs: DataFrame, depth: int = 6, least_share: float = 1e-6, least_gain: float = 10.0) -> LanguageModel:
     """Counts words and letters of all `docs` and grows the tree. Null texts are empty; no documents give a uniform model."""
     spec = pa.schema([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int64())])
 
