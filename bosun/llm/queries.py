@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, decontaminate, language_model, neardup, packing, pii, quality, toxicity
+from bosun.llm import bitplanes, decontaminate, language_model, neardup, packing, pii, quality, repeats, toxicity
 from bosun.llm.words import remainder
 
 
@@ -108,3 +108,10 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
         F.col("word_score").alias("base_score"),
         "score",
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document in passages of 35 words that occur more than once, and a digest of what is left."""
+    found = repeats.repeats(table(spark, root, "documents"))
+    gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", gone.alias("n_removed"), "kept_sha256")
