@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, decontaminate, language_model, neardup, packing, pii, quality, repeats, toxicity
+from bosun.llm import bitplanes, decontaminate, language_model, licenses, neardup, packing, pii, quality, repeats, toxicity
 from bosun.llm.words import remainder
 
 
@@ -115,3 +115,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeats.repeats(table(spark, root, "documents"))
     gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_words", gone.alias("n_removed"), "kept_sha256")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and place."""
+    return licenses.license_notices(table(spark, root, "documents"))
