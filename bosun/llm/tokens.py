@@ -65,29 +65,35 @@ class Encoder:
         first = self._plain([p.pop(0) for p in cut])
         if len(self.known) > self.room:
             self.older, self.known = self.known, {}
-        known, once = self.known, {}
-        asked = set(chain.from_iterable(cut)) - known.keys()
-        if self.older:
-            still = asked & self.older.keys()
-            known.update(zip(still, map(self.older.__getitem__, still), strict=True))
-            asked -= still
-        new = list(asked)
+        known, older = self.known, self.older
+        here: dict[str, bytes] = {}  # small enough to stay in the processor's cache
+        new = []
+        for w in set(chain.from_iterable(cut)):
+            if (ids := known.get(w)) is not None:
+                here[w] = ids
+            elif (ids := older.get(w)) is not None:
+                here[w] = known[w] = ids
+            else:
+                new.append(w)
         for w, ids in zip(new, self._spaced(new), strict=True):
-            (known if len(w) <= 64 else once)[w] = ids
-        if once:
-            known = known | once
-        return [a + b"".join(map(known.__getitem__, p)) for a, p in zip(first, cut, strict=True)]
+            here[w] = ids
+            if len(w) <= 64:
+                known[w] = ids
+        return [a + b"".join(map(here.__getitem__, p)) for a, p in zip(first, cut, strict=True)]
 
     def _spaced(self, parts: list[str]) -> list[bytes]:
         """The ids of each part with a space before it; Latin words go straight to the merges."""
-        merge, letters, marks = self.tokenizer.model.tokenize, self.letters, self.marks
+        merge, letters, marks, known = self.tokenizer.model.tokenize, self.letters, self.marks, self.known
+        space = letters[0x20]
         out: list[bytes] = []
         rest: list[int] = []
         for i, part in enumerate(parts):
             if (m := LATIN(part)) and len(part) <= 64:
-                word = " " + m[1]
-                word = word.encode().decode("latin-1").translate(letters)
-                out.append(array("I", [t.id for t in merge(word)]).tobytes() + marks[m[2]])
+                word, mark = m.groups()
+                if not (mark and (ids := known.get(word))):
+                    spelled = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                    ids = array("I", [t.id for t in merge(space + spelled)]).tobytes()
+                out.append(ids + marks[mark])
             else:
                 out.append(b"")
                 rest.append(i)
