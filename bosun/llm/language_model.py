@@ -123,7 +123,7 @@ class LanguageModel:
     common: tuple[np.ndarray, np.ndarray]
 
 
-def train(docs: DataFrame, depth: int = 6, least_share: float = 1e-6, least_gain: float = 10.0) -> LanguageModel:
+def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain: float = 10.0) -> LanguageModel:
     """Counts words and letters of all `docs` and grows the tree. Null texts are empty; no documents give a uniform model."""
     spec = pa.schema([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int64())])
 
@@ -158,11 +158,11 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 1e-6, least_gain
         by_state = by_state.union(p)
     by_state = by_state.groupBy("state", "letter").agg(F.sum("n").alias("n"))
     common = by_state.groupBy("state").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, least_share * n[False])).select("state")
-    found = by_state.join(common, "state").toPandas()
-    tree = grow({k: found[k].to_numpy() for k in found}, depth, least_gain)
+    found = by_state.join(common, "state").toArrow()
+    tree = grow({k: found[k].to_numpy() for k in found.column_names}, depth, least_gain)
     word_counts = sums.where("word").select("key", "n")
-    top = word_counts.where(F.col("n") >= max(1, least_share * n[True])).toPandas().sort_values("key")
-    return LanguageModel(tree, n[True] + n[None], (total[True]["kinds"] if True in total else 0) + (n[None] > 0), n[None], word_counts, (top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    top = word_counts.where(F.col("n") >= max(1, least_share * n[True])).toArrow().sort_by("key")
+    return LanguageModel(tree, n[True] + n[None], (total[True]["kinds"] if True in total else 0) + (n[None] > 0), n[None], word_counts, (top["key"].to_numpy().astype(np.int64), top["n"].to_numpy().astype(np.int64)))
 
 
 def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -24,8 +24,8 @@ from bosun.llm.words import mixed, rows, window_hashes, word_hashes
 
 POSTED = 24  # coordinates under which sets are posted
 AGREE = 12  # of them, those that two similar sets share at least: 85 % similar sets miss it once in 100,000 pairs
-BITS = 512  # coordinates of which one bit each is kept, to count collisions
-FEWEST = 446  # bits that similar sets share at least, over four standard deviations below the mean for 85 %
+BITS = 1024  # coordinates of which one bit each is kept, to count collisions
+FEWEST = 911  # bits that similar sets share at least, over four standard deviations below the mean for 85 %
 
 _random = np.random.default_rng(1)
 WIDE = _random.integers(1, 1 << 63, (2, POSTED), np.uint64) * np.uint64(2) + np.uint64(1)

@@ -127,8 +127,8 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, most
         yield pa.RecordBatch.from_pydict({"feature": list(seen), "n": list(seen.values())}, schema=pa.schema([("feature", pa.string()), ("n", pa.int64())]))
 
     counts = sample.where("toxic = 1").mapInArrow(toxic_features, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= least_seen).orderBy(F.desc("n"), "feature").limit(most_features).toPandas()
-    number = {f: i for i, f in enumerate([*common["feature"], *(set(SWAPS) - set(common["feature"]))])}
+    common = counts.where(F.col("n") >= least_seen).orderBy(F.desc("n"), "feature").limit(most_features).toArrow()["feature"].to_pylist()
+    number = {f: i for i, f in enumerate([*common, *sorted(SWAPS.keys() - set(common))])}
     both = pa.struct([("said", pa.list_(pa.int32())), ("swapped", pa.list_(pa.int32()))])
     schema = pa.schema([("toxic", pa.int32()), ("text_hash", pa.int64()), ("found", pa.list_(pa.int32())), ("pairs", pa.list_(both))])
 
@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, most
 
     hashed = sample.select("toxic", "text", F.xxhash64("text").alias("text_hash"))
     kind = "toxic int, text_hash long, found array<int>, pairs array<struct<said: array<int>, swapped: array<int>>>"
-    seen = hashed.mapInArrow(examples, kind).toPandas().drop_duplicates("text_hash").sort_values("text_hash")
+    seen = hashed.mapInArrow(examples, kind).toArrow().to_pandas().drop_duplicates("text_hash").sort_values("text_hash")
     labelled = seen["toxic"].to_numpy()
     if not labelled.any() or labelled.all():
         return ToxicityModel(bias=50.0 if len(labelled) and labelled.all() else -50.0)
