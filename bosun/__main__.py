@@ -28,9 +28,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. memberships_report")
     parser.add_argument("root", help="folder holding <table>.parquet for each landed table")
     parser.add_argument("out", help="new folder for the result (Parquet)")
+    parser.add_argument("--year", type=int, help="report year, for jobs that take one")
+    parser.add_argument("--reports", help="folder of the published reports that a refresh replaces a year of")
     args = parser.parse_args(argv)
+    given = {k: v for k in ("year", "reports") if (v := getattr(args, k)) is not None}
     spark = build_session(app_name=f"bosun-{args.job}")
-    find_job(args.job)(spark, args.root).write.mode("errorifexists").parquet(args.out)
+    find_job(args.job)(spark, args.root, **given).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

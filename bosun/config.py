@@ -166,3 +166,20 @@ LINE_TEXT_LIMITS: dict[str, int] = {
 
 # Default report year of the jobs: the last full year of the landed feeds.
 DEFAULT_YEAR = 2026
+
+# Columns of the wide class roster and the form question that each holds the answer to.
+ROSTER_QUESTIONS = {
+    "sailor_name": "Sailor Name",
+    "sailor_age": "Sailor Age",
+    "swim_test": "Swim Test Passed?",
+    "medical_notes": "Allergies / Medical Notes",
+    "shirt_size": "T-Shirt Size",
+    "guests": "Number of Guests",
+    "diet": "Dietary Needs",
+    "boat_name": "Boat Name",
+    "sail_number": "Sail Number",
+    "crew": "Crew Count",
+    "experience": "Experience Level",
+    "goals": "Goals",
+    "waiver": "Waiver Accepted",
+}

@@ -11,7 +11,9 @@ from bosun.operators import bookings as ops
 from bosun.plans import bookings as plan
 from bosun.plans import membership
 from bosun.session import scratch_path
+from bosun.sinks.reports import write_wide_rosters
 from bosun.sources import webhooks
+from bosun.sources.tables import read_table
 from bosun.streaming import bookings as booking_stream
 
 
@@ -155,3 +157,16 @@ def booking_webhook_sync(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "booking-sync")
     run = booking_stream.replay_table(spark, common.booking_webhooks(spark, root), common.appointments(spark, root), members(spark, root), out)
     return run.routes()
+
+
+def class_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Live bookings of each class and day against the planned seats."""
+    return plan.class_capacity(plan.live_state(_events(spark, root)), read_table(spark, root, "class_sessions"))
+
+
+def pivot_form_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one wide roster per year and class, and return all bookings with the usual questions side by side."""
+    out = scratch_path(spark, "rosters")
+    state = plan.live_state(_events(spark, root)).checkpoint()
+    write_wide_rosters(plan.lesson_rosters(state), out)
+    return plan.pivot_form_answers(state)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bosun.jobs import common
 from bosun.plans import payments
+from bosun.sources.tables import read_table
 
 
 def scan_commerce_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +62,14 @@ def email_from_description(spark: SparkSession, root: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Card payments matched to processor charges, with unmatched ids on either side."""
     return payments.payment_reconciliation(common.commerce(spark, root), common.balance(spark, root))
+
+
+def refund_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every refund of the processor's history with its charge and shop order."""
+    refunds = read_table(spark, root, "refunds")
+    return payments.refund_ledger(common.balance(spark, root), refunds, common.commerce(spark, root), common.orders(spark, root))
+
+
+def processor_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, refunds, fees and payouts per month with opening and closing balance."""
+    return payments.processor_monthly_statement(common.balance(spark, root))

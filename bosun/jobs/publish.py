@@ -15,7 +15,9 @@ from bosun.jobs import common
 from bosun.plans import membership, refresh
 from bosun.session import scratch_path
 from bosun.sinks import reports as sink
+from bosun.sources.orders import scan_orders
 from bosun.sources.reports import scan_report as read_published
+from bosun.sources.tables import read_table
 
 REFRESH_SCHEMA = T.StructType(
     [
@@ -27,12 +29,17 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
-def hourly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the five yearly reports of the report year and publish them; one status row each."""
-    year = common.ORDER_YEAR
-    out = scratch_path(spark, "reports")
+def hourly_report_refresh(spark: SparkSession, root: str, year: int = common.ORDER_YEAR, reports: str | None = None) -> DataFrame:
+    """Rebuild the five yearly reports of `year` and publish them below `reports`; one status row each.
+
+    Runs with the same folder replace the year in the same published tables. Without one, a new folder is used.
+    """
     statuses = refresh.refresh_year(
-        common.orders(spark, root, f"{year:04d}-01-01"), common.commerce(spark, root), common.balance(spark, root), year, out
+        lambda: common.orders(spark, root, f"{year:04d}-01-01"),
+        lambda: common.commerce(spark, root),
+        lambda: common.balance(spark, root),
+        year,
+        reports or scratch_path(spark, "reports"),
     )
     return spark.createDataFrame([(s.report, s.year, s.row_count, s.ok) for s in statuses], REFRESH_SCHEMA)
 
@@ -50,22 +57,24 @@ def scan_report(spark: SparkSession, root: str) -> DataFrame:
     return back.select("order_no", "primary_email", "secondary_email", "year")
 
 
-def overwrite_report(spark: SparkSession, root: str) -> DataFrame:
-    """Publish two years of the membership report, then replace the later year.
+def overwrite_report(spark: SparkSession, root: str, year: int = common.ORDER_YEAR - 1, known: str | None = None) -> DataFrame:
+    """Publish two years of the membership report as the feed stood at `known`, then replace `year` with all that has landed since.
 
-    The replacement is built from the orders with an even order number only,
-    which shows that the later year is replaced whole and the earlier year
-    stays as it was. The published table is also exported as sorted text.
+    `known` is an ISO instant, by default 15 December of the year (UTC). The earlier year keeps the rows first published. The
+    published table is also exported as sorted text.
     """
-    y = common.ORDER_YEAR
-    orders = common.orders(spark, root, f"{y - 1:04d}-01-01")
+    landings = read_table(spark, root, "shop_orders")
+    early = scan_orders(landings.where(F.col("fetchedAt") < F.to_timestamp(F.lit(known or f"{year:04d}-12-15T00:00:00Z"))))
     path = scratch_path(spark, "memberships")
-    for year in (y - 1, y):
-        sink.overwrite_report(membership.memberships_report(orders, year).withColumn("year", F.lit(year)), path, year)
-    even = orders.where((F.col("orderNumber").try_cast("bigint") % 2) == 0)
-    sink.overwrite_report(membership.memberships_report(even, y).withColumn("year", F.lit(y)), path, y)
-    schema = membership.memberships_report(orders, y).withColumn("year", F.lit(y)).schema
-    back = read_published(spark, path, schema)
+
+    def report(orders: DataFrame, y: int) -> DataFrame:
+        return membership.memberships_report(orders, y).withColumn("year", F.lit(y))
+
+    for y in (year - 1, year):
+        sink.overwrite_report(report(early, y), path, y)
+    latest = report(scan_orders(landings), year)
+    sink.overwrite_report(latest, path, year)
+    back = read_published(spark, path, latest.schema)
     sink.export_csv(back, f"{path}-export", ["year", "order_no"])
     return back.select("order_no", "primary_email", "year")
 
@@ -76,7 +85,8 @@ def report_export(spark: SparkSession, root: str) -> DataFrame:
     report = membership.memberships_report(common.orders(spark, root, f"{y:04d}-01-01"), y)
     path = scratch_path(spark, "memberships-export")
     sink.export_csv(report, path, ["order_no"])
-    return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    part = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
+    return spark.read.text(path).select(part.alias("part"), F.col("value").alias("line"))
 
 
 __all__ = ["hourly_report_refresh", "overwrite_report", "report_export", "scan_report"]

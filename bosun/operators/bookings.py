@@ -58,7 +58,6 @@ def project_appointments(versions: DataFrame) -> DataFrame:
 # Rows of one key that one task may carry forward in the as-of lookup; a key
 # with more left rows is split into salted buckets.
 ROWS_PER_TASK = 1_000_000
-MAX_SALTS = 512
 
 
 def asof_attach(
@@ -91,7 +90,7 @@ def asof_attach(
         left.groupBy(F.col(left_key).alias(key_t))
         .count()
         .where(F.col("count") > rows_per_task)
-        .select(key_t, F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_SALTS)).cast("bigint").alias("_asof_salts"))
+        .select(key_t, F.ceil(F.col("count") / rows_per_task).cast("bigint").alias("_asof_salts"))
     )
     l = left.select(
         "*",

@@ -51,7 +51,7 @@ def _overflow(order: Column) -> Column:
 
     def over(m: Column) -> Column:
         v = m.getField("value")
-        return F.coalesce(v.try_cast("decimal(38,4)").isNotNull() & v.try_cast(money.STORED_MONEY_TYPE).isNull(), F.lit(False))
+        return F.coalesce(v.try_cast("double").isNotNull() & v.try_cast(money.STORED_MONEY_TYPE).isNull(), F.lit(False))
 
     totals = [over(order.getField(f)) for f in ("subtotal", "shippingTotal", "discountTotal", "taxTotal", "refundedTotal", "grandTotal")]
     any_total = totals[0]
@@ -124,7 +124,7 @@ def stored_conflicts(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 
 def resolve_conflicts(
-    candidates: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame] | None = None, max_rounds: int = 10_000
+    candidates: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Event ids of the candidates stored by sequential insertion in `(received_at, event_id)` order.
 
@@ -135,7 +135,7 @@ def resolve_conflicts(
     cut = cut_lineage or (lambda df: df)
     undecided = candidates.select("event_id", "ids", _order_key().alias("ord"))
     stored: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:  # each round stores the earliest undecided delivery at least
         holders = undecided.select("event_id", "ord", F.explode("ids").alias("id"))
         first = holders.groupBy("id").agg(F.min("ord").alias("first_ord"))
         blocked = holders.join(first, "id").where(F.col("first_ord") < F.col("ord")).select("event_id").distinct()

@@ -265,3 +265,38 @@ def member_booking_activity(state: DataFrame, ledger: DataFrame, members: DataFr
         F.coalesce("live_bookings", F.lit(0)).alias("live_bookings"),
         F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows"),
     )
+
+
+def class_capacity(state: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Live class bookings per type and day (in the booking's own offset) against the seats of that day's sessions."""
+    v = F.col("version")
+    day = F.to_date(dates.iso_wall_clock(v.getField("datetime"))).alias("date")
+    booked = state.where("has_forms").groupBy(v.getField("type").alias("type"), day).agg(F.count("*").alias("live_bookings"))
+    planned = sessions.groupBy("type", F.to_date(dates.iso_wall_clock("datetime")).alias("date")).agg(F.sum("capacity").alias("capacity"))
+    both = booked.join(planned, ["type", "date"], "full_outer").withColumn("live_bookings", F.coalesce("live_bookings", F.lit(0).cast("bigint")))
+    return both.select("type", "date", "live_bookings", "capacity", (F.col("capacity") - F.col("live_bookings")).alias("seats_left"))
+
+
+def pivot_form_answers(state: DataFrame) -> DataFrame:
+    """One row per live class booking with the answers to the club's usual questions side by side.
+
+    A question asked twice gives its first answer; the second sailor has a column of their own.
+    """
+    v = F.col("version")
+    rows = state.where("has_forms").select(
+        F.col("id").alias("order_id"),
+        *_version_columns(v),
+        v.getField("date").alias("date"),
+        _booking_year(v).alias("year"),
+        text.class_name(v.getField("type")).alias("class_name"),
+        _answers(v).alias("_answers"),
+    )
+
+    def answer(question: str, occurrence: int = 1) -> Column:
+        same = F.filter("_answers", lambda a: (a.getField("question") == question) & (a.getField("occurrence") == occurrence))
+        return F.get(same, 0).getField("answer")
+
+    columns = {name: answer(question) for name, question in config.ROSTER_QUESTIONS.items()}
+    first, *others = columns.items()
+    second = answer(config.ROSTER_QUESTIONS["sailor_name"], 2).alias("second_sailor")
+    return rows.select(*[c for c in rows.columns if c != "_answers"], first[1].alias(first[0]), second, *[c.alias(n) for n, c in others])

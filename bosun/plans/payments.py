@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,3 +199,55 @@ def payment_reconciliation(transactions: DataFrame, movements: DataFrame, provid
         .otherwise(F.lit("processor_only"))
         .alias("status"),
     )
+
+
+def refund_ledger(movements: DataFrame, refunds: DataFrame, transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per refund movement, traced to its charge and shop order, whatever their years.
+
+    Every join is to a key that is made unique first (earliest charge, smallest order id), so no refund is lost or
+    repeated; what isn't found is null.
+    """
+    back = movements.where(F.col("type") == "refund").select(
+        F.col("id").alias("movement_id"),
+        F.col("source").alias("refund_id"),
+        F.to_date(dates.epoch_wall_clock("created")).alias("refunded_on"),
+        (-money.cents("amount")).cast(money.MONEY_TYPE).alias("refund_amount"),
+    )
+    charges = movements.where((F.col("type") == "charge") & F.col("source").isNotNull()).groupBy(F.col("source").alias("charge_id"))
+    charges = charges.agg(F.min(F.struct("created", "id", "amount")).alias("c")).select(
+        "charge_id",
+        F.to_date(dates.epoch_wall_clock("c.created")).alias("charged_on"),
+        money.cents("c.amount").alias("charged_amount"),
+    )
+    paid = transactions.select("salesOrderId", F.explode("payments.externalTransactionId").alias("charge_id")).where("charge_id is not null")
+    paid = paid.groupBy("charge_id").agg(F.min("salesOrderId").alias("order_id"))
+    bought = orders.select(F.col("id").alias("order_id"), F.col("orderNumber").alias("order_no"), F.col("customerEmail").alias("customer_email"))
+    traced = back.join(refunds.select(F.col("id").alias("refund_id"), F.col("charge").alias("charge_id")), "refund_id", "left")
+    traced = traced.join(charges, "charge_id", "left").join(paid, "charge_id", "left").join(bought, "order_id", "left")
+    matched = F.when(F.col("order_id").isNotNull(), "order").when(F.col("charged_on").isNotNull(), "charge").otherwise("none")
+    columns = ("movement_id", "refund_id", "refunded_on", "refund_amount", "charge_id", "charged_on", "charged_amount", "order_id", "order_no", "customer_email")
+    return traced.select(*columns, matched.alias("matched"))
+
+
+def processor_monthly_statement(movements: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The processor account per calendar month in `zone`, months without movements included.
+
+    Movements are summed to one row per month first; only those few rows are ordered for the running balance.
+    """
+    month = F.trunc(F.to_date(dates.epoch_wall_clock("created", zone)), "month").alias("month")
+    kinds = {"charges": "charge", "refunds": "refund", "payouts": "payout"}
+
+    def total(amount: str, where: Column | None = None) -> Column:
+        cents = F.col(amount) if where is None else F.when(where, F.col(amount))
+        return (F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(20,0)") / 100).cast(money.MONEY_TYPE)
+
+    sums = [total("amount", F.col("type") == kind).alias(name) for name, kind in kinds.items()]
+    other = total("amount", ~F.col("type").isin(*kinds.values())).alias("other")
+    by_month = movements.groupBy(month).agg(*sums, other, total("fee").alias("fees"))
+    months = by_month.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null")
+    months = months.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    whole = months.join(by_month, "month", "left").fillna(0, [*kinds, "other", "fees"])
+    whole = whole.withColumn("net", F.expr("charges + refunds + payouts + other - fees").cast(money.MONEY_TYPE))
+    closing = F.sum("net").over(Window.orderBy("month")).cast(money.MONEY_TYPE)
+    whole = whole.withColumn("closing_balance", closing).withColumn("opening_balance", (F.col("closing_balance") - F.col("net")).cast(money.MONEY_TYPE))
+    return whole.select("month", "opening_balance", *kinds, "other", "fees", "net", "closing_balance")

@@ -12,9 +12,10 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun import config
@@ -25,6 +26,13 @@ from bosun.sinks import reports as sink
 
 log = logging.getLogger(__name__)
 
+Feed = DataFrame | Callable[[], DataFrame]
+
+
+def opened(feed: Feed) -> DataFrame:
+    return feed() if callable(feed) else feed
+
+
 REPORTS = ("orders", "memberships", "moorings", "commerce_transactions", "balance_transactions")
 
 
@@ -51,12 +59,12 @@ def parsed_year(orders: DataFrame, year: int) -> DataFrame:
 
 
 def report_builders(
-    parsed: DataFrame, commerce: DataFrame, balance: DataFrame, year: int, zone: str = "UTC"
+    parsed: Callable[[], DataFrame], commerce: Feed, balance: Feed, year: int, zone: str = "UTC"
 ) -> dict[str, Callable[[], DataFrame]]:
-    """Lazy builders of the five reports of a year, keyed by report name."""
+    """Lazy builders of the five reports of a year, keyed by report name; each opens only the feed it needs."""
 
     def moorings() -> DataFrame:
-        rows = parsed.where("_for_moorings")
+        rows = parsed().where("_for_moorings")
         flagged = membership.backfill_services(filters.filter_non_blank(rows, "mooring_location"), membership.service_only_customers(rows))
         return flagged.select(
             "order_no",
@@ -72,26 +80,33 @@ def report_builders(
         )
 
     return {
-        "orders": lambda: parsed.where("_for_orders").select(*membership.ORDERS_REPORT_COLUMNS),
-        "memberships": lambda: parsed.where("_for_memberships").select(*membership.MEMBERSHIPS_REPORT_COLUMNS),
+        "orders": lambda: parsed().where("_for_orders").select(*membership.ORDERS_REPORT_COLUMNS),
+        "memberships": lambda: parsed().where("_for_memberships").select(*membership.MEMBERSHIPS_REPORT_COLUMNS),
         "moorings": moorings,
-        "commerce_transactions": lambda: payments.commerce_transactions_report(commerce, year),
-        "balance_transactions": lambda: payments.balance_transactions_report(balance, year, zone),
+        "commerce_transactions": lambda: payments.commerce_transactions_report(opened(commerce), year),
+        "balance_transactions": lambda: payments.balance_transactions_report(opened(balance), year, zone),
     }
 
 
 def refresh_year(
-    orders: DataFrame, commerce: DataFrame, balance: DataFrame, year: int, out_root: str, zone: str = "UTC"
+    orders: Feed, commerce: Feed, balance: Feed, year: int, out_root: str, zone: str = "UTC"
 ) -> list[RefreshStatus]:
     """Replace year `year` of each published report below `out_root`; one status per report.
 
     The five reports are submitted as concurrent Spark jobs (each from its
     own thread), so small reports do not wait behind large ones and the
     cluster stays busy; a failure of one is recorded and does not stop the
-    others.
+    others. Feeds may be functions that open them: a feed that is missing
+    then stops only the reports that read it.
     """
-    parsed = parsed_year(orders, year).persist(StorageLevel.MEMORY_AND_DISK)
-    spark = orders.sparkSession
+    spark = SparkSession.active()
+    lock, shared = Lock(), []
+
+    def parsed() -> DataFrame:
+        with lock:
+            if not shared:
+                shared.append(parsed_year(opened(orders), year).persist(StorageLevel.MEMORY_AND_DISK))
+        return shared[0]
 
     def publish(name: str, build: Callable[[], DataFrame]) -> RefreshStatus:
         path = f"{out_root.rstrip('/')}/{name}"
@@ -107,4 +122,5 @@ def refresh_year(
             futures = [pool.submit(publish, name, build) for name, build in builders.items()]
             return [f.result() for f in futures]
     finally:
-        parsed.unpersist()
+        for df in shared:
+            df.unpersist()

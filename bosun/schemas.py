@@ -204,7 +204,29 @@ APPOINTMENTS = T.StructType(
     ]
 )
 
+REFUNDS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("charge", T.StringType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("created", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+CLASS_SESSIONS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("datetime", T.StringType()),
+        T.StructField("capacity", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "refunds": REFUNDS,
+    "class_sessions": CLASS_SESSIONS,
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
     "order_webhooks": WEBHOOK,

@@ -49,7 +49,8 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
             spark.sparkContext.setCheckpointDir(conf)
         return conf
     if fallback is None:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         fallback = tempfile.mkdtemp(prefix="bosun-")
     os.makedirs(fallback, exist_ok=True)

@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.session import scratch_path
+
 
 def partition_path(path: str, **keys: object) -> str:
     parts = "/".join(f"{k}={v}" for k, v in keys.items())
@@ -26,17 +28,25 @@ def overwrite_report(rows: DataFrame, path: str, year: int, year_column: str = "
 
     `rows` may carry `year_column`; only rows of that year are written, and
     the column is stored as the partition key. Writing the same rows twice
-    gives the same table.
+    gives the same table. A report that fails to build or write leaves the
+    published year as it was.
     """
     data = rows.where(F.col(year_column) == year).drop(year_column) if year_column in rows.columns else rows
-    data.write.mode("overwrite").parquet(partition_path(path, **{year_column: year}))
-    return data.sparkSession.read.parquet(partition_path(path, **{year_column: year})).count()
+    spark = data.sparkSession
+    staged_path = scratch_path(spark, "staged")
+    data.write.parquet(staged_path)  # whatever fails, fails before the published year is touched
+    staged = spark.read.schema(data.schema).parquet(staged_path)
+    if staged.isEmpty():
+        staged.write.mode("overwrite").parquet(partition_path(path, **{year_column: year}))
+    else:  # the new files replace the year only once all are written
+        publish_partitioned(staged.withColumn(year_column, F.lit(year)), path, [year_column])
+    return published_count(spark, path, year, year_column)
 
 
 def published_count(spark: SparkSession, path: str, year: int, year_column: str = "year") -> int:
     """Rows currently published for a year (0 when the year or the report does not exist)."""
     part = partition_path(path, **{year_column: year})
-    return spark.read.parquet(part).count() if path_exists(spark, part) else 0
+    return spark.read.schema("published boolean").parquet(part).count() if path_exists(spark, part) else 0
 
 
 def publish_partitioned(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -46,10 +46,41 @@ def unseen_deliveries(raw: DataFrame, seen_event_ids: DataFrame) -> DataFrame:
     return batch.join(already, "event_id", "left_anti")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    A parser stops at the end of the first value, so the text is read inside a list, where more values show,
+    and inside an object, where a bracket too many does.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    inside = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), f"body string, {_CORRUPT} string", {"columnNameOfCorruptRecord": _CORRUPT})
+    whole = inside.getField("body").isNotNull() & inside.getField(_CORRUPT).isNull()
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(listed) == 1) & whole, F.lit(False))
+
+
 def parse_order_body(text: Column) -> Column:
-    """JSON order document parsed with the declared schema plus a corrupt-record field."""
-    schema = T.StructType(list(schemas.ORDER_DOCUMENT.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """JSON order document with the declared schema.
+
+    `testmode` and `quantity` are read as text and cast, because shops also send them as `"false"`, `"2"` or `2.0`.
+    """
+
+    def loose(kind: T.DataType) -> T.DataType:
+        if isinstance(kind, T.ArrayType):
+            return T.ArrayType(loose(kind.elementType))
+        if isinstance(kind, T.StructType):
+            return T.StructType([T.StructField(f.name, loose(f.dataType)) for f in kind.fields])
+        return T.StringType()
+
+    def typed(value: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.ArrayType):
+            return F.transform(value, lambda x: typed(x, kind.elementType))
+        if isinstance(kind, T.StructType):
+            return F.when(value.isNotNull(), F.struct(*[typed(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]))
+        if isinstance(kind, T.IntegerType | T.LongType):
+            return value.try_cast("double").try_cast(kind.simpleString())
+        return value if isinstance(kind, T.StringType) else value.try_cast(kind.simpleString())
+
+    return typed(F.from_json(text, loose(schemas.ORDER_DOCUMENT)), schemas.ORDER_DOCUMENT)
 
 
 def decode_order_webhooks(raw: DataFrame) -> DataFrame:
@@ -60,22 +91,9 @@ def decode_order_webhooks(raw: DataFrame) -> DataFrame:
     summary fields `order_number`, `customer_email`, `line_count` (null when
     `lineItems` is absent or null) and `has_modified_on`.
     """
-    text = decoded_body()
-    parsed = parse_order_body(text)
-    df = distinct_deliveries(raw).select(
-        "event_id",
-        "received_at",
-        text.alias("body_text"),
-        parsed.alias("_parsed"),
-    )
-    is_object = (
-        F.col("body_text").isNotNull()
-        & F.json_object_keys("body_text").isNotNull()
-        & F.col("_parsed").isNotNull()
-        & F.col(f"_parsed.{_CORRUPT}").isNull()
-    )
-    order = F.when(is_object, F.col("_parsed").dropFields(_CORRUPT))
-    df = df.select("event_id", "received_at", "body_text", F.coalesce(is_object, F.lit(False)).alias("accepted"), order.alias("order"))
+    df = distinct_deliveries(raw).select("event_id", "received_at", decoded_body().alias("body_text"))
+    df = df.withColumn("accepted", is_json_object(F.col("body_text")))
+    df = df.withColumn("order", F.when(F.col("accepted"), parse_order_body(F.col("body_text"))))
     items = F.col("order.lineItems")
     return df.select(
         "event_id",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from bosun import config
 from bosun.__main__ import find_job, main
 from bosun.jobs import common, ingest, payments, publish
+from bosun.sources.orders import scan_orders
+from bosun.sources.tables import read_table
 from bosun.plans import membership
 from conftest import data_dir
 
@@ -30,11 +32,11 @@ def test_scan_report_returns_the_published_year(spark):
 
 def test_overwrite_report_keeps_earlier_year_and_replaces_the_last(spark):
     root = data_dir("sf0.01")
-    y = common.ORDER_YEAR
-    orders = common.orders(spark, root)
-    earlier = membership.memberships_report(orders, y - 1).withColumn("year", F.lit(y - 1))
-    even = orders.where((F.col("orderNumber").try_cast("bigint") % 2) == 0)
-    replaced = membership.memberships_report(even, y).withColumn("year", F.lit(y))
+    y = common.ORDER_YEAR - 1
+    landings = read_table(spark, root, "shop_orders")
+    early = scan_orders(landings.where(f"fetchedAt < '{y}-12-15'"))
+    earlier = membership.memberships_report(early, y - 1).withColumn("year", F.lit(y - 1))
+    replaced = membership.memberships_report(scan_orders(landings), y).withColumn("year", F.lit(y))
     cols = ["order_no", "primary_email", "year"]
     assert rows_of(publish.overwrite_report(spark, root), cols) == sorted(rows_of(earlier, cols) + rows_of(replaced, cols))
 

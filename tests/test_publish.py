@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from bosun.jobs import bookings as booking_jobs
@@ -222,3 +224,30 @@ def test_hourly_refresh_isolates_a_failing_report(spark, tmp_path):
     got = {s.report: s.ok for s in statuses}
     assert got == {"orders": True, "memberships": True, "moorings": True, "commerce_transactions": False, "balance_transactions": True}
     assert [s.row_count for s in statuses if s.report == "commerce_transactions"] == [0]
+
+
+def test_a_failed_write_keeps_the_published_year(spark, tmp_path):
+    path = str(tmp_path / "report")
+    rows = spark.createDataFrame([(str(i), "a@example.com", 2026) for i in range(7)], SCHEMA)
+    sink.overwrite_report(rows, path, 2026)
+    broken = rows.withColumn("order_no", F.when(F.col("order_no") == "5", F.raise_error(F.lit("stop"))).otherwise(F.col("order_no")))
+    with pytest.raises(Exception, match="stop"):
+        sink.overwrite_report(broken.repartition(3), path, 2026)
+    assert scan_report(spark, path, rows.schema, year=2026).count() == 7
+
+
+def test_refresh_goes_on_without_a_feed_and_keeps_years_apart(spark, tmp_path):
+    root, out = data_dir("sf0.01"), str(tmp_path / "out")
+
+    def missing():
+        return spark.read.parquet(str(tmp_path / "nowhere"))
+
+    feeds = (lambda: common.orders(spark, root), lambda: common.commerce(spark, root), lambda: common.balance(spark, root))
+    first = refresh.refresh_year(*feeds, 2025, out)
+    assert all(s.ok for s in first)
+    without_orders = {s.report: s for s in refresh.refresh_year(missing, *feeds[1:], 2025, out)}
+    assert {k for k, s in without_orders.items() if s.ok} == {"commerce_transactions", "balance_transactions"}
+    assert {k: s.row_count for k, s in without_orders.items()} == {s.report: s.row_count for s in first}
+    refresh.refresh_year(*feeds, 2026, out)
+    assert sink.published_count(spark, f"{out}/memberships", 2025) == first[1].row_count
+    assert sink.published_count(spark, f"{out}/memberships", 2026) > 0
