@@ -38,20 +38,24 @@ def letters(found: list[bytes], depth: int) -> bytes:
 
 
 def grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter with the `depth` before it as one number, and the text that it is in."""
+    """Every letter with the `depth` before it as one number, and the text that it is in.
+
+    The letter before comes first, then those further back, then the letter itself: grams in order are
+    also in the order of their states at any depth.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     out = np.zeros(max(0, len(data) - depth), np.uint64)
-    for i in range(depth + 1):
-        out = (out << np.uint64(8)) | data[i : i + len(out)]
+    for i in [*range(1, depth + 1), 0]:
+        out = (out << np.uint64(8)) | data[depth - i : len(data) - i]
     owner = np.repeat(np.arange(len(texts)), sizes)
     inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= depth
     return out[inside[depth:]], owner[inside]
 
 
-def state(gram: np.ndarray, depth: int) -> np.ndarray:
-    """The number of the state made of the last `depth` letters before the gram's own."""
-    return ((gram >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)) | np.uint64(depth << 56)
+def state(gram: np.ndarray, d: int, depth: int) -> np.ndarray:
+    """The number of the state made of the last `d` letters before the gram's own."""
+    return (gram >> np.uint64(8 * (depth - d + 1))) | np.uint64(d << 48)
 
 
 @dataclass
@@ -70,7 +74,7 @@ class SuffixTree:
         p = np.full(len(gram), 1 / 256)
         letter = gram & np.uint64(255)
         for d in range(self.depth + 1):
-            want = state(gram, d)
+            want = state(gram, d, self.depth)
             at = np.minimum(np.searchsorted(self.states, want), len(self.states) - 1)
             known = self.states[at] == want if len(self.states) else np.zeros(len(gram), bool)
             if not known.any():
@@ -91,9 +95,9 @@ def grow(table: dict[str, np.ndarray], depth: int, least_gain: float) -> SuffixT
     states, first, place = np.unique(state_, return_index=True, return_inverse=True)
     counts = np.add.reduceat(n, first) if len(first) else np.zeros(0, np.int64)
     kinds = np.bincount(place, minlength=len(states))
-    level = (states >> np.uint64(56)).astype(np.int64)
+    level = (states >> np.uint64(48)).astype(np.int64)
     shorter = np.where(level > 0, level - 1, 0).astype(np.uint64)
-    parent = np.searchsorted(states, (states & ((np.uint64(1) << (shorter * np.uint64(8))) - np.uint64(1))) | (shorter << np.uint64(56)))
+    parent = np.searchsorted(states, ((states & np.uint64((1 << 48) - 1)) >> np.uint64(8)) | (shorter << np.uint64(48)))
     key = place.astype(np.int64) * 256 + letter.astype(np.int64)
     above = parent[place].astype(np.int64) * 256 + letter.astype(np.int64)
     p, q = n / counts[place], n[np.minimum(np.searchsorted(key, above), len(key) - 1)] / counts[parent[place]]
@@ -106,9 +110,18 @@ def grow(table: dict[str, np.ndarray], depth: int, least_gain: float) -> SuffixT
     return SuffixTree(depth, states[keep], counts[keep], kinds[keep], new[place[rows_]].astype(np.int64) * 256 + letter[rows_].astype(np.int64), n[rows_])
 
 
+def added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its numbers."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[list[bytes]]]]:
     for block in rows(batches, 2 << 20):
-        yield block, [words(r["text"]) for r in block]
+        if block:
+            yield block, [words(r["text"]) for r in block]
 
 
 @dataclass
@@ -133,8 +146,10 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain
         def summed():
             for word, parts in held.items():
                 if parts:
-                    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+                    keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
+                    if not word:  # the same counts for every shorter state
+                        levels = [added(state(keys, d, depth) << np.uint64(8) | (keys & np.uint64(255)), n) for d in range(depth + 1)]
+                        keys, n = (np.concatenate(x) for x in zip(*levels, strict=True))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], schema=spec)
 
         for _, found in blocks(batches):
@@ -151,12 +166,8 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain
     sums = stored(docs.select("text").mapInArrow(counted, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     total = {r["word"]: r for r in sums.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
     n = {k: total[k]["n"] if k in total else 0 for k in (True, False, None)}
-    each = sums.where("word is not null and not word")
-    parts = [each.select(F.expr(f"(shiftrightunsigned(key, 8) & {(1 << 8 * d) - 1}L) | {d << 56}L").alias("state"), F.expr("key & 255").alias("letter"), "n") for d in range(depth + 1)]
-    by_state = parts[0]
-    for p in parts[1:]:
-        by_state = by_state.union(p)
-    by_state = by_state.groupBy("state", "letter").agg(F.sum("n").alias("n"))
+    n[False] //= depth + 1  # every letter is counted once for each length of state
+    by_state = sums.where("not word").select(F.expr("shiftrightunsigned(key, 8)").alias("state"), F.expr("key & 255").alias("letter"), "n")
     common = by_state.groupBy("state").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, least_share * n[False])).select("state")
     found = by_state.join(common, "state").toArrow()
     tree = grow({k: found[k].to_numpy() for k in found.column_names}, depth, least_gain)
@@ -183,20 +194,19 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             gram, owner = grams([letters(ws, tree.depth) for ws in found], tree.depth)
             kinds, place = np.unique(gram, return_inverse=True)
             total = np.bincount(owner, tree.log10(kinds)[place], len(found))
-            out = []
-            for r, ws, score in zip(block, found, total, strict=True):
+            n_common, common, rest = [], [], []
+            for ws in found:
                 own, n = np.unique(word_hashes(ws).view(np.int64), return_counts=True)
                 at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                 hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-                out.append({
-                    "doc_id": r["doc_id"],
-                    "n_tokens": len(ws) + 1,
-                    "n_common": int(n[hit].sum()) + (ends > 0),
-                    "common": float((n[hit] * logs[at[hit]]).sum() + np.log10(ends + 1)),
-                    "score": float(score),
-                    "rare": [{"key": k, "n": c} for k, c in zip(own[~hit].tolist(), n[~hit].tolist(), strict=True)],
-                })
-            yield pa.RecordBatch.from_pylist(out, schema=spec)
+                n_common.append(int(n[hit].sum()) + (ends > 0))
+                common.append(float((n[hit] * logs[at[hit]]).sum() + np.log10(ends + 1)))
+                rest.append((own[~hit], n[~hit].astype(np.int32)))
+            offsets = np.cumsum([0, *(len(k) for k, _ in rest)], dtype=np.int32)
+            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate([x[i] for x in rest])) for i in (0, 1)], fields=list(rare))
+            columns = [[r["doc_id"] for r in block], [len(ws) + 1 for ws in found], n_common, common, total]
+            arrays = [pa.array(c, t) for c, t in zip(columns, spec.types, strict=False)]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(pa.array(offsets), pairs, type=spec.types[-1])], schema=spec)
 
     shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, score double, rare array<struct<key: long, n: int>>"
     each = stored(docs.select("doc_id", "text").mapInArrow(scored, shape), "scored")

@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     prefix = posted.join(shared, "key").groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("p"), F.sum("n").alias("weight"))
     prefix = prefix.withColumn("p", F.expr(f"slice(p, 1, greatest(0, size(p) - {AGREE} + 1))")).where("size(p) > 0")
     light = sets.select("a", "n_shingles", "bits")
-    lists = stored(prefix.join(light, "a").select("a", "weight", "n_shingles", "bits", F.explode("p.key").alias("key")), "postings")
+    lists = stored(prefix.join(light, "a").select("a", "weight", "n_shingles", "bits", F.col("p.key").alias("prefix"), F.explode("p.key").alias("key")), "postings")
 
     def alike(x: str, y: str):
         collisions = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(BITS // 64)), F.lit(0))
@@ -126,8 +126,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     found = components(links).select(F.col("node").alias("a"), "component")
 
     rest = lists.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
-    second = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.component") != F.col("y.component")) & alike("x", "y"))
-    second = second.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    # Two sets can share many keys; the pair is taken at the first of them only.
+    once = F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.key")
+    apart = (F.col("x.a") < F.col("y.a")) & (F.col("x.component") != F.col("y.component"))
+    second = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & alike("x", "y") & once)
+    second = second.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).join(first, ["a", "b"], "left_anti")
     links = links.union(similar(second, full, percent))
     whole = components(links).select(F.col("node").alias("a"), "component")
 
