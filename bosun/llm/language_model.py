@@ -72,18 +72,16 @@ class SuffixTree:
     def log10(self, gram: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last letter after those before it."""
         p = np.full(len(gram), 1 / 256)
-        letter = gram & np.uint64(255)
+        live = np.arange(len(gram) if len(self.states) else 0)
         for d in range(self.depth + 1):
-            want = state(gram, d, self.depth)
+            want = state(gram[live], d, self.depth)
             at = np.minimum(np.searchsorted(self.states, want), len(self.states) - 1)
-            known = self.states[at] == want if len(self.states) else np.zeros(len(gram), bool)
-            if not known.any():
-                break
-            want = at[known].astype(np.int64) * 256 + letter[known].astype(np.int64)
+            known = self.states[at] == want
+            live, at = live[known], at[known]  # only known states can have longer ones
+            want = at.astype(np.int64) * 256 + (gram[live] & np.uint64(255)).astype(np.int64)
             place = np.minimum(np.searchsorted(self.followers, want), len(self.followers) - 1)
             seen = np.where(self.followers[place] == want, self.times[place], 0)
-            lean = self.kinds[at[known]]
-            p[known] = (seen + lean * p[known]) / (self.counts[at[known]] + lean)
+            p[live] = (seen + self.kinds[at] * p[live]) / (self.counts[at] + self.kinds[at])
         return np.log10(p)
 
 

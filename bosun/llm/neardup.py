@@ -131,10 +131,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     apart = (F.col("x.a") < F.col("y.a")) & (F.col("x.component") != F.col("y.component"))
     second = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & alike("x", "y") & once)
     second = second.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).join(first, ["a", "b"], "left_anti")
-    links = links.union(similar(second, full, percent))
-    whole = components(links).select(F.col("node").alias("a"), "component")
-
-    classes = sets.select("a", "set_id").join(whole, "a", "left").select("set_id", F.coalesce("component", "a").alias("component"))
+    # What the second round links are whole components, so only those are joined further.
+    between = stored(similar(second, full, percent), "links")
+    for side in ("a", "b"):
+        own = found.select(F.col("a").alias(side), F.col("component").alias("_c"))
+        between = between.join(own, side, "left").withColumn(side, F.coalesce("_c", side)).drop("_c")
+    last = components(between).select(F.col("node").alias("component"), F.col("component").alias("_last"))
+    whole = sets.select("a").join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    whole = whole.join(last, "component", "left").select("a", F.coalesce("_last", "component").alias("component"))
+
+    classes = sets.select("a", "set_id").join(whole, "a").select("set_id", "component")
     joined = signed.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
