@@ -110,9 +110,16 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return plan.ledger_rows(_events(spark, root), members(spark, root))
 
 
+def _synced(spark: SparkSession, root: str) -> booking_stream.BookingTables:
+    """The tables that the booking stream has written after all deliveries."""
+    out = scratch_path(spark, "booking-sync")
+    deliveries = common.booking_webhooks(spark, root)
+    return booking_stream.replay_table(spark, deliveries, lambda: common.appointments(spark, root), lambda: members(spark, root), out)
+
+
 def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger events with their type, year and member status."""
-    return plan.ledger_stream_rows(ledger(spark, root))
+    """Ledger events with their type, year and member status, as the booking stream appended them."""
+    return plan.ledger_stream_rows(_synced(spark, root).ledger())
 
 
 def class_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -154,9 +161,7 @@ def member_booking_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_webhook_sync(spark: SparkSession, root: str) -> DataFrame:
     """Replay the booking deliveries through the streaming sync and return each event's route."""
-    out = scratch_path(spark, "booking-sync")
-    run = booking_stream.replay_table(spark, common.booking_webhooks(spark, root), common.appointments(spark, root), members(spark, root), out)
-    return run.routes()
+    return _synced(spark, root).routes()
 
 
 def class_capacity(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ shop_side AS (
 ),
 proc_side AS (
     SELECT source AS charge_id, sum(CAST(CAST(amount AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2))) AS processor_total, sum(CAST(CAST(fee AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2))) AS processor_fee
-    FROM balance_transactions WHERE type = 'charge' AND source IS NOT NULL GROUP BY 1
+    FROM balance_transactions WHERE type = 'charge' GROUP BY source, CASE WHEN source IS NULL THEN id END
 )
 SELECT coalesce(s.charge_id, p.charge_id) AS charge_id, s.order_id, s.shop_total, CAST(s.shop_fees AS DECIMAL(18, 2)) AS shop_fees,
        CAST(p.processor_total AS DECIMAL(18, 2)) AS processor_total, CAST(p.processor_fee AS DECIMAL(18, 2)) AS processor_fee, s.voided,

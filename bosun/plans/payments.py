@@ -154,6 +154,7 @@ def payment_reconciliation(transactions: DataFrame, movements: DataFrame, provid
     the charge id gives one row per id with its status; when several shop
     payments carry the same id, the one of the smallest `salesOrderId` is kept
     (a `min_by` before the join, so the join key is unique on both sides).
+    Processor charges without an id stay as unmatched rows of their own.
     """
     pays = transactions.select(
         "salesOrderId",
@@ -178,10 +179,11 @@ def payment_reconciliation(transactions: DataFrame, movements: DataFrame, provid
     )
     proc = movements.where(F.col("type") == "charge").select(
         F.col("source").alias("charge_id"),
+        F.when(F.col("source").isNull(), F.col("id")).alias("_unnamed"),
         money.cents("amount").alias("processor_total"),
         money.cents("fee").alias("processor_fee"),
-    ).where(F.col("charge_id").isNotNull())
-    proc = proc.groupBy("charge_id").agg(
+    )
+    proc = proc.groupBy("charge_id", "_unnamed").agg(
         F.sum("processor_total").cast(money.MONEY_TYPE).alias("processor_total"),
         F.sum("processor_fee").cast(money.MONEY_TYPE).alias("processor_fee"),
     )

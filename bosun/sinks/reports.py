@@ -112,16 +112,6 @@ def append_report_rows(rows: DataFrame, path: str, batch_id: int, partition_by:
     )
 
 
-def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the whole published table at `path` with `rows`, partitioned by `partition_by`.
-
-    Used for the live rosters: bookings move between destinations and
-    destinations empty out, so each publish writes the complete current
-    state; a destination with no rows simply has no partition.
-    """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-
-
 def wide_column_names(pairs: Sequence[tuple[str | None, int]]) -> list[str]:
     """Column names for (question, occurrence) pairs: the question, `question (k)` when asked again.
 

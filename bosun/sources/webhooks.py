@@ -115,7 +115,12 @@ def _param_value(params: Column, name: str) -> Column:
 
 
 def decode_schedule_webhooks(raw: DataFrame) -> DataFrame:
-    """Booking deliveries decoded into `action` and `appointment_id`.
+    """Distinct booking deliveries, decoded (see `decode_bookings`)."""
+    return decode_bookings(distinct_deliveries(raw))
+
+
+def decode_bookings(raw: DataFrame) -> DataFrame:
+    """Booking deliveries decoded into `action` and `appointment_id`, row by row.
 
     The body (base64 text when flagged) is split on `&`, each parameter on
     `=`: the name is the text before the first `=`, the value the text up to
@@ -134,7 +139,7 @@ def decode_schedule_webhooks(raw: DataFrame) -> DataFrame:
             (F.instr(p, "=") > 0).alias("has_eq"),
         ),
     )
-    df = distinct_deliveries(raw).select("event_id", "received_at", params.alias("_params"))
+    df = raw.select("event_id", "received_at", params.alias("_params"))
     action = _param_value(F.col("_params"), "action")
     raw_id = _param_value(F.col("_params"), "id")
     app_id = raw_id.try_cast("bigint")

@@ -1,20 +1,27 @@
 """Continuous booking sync: booking notifications into rosters and ledgers.
 
 A file stream of raw deliveries is processed per micro-batch with the same
-operators as the batch replay (`plans.bookings`). Each batch writes, under
-its own `batch_id` partition (so a replayed batch replaces its own output):
-
-* `routes/`  - one row per new event with its route ('rejected' included)
-* `rejects/` - deliveries that could not be decoded or whose id is unknown
+operators as the batch replay (`plans.bookings`). Appointments and members are
+read afresh for every batch. Each batch writes, under its own `batch_id`
+partition (so a replayed batch replaces its own output):
+
+* `events/`  - the batch's decoded events with the appointment version in
+  force; a replayed batch starts from them
+* `routes/`  - one row per settled event with its route
+* `rejects/` - deliveries that can't be decoded, and those whose booking isn't
+  known yet; the latter are tried again with every batch
 * `ledger/`  - one row per ledger event, below its destination
   (`year=`, `class_name=`); the class and combined ledgers are two
   projections of it, so both are appended in one write
-* `state/`   - per booking id, the latest scheduled, canceled and
-  value-setting event keys seen so far, with that version: the previous
-  batch's state merged with this batch's events
 
-and then republishes `rosters/`: the live bookings by year and destination
-(the class roster, or 'Reservations' for bookings without forms).
+and keeps two tables up to date:
+
+* `state/`   - per booking id, the latest scheduled, canceled and value-setting
+  event keys seen so far, with that version. Batches take turns between two
+  folders, so the state before the batch stays readable until it is done
+* `rosters/` - the live bookings by year and destination (the class roster, or
+  'Reservations' for bookings without forms). Only rosters that the batch
+  touches are written, with their members' status of that moment
 
 The state is a set of per-id maxima. Maxima do not depend on how events
 were batched or on late arrivals, so the published state equals the batch
@@ -24,6 +31,7 @@ its events into the same previous state again and writes the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bosun import schemas
 from bosun.operators import bookings as ops
+from bosun.operators.joins import broadcast_if_small
 from bosun.plans import bookings as plan
 from bosun.session import checkpoint_root
 from bosun.sinks import reports as sink
@@ -59,6 +68,20 @@ ROUTE_SCHEMA = T.StructType(
         T.StructField("route", T.StringType()),
     ]
 )
+EVENT_SCHEMA = T.StructType(
+    [
+        *schemas.WEBHOOK.fields,
+        T.StructField("valid", T.BooleanType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("appointment_id", T.LongType()),
+        T.StructField("found", T.BooleanType()),
+        STATE_SCHEMA["version"],
+    ]
+)
+LEDGER_SCHEMA = (
+    "event_id bigint, order_id bigint, name string, email string, phone string, type string, class_name string, order_placed string, "
+    "list_price string, amount_paid string, paid string, year int, action string, member_status string"
+)
 
 
 @dataclass
@@ -81,73 +104,107 @@ class BookingTables:
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(partition_path(self.path(name), batch_id=batch_id))
 
+    def rejects(self, before: int | None = None) -> DataFrame:
+        """Deliveries set aside: malformed ones, and those whose booking wasn't known when they were tried."""
+        return self.read("rejects", schemas.WEBHOOK, before).drop("batch_id")
+
     def routes(self) -> DataFrame:
-        return self.read("routes", ROUTE_SCHEMA).drop("batch_id")
+        """The route of every event; those still waiting for their booking are 'rejected' so far."""
+        settled = self.read("routes", ROUTE_SCHEMA).drop("batch_id")
+        waiting = webhooks.decode_schedule_webhooks(self.rejects()).join(settled, "event_id", "left_anti")
+        rejected = waiting.select("event_id", "appointment_id", "action", F.lit(None).cast("boolean").alias("has_forms"), F.lit("rejected").alias("route"))
+        return settled.unionByName(rejected)
 
-    def state_snapshot(self, before: int | None = None) -> DataFrame:
-        """The merged state as of the last batch before `before` (all batches when None).
+    def events(self, batch_id: int) -> DataFrame | None:
+        """The enriched events of a batch, if they were written to the end."""
+        path = partition_path(self.path("events"), batch_id=batch_id)
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(path) if path_exists(self.spark, f"{path}/_SUCCESS") else None
 
-        Each batch writes the full merged state, so only one partition is read.
-        """
-        last = self.last_batch("state", before)
-        if last is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(partition_path(self.path("state"), batch_id=last))
+    def state_slot(self, batch_id: int) -> str:
+        return partition_path(self.path("state"), slot=batch_id % 2)
 
-    def last_batch(self, name: str, before: int | None = None) -> int | None:
-        """Id of the latest batch that wrote `name` (below `before`), found from the folder names."""
-        if not path_exists(self.spark, self.path(name)):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        ids = []
-        for status in root.getFileSystem(conf).listStatus(root):
-            part = status.getPath().getName()
-            if status.isDirectory() and part.startswith("batch_id="):
-                ids.append(int(part.split("=", 1)[1]))
-        ids = [i for i in ids if before is None or i < before]
-        return max(ids) if ids else None
+    def state_snapshot(self, before: int | None = None) -> DataFrame:
+        """The merged state after the batch before `before` (after the last one when None)."""
+        full = T.StructType([*STATE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+        slots = [self.state_slot(n) for n in ((0, 1) if before is None else (before - 1,))]
+        slots = [s for s in slots if path_exists(self.spark, s)]
+        if not slots:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        rows = self.spark.read.schema(full).parquet(*slots)
+        last = rows.agg(F.max("batch_id")).first()[0] if before is None else before - 1
+        return rows.where(F.col("batch_id") == last).drop("batch_id")
 
     def live_state(self) -> DataFrame:
         """Live bookings of the latest merged state, with their versions."""
         return ops.state_rows(self.state_snapshot().where(ops.is_live()))
 
-    def ledger(self, schema: T.StructType) -> DataFrame:
-        return self.read("ledger", schema).drop("batch_id")
-
-    def publish(self, members: DataFrame) -> None:
-        """Republish the live rosters (all destinations) from the merged state."""
-        state = self.live_state()
-        rows = plan.published_rosters(state, members)
-        sink.publish_snapshot(rows, self.path("rosters"), ["year", "destination"])
-
-
-def sync_batch(
-    spark: SparkSession, raw: DataFrame, versions: DataFrame, members: DataFrame, out: str, batch_id: int
-) -> BookingTables:
-    """Apply one batch of raw booking deliveries (events already routed earlier are skipped)."""
+    def ledger(self) -> DataFrame:
+        return self.read("ledger", T.StructType.fromDDL(LEDGER_SCHEMA)).drop("batch_id")
+
+    def publish(self, live: DataFrame, touched: DataFrame, members: DataFrame) -> None:
+        """Rewrite the rosters named in `touched` (year, destination) from the live bookings; others keep their files."""
+        touched = touched.distinct().checkpoint()
+        on = [F.col("r.year").eqNullSafe(F.col("t.year")), F.col("r.destination").eqNullSafe(F.col("t.destination"))]
+        rosters = plan.published_rosters(live, members)
+        rows = rosters.alias("r").join(F.broadcast(touched).alias("t"), on, "left_semi").checkpoint()
+        sink.publish_partitioned(rows, self.path("rosters"), ["year", "destination"])
+        # A roster that lost its last booking has no rows to replace its old ones with, so it is emptied by name.
+        for gone in touched.alias("r").join(rows.select("year", "destination").distinct().alias("t"), on, "left_anti").collect():
+            keys = {k: "__HIVE_DEFAULT_PARTITION__" if v is None else v for k, v in gone.asDict().items()}
+            rows.drop("year", "destination").limit(0).write.mode("overwrite").parquet(partition_path(self.path("rosters"), **keys))
+
+
+def batch_events(tables: BookingTables, raw: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
+    """Decode and enrich the batch's new deliveries and those still waiting, once, and keep the result."""
+    if (done := tables.events(batch_id)) is not None:
+        return done
+    tried = raw.select(*schemas.WEBHOOK.names).unionByName(tables.rejects(before=batch_id))
+    fresh = webhooks.unseen_deliveries(tried, tables.read("routes", ROUTE_SCHEMA, before=batch_id)).checkpoint()
+    decoded = webhooks.decode_schedule_webhooks(fresh).checkpoint()
+    enriched = ops.enrich_events(decoded, versions_of(decoded, versions))
+    events = fresh.join(decoded.drop("received_at"), "event_id").join(enriched.select("event_id", "found", "version"), "event_id", "left")
+    tables.write("events", events.select(*EVENT_SCHEMA.names), batch_id)
+    return tables.events(batch_id)
+
+
+def versions_of(decoded: DataFrame, versions: DataFrame) -> DataFrame:
+    """The appointment versions of a batch's bookings: the history is scanned, but only these are shuffled."""
+    ids = decoded.where("valid").select(F.col("appointment_id").alias("id")).distinct()
+    return versions.join(broadcast_if_small(ids), "id", "left_semi")
+
+
+def sync_batch(spark: SparkSession, raw: DataFrame, versions: DataFrame, members: DataFrame, out: str, batch_id: int) -> BookingTables:
+    """Apply one batch of raw booking deliveries (events already settled earlier are skipped)."""
     checkpoint_root(spark)
     tables = BookingTables(spark, out)
-    fresh = webhooks.unseen_deliveries(raw, tables.read("routes", ROUTE_SCHEMA, before=batch_id))
-    events = plan.booking_events(fresh, versions)
-    routes = plan.routes(events)
-    tables.write("routes", routes, batch_id)
-    rejected = routes.where(F.col("route") == "rejected").select("event_id")
-    tables.write("rejects", fresh.join(rejected, "event_id", "left_semi"), batch_id)
+    rows = batch_events(tables, raw, versions, batch_id)
+    enriched = rows.where("valid").select("event_id", "received_at", "action", "appointment_id", "found", "version")
+    events = plan.BookingEvents(rows.select("event_id", "received_at", "valid", "action", "appointment_id"), enriched, versions)
+    tables.write("routes", plan.routes(events).where("route <> 'rejected' or appointment_id is null"), batch_id)
+    rejected = rows.where("not valid or not found").select(*schemas.WEBHOOK.names)
+    tables.write("rejects", rejected.join(tables.rejects(before=batch_id).select("event_id"), "event_id", "left_anti"), batch_id)
+
+    members = members.checkpoint()
     sink.append_report_rows(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
-    batch_state = ops.state_keys(events.enriched.where(F.col("found")))
-    merged = ops.merge_states(tables.state_snapshot(before=batch_id).unionByName(batch_state))
-    tables.write("state", merged, batch_id)
-    tables.publish(members)
+
+    # Only the batch's own bookings are merged; the others' state is copied as it is.
+    ids = broadcast_if_small(enriched.where("found").select("appointment_id").distinct())
+    before = tables.state_snapshot(before=batch_id)
+    old = before.join(ids, "appointment_id", "left_semi")
+    new = ops.merge_states(old.unionByName(ops.state_keys(enriched.where("found")))).checkpoint()
+    merged = before.join(ids, "appointment_id", "left_anti").unionByName(new)
+    merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(tables.state_slot(batch_id))
+
+    places = [plan.locate_appointments(ops.state_rows(state.where(ops.is_live()))).drop("id") for state in (old, new)]
+    tables.publish(tables.live_state(), places[0].union(places[1]), members)
     return tables
 
 
 def start_booking_sync(
     spark: SparkSession,
     landing: str,
-    versions: DataFrame,
-    members: DataFrame,
+    read_versions: Callable[[], DataFrame],
+    read_members: Callable[[], DataFrame],
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -155,15 +212,14 @@ def start_booking_sync(
 ) -> StreamingQuery:
     """Start the booking sync stream over deliveries landing in `landing`.
 
-    `members` (year, email) is materialized once into the shared checkpoint
-    folder, so micro-batches read it instead of recomputing it from the
-    order feed.
+    `read_versions` and `read_members` (year, email) are called for every
+    micro-batch, so that bookings and members that land while the stream runs are
+    seen. Let `read_members` read a published table where the stream runs all day.
     """
     checkpoint_root(spark)
-    members = members.checkpoint()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sync_batch(spark, batch, versions, members, out, batch_id)
+        sync_batch(spark, batch, read_versions(), read_members(), out, batch_id)
 
     writer = read_deliveries(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -171,11 +227,13 @@ def start_booking_sync(
     return writer.start()
 
 
-def replay_table(spark: SparkSession, deliveries: DataFrame, versions: DataFrame, members: DataFrame, out: str) -> BookingTables:
+def replay_table(
+    spark: SparkSession, deliveries: DataFrame, read_versions: Callable[[], DataFrame], read_members: Callable[[], DataFrame], out: str
+) -> BookingTables:
     """Land a table of deliveries as files and run the sync stream over them to the end."""
     landing = f"{out.rstrip('/')}/landing"
     deliveries.write.mode("overwrite").parquet(landing)
-    query = start_booking_sync(spark, landing, versions, members, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint")
+    query = start_booking_sync(spark, landing, read_versions, read_members, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint")
     query.awaitTermination()
     return BookingTables(spark, f"{out.rstrip('/')}/tables")
 
@@ -188,49 +246,49 @@ def first_versions(versions: DataFrame) -> DataFrame:
 def start_appointment_state_stream(
     spark: SparkSession,
     landing: str,
-    versions: DataFrame,
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the live-booking state in Spark's state store with a streaming aggregation.
-
-    Decoded events of known bookings (an event is known when a version of
-    its booking starts at or before it, checked against a one-row-per-id
-    static table) are grouped by booking id into three maxima: the last
-    scheduled, last canceled and last value-setting event. In update mode
-    every micro-batch emits the full state of the ids it touched; the batch
-    attaches each one's version (as-of its last change) and writes it under
-    `out/state_updates/batch_id=N`. The state store lives in `checkpoint`,
-    so a restarted query continues from it.
+    """Keep the last events of every booking in Spark's state store with a streaming aggregation.
+
+    Decoded events are grouped by booking id into three maxima: the last
+    scheduled, last canceled and last value-setting event. Repeated deliveries
+    don't change a maximum, so none are remembered. In update mode every
+    micro-batch emits the ids it touched, written under
+    `out/state_updates/batch_id=N`; `current_state` adds the bookings' values.
+    The state store lives in `checkpoint`, so a restarted query continues from it.
     """
     checkpoint_root(spark)
-    known = first_versions(versions)
     key = F.struct(F.col("received_at"), F.col("event_id"))
     action = F.col("action")
     setting = action.isin("scheduled", "rescheduled", "changed")
-    decoded = webhooks.decode_schedule_webhooks(read_deliveries(spark, landing, max_files_per_trigger)).where("valid")
-    found = decoded.join(known, "appointment_id").where(F.col("received_at") >= F.col("_first_valid_from"))
-    state = found.groupBy("appointment_id").agg(
+    decoded = webhooks.decode_bookings(read_deliveries(spark, landing, max_files_per_trigger)).where("valid")
+    state = decoded.groupBy("appointment_id").agg(
         F.max(F.when(action == "scheduled", key)).alias("last_scheduled"),
         F.max(F.when(action == "canceled", key)).alias("last_canceled"),
         F.max(F.when(setting, key)).alias("last_change"),
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("*", F.col("last_change.received_at").alias("_change_at"))
-        attached = ops.asof_attach(changed, ops.version_struct(versions), "appointment_id", "_change_at", "id", "valid_from", "version")
-        sink.append_report_rows(attached.drop("_change_at"), f"{out.rstrip('/')}/state_updates", batch_id)
+        sink.append_report_rows(batch, f"{out.rstrip('/')}/state_updates", batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_state(spark: SparkSession, out: str) -> DataFrame:
-    """Live bookings from the state updates: the latest update of each id, kept when live."""
-    path = f"{out.rstrip('/')}/state_updates"
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy("appointment_id").agg(F.max_by(F.struct(*[c for c in updates.columns if c != "appointment_id"]), "batch_id").alias("s"))
-    return ops.state_rows(latest.select("appointment_id", "s.*").drop("batch_id").where(ops.is_live()))
+def current_state(spark: SparkSession, out: str, versions: DataFrame) -> DataFrame:
+    """Live bookings from the state updates, with the values of the appointment version in force at their last change.
+
+    Events before a booking's first version don't count. A maximum that lies before it means that no later
+    event of its kind exists, so it is enough to drop such maxima here.
+    """
+    kinds = ("last_scheduled", "last_canceled", "last_change")
+    latest = spark.read.parquet(f"{out.rstrip('/')}/state_updates").groupBy("appointment_id").agg(*[F.max(k).alias(k) for k in kinds])
+    known = latest.join(first_versions(versions), "appointment_id")
+    known = known.select("appointment_id", *[F.when(F.col(k)["received_at"] >= F.col("_first_valid_from"), F.col(k)).alias(k) for k in kinds])
+    changed = known.where(ops.is_live()).withColumn("_change_at", F.col("last_change.received_at"))
+    attached = ops.asof_attach(changed, ops.version_struct(versions), "appointment_id", "_change_at", "id", "valid_from", "version")
+    return ops.state_rows(attached.drop("_change_at"))

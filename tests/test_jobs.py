@@ -178,8 +178,11 @@ def test_reconciliation_statuses_and_duplicate_charge_ids(spark):
 
     shop = spark.createDataFrame([doc("o2", "ch_1"), doc("o1", "ch_1", fees=()), doc("o3", "ch_2"), doc("o4", "ch_9", provider="WALLETPAY")], schemas.COMMERCE_TRANSACTIONS)
     proc = spark.createDataFrame(
-        [("t1", "Charge for pat@example.com", "charge", "charge", "ch_1", 0, 0, 1000, 30), ("t3", None, "charge", "charge", "ch_3", 0, 0, 500, 20)],
+        [("t1", "Charge for pat@example.com", "charge", "charge", "ch_1", 0, 0, 1000, 30), ("t3", None, "charge", "charge", "ch_3", 0, 0, 500, 20)]
+        + [(f"t{n}", None, "charge", "charge", None, 0, 0, n * 100, 0) for n in (4, 5)],
         schemas.BALANCE_TRANSACTIONS,
     )
-    got = {r.charge_id: (r.order_id, r.status, str(r.shop_fees) if r.shop_fees is not None else None) for r in pay.payment_reconciliation(shop, proc).collect()}
+    rows = pay.payment_reconciliation(shop, proc).collect()
+    assert sorted((str(r.processor_total), r.status) for r in rows if r.charge_id is None) == [("4.00", "processor_only"), ("5.00", "processor_only")]
+    got = {r.charge_id: (r.order_id, r.status, str(r.shop_fees) if r.shop_fees is not None else None) for r in rows if r.charge_id}
     assert got == {"ch_1": ("o1", "matched", "0.00"), "ch_2": ("o3", "shop_only", "0.30"), "ch_3": (None, "processor_only", None)}

@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from bosun import schemas
 from bosun.jobs import bookings as booking_jobs
 from bosun.jobs import common
 from bosun.plans import bookings as plan
@@ -15,6 +16,7 @@ from bosun.plans import refresh
 from bosun.sinks import reports as sink
 from bosun.sources.reports import scan_report
 from bosun.streaming.bookings import BookingTables, start_booking_sync
+from builders import appointment, at, webhook
 from conftest import data_dir
 
 SCHEMA = "order_no string, primary_email string, year int"
@@ -79,9 +81,9 @@ def test_booking_stream_equals_batch_after_restart(spark, tmp_path):
     # First half of the deliveries, one stream run, then the rest and a restart from the checkpoint.
     raw.where(F.to_date("received_at") < F.lit(cut)).repartition(3).write.mode("append").parquet(str(landing))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    start_booking_sync(spark, str(landing), versions, members, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1).awaitTermination()
     raw.where(F.to_date("received_at") >= F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
-    start_booking_sync(spark, str(landing), versions, members, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1).awaitTermination()
 
     tables = BookingTables(spark, out)
     events = plan.booking_events(raw, versions)
@@ -90,9 +92,8 @@ def test_booking_stream_equals_batch_after_restart(spark, tmp_path):
     assert stream_state == batch_state
     batch_routes = {tuple(r) for r in plan.routes(events).collect()}
     assert {tuple(r) for r in tables.routes().collect()} == batch_routes
-    ledger_schema = plan.ledger_rows(events, members).schema
     batch_ledger = sorted(r.event_id for r in plan.ledger_rows(events, members).collect())
-    assert sorted(r.event_id for r in tables.ledger(ledger_schema).collect()) == batch_ledger
+    assert sorted(r.event_id for r in tables.ledger().collect()) == batch_ledger
 
 
 def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_path):
@@ -103,7 +104,7 @@ def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_pat
     landing = str(tmp_path / "landing")
     raw.repartition(2).write.parquet(landing)
     out = str(tmp_path / "out")
-    start_booking_sync(spark, landing, versions, members, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, landing, lambda: versions, lambda: members, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
     tables = BookingTables(spark, out)
     events = plan.booking_events(raw, versions)
     want = {(r.year, r.destination, r.row_count) for r in plan.destination_counts(plan.live_state(events)).collect()}
@@ -114,6 +115,41 @@ def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_pat
     assert {(r.year, r.class_name, r["count"]) for r in ledger.collect()} == ledger_want
 
 
+def test_bookings_and_members_that_land_later_are_picked_up(spark, tmp_path):
+    # Bookings, people and the broken delivery are made up for the test.
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    booked, members = [appointment(1, at(1), forms=[[("Sailor", "Kit")]])], []
+
+    def run(*events):
+        spark.createDataFrame(list(events), schemas.WEBHOOK).coalesce(1).write.mode("append").parquet(landing)
+        start_booking_sync(
+            spark,
+            landing,
+            lambda: spark.createDataFrame(booked, schemas.APPOINTMENTS),
+            lambda: spark.createDataFrame(members, "year int, email string"),
+            out,
+            ckpt,
+        ).awaitTermination()
+        tables = BookingTables(spark, out)
+        rosters = {(r.order_id, r.destination, r.member_status) for r in spark.read.parquet(tables.path("rosters")).collect()}
+        return {r.event_id: r.route for r in tables.routes().collect()}, rosters
+
+    first = run(webhook(1, at(2), "action=scheduled&id=1"), webhook(2, at(2), "action=scheduled&id=2"), webhook(3, at(2), "broken"))
+    assert first == ({1: "roster_append", 2: "rejected", 3: "rejected"}, {(1, "Kayak Rental", "Non-Member")})
+    kept = sorted((tmp_path / "out" / "rosters").glob("*/destination=Kayak Rental/*.parquet"))
+
+    booked.append(appointment(2, at(1), email="lee@example.com"))
+    members.append((2026, "lee@example.com"))
+    second = run(webhook(4, at(3), "action=viewed&id=2"))
+    assert second[0] == {1: "roster_append", 2: "reservation_append", 3: "rejected", 4: "ignored"}
+    assert second[1] == {(1, "Kayak Rental", "Non-Member"), (2, "Reservations", "Member")}
+    assert sorted((tmp_path / "out" / "rosters").glob("*/destination=Kayak Rental/*.parquet")) == kept  # an untouched roster keeps its files
+
+    third = run(webhook(5, at(4), "action=canceled&id=1"), webhook(1, at(2), "action=scheduled&id=1"))
+    assert third[1] == {(2, "Reservations", "Member")}
+    assert [r.event_id for r in BookingTables(spark, out).ledger().collect()] == [5]
+
+
 def test_append_batch_replaces_its_own_batch_only(spark, tmp_path):
     path = str(tmp_path / "ledger")
     rows = spark.createDataFrame([(1, 2026, "Race 1"), (2, 2026, "Kayak")], "event_id long, year int, class_name string")
@@ -208,12 +244,12 @@ def test_state_store_stream_equals_batch_after_restart(spark, tmp_path):
     cut = days[len(days) // 2]
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     raw.where(F.to_date("received_at") < F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
-    start_appointment_state_stream(spark, str(landing), versions, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_appointment_state_stream(spark, str(landing), out, ckpt, max_files_per_trigger=1).awaitTermination()
     # Late and new deliveries arrive after a restart from the same checkpoint.
     raw.where(F.to_date("received_at") >= F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
-    start_appointment_state_stream(spark, str(landing), versions, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_appointment_state_stream(spark, str(landing), out, ckpt, max_files_per_trigger=1).awaitTermination()
     batch = {(r.id, r.last_event_id, r.valid_from) for r in plan.live_state(plan.booking_events(raw, versions)).collect()}
-    stream = {(r.id, r.last_event_id, r.valid_from) for r in current_state(spark, out).collect()}
+    stream = {(r.id, r.last_event_id, r.valid_from) for r in current_state(spark, out, versions).collect()}
     assert stream == batch
 
 
