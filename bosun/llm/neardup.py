@@ -46,9 +46,14 @@ def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide = np.full(POSTED, np.iinfo(np.uint64).max, np.uint64)
     narrow = np.full(BITS, np.iinfo(np.uint32).max, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
-    for i in range(0, len(found), 128):
-        np.minimum(wide, (WIDE[0][:, None] * found[i : i + 128] + WIDE[1][:, None]).min(1), out=wide)
-        np.minimum(narrow, (NARROW[0][:, None] * short[i : i + 128] + NARROW[1][:, None]).min(1), out=narrow)
+    room = np.empty((32, BITS), np.uint32)  # small enough to stay in the processor's cache
+    for i in range(0, len(found), 512):
+        np.minimum(wide, (WIDE[0][:, None] * found[i : i + 512] + WIDE[1][:, None]).min(1), out=wide)
+    for i in range(0, len(found), 32):
+        some = room[: len(found) - i]
+        np.multiply(short[i : i + 32, None], NARROW[0], out=some)
+        np.add(some, NARROW[1], out=some)
+        np.minimum(narrow, some.min(0), out=narrow)
     bits = (narrow * np.uint32(0x9E3779B1)) >> np.uint32(31)
     return mixed(wide ^ np.arange(POSTED, dtype=np.uint64)), np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
