@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,18 +71,30 @@ class SuffixTree:
     times: np.ndarray
 
     def log10(self, gram: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last letter after those before it."""
-        p = np.full(len(gram), 1 / 256)
-        live = np.arange(len(gram) if len(self.states) else 0)
+        """log10 probability of each gram's last letter after those before it; fastest for distinct grams in order.
+
+        Many grams share their shorter ends, so each distinct end is looked up once, from the shortest on.
+        """
+        ends, back = [gram], []
+        for _ in range(self.depth):
+            shorter, place = np.unique((ends[-1] >> np.uint64(16)) << np.uint64(8) | (ends[-1] & np.uint64(255)), return_inverse=True)
+            ends.append(shorter)
+            back.append(place)
+        p, known = np.full(len(ends[-1]), 1 / 256), np.full(len(ends[-1]), len(self.states) > 0)
         for d in range(self.depth + 1):
-            want = state(gram[live], d, self.depth)
+            end = ends.pop()
+            live = np.flatnonzero(known)  # only known states can have longer ones
+            want = end[live] >> np.uint64(8) | np.uint64(d << 48)
             at = np.minimum(np.searchsorted(self.states, want), len(self.states) - 1)
-            known = self.states[at] == want
-            live, at = live[known], at[known]  # only known states can have longer ones
-            want = at.astype(np.int64) * 256 + (gram[live] & np.uint64(255)).astype(np.int64)
+            known[live] = self.states[at] == want
+            live, at = live[known[live]], at[known[live]]
+            want = at.astype(np.int64) * 256 + (end[live] & np.uint64(255)).astype(np.int64)
             place = np.minimum(np.searchsorted(self.followers, want), len(self.followers) - 1)
             seen = np.where(self.followers[place] == want, self.times[place], 0)
             p[live] = (seen + self.kinds[at] * p[live]) / (self.counts[at] + self.kinds[at])
+            if back:
+                place = back.pop()
+                p, known = p[place], known[place]
         return np.log10(p)
 
 
@@ -190,8 +203,11 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         logs = np.log10(times + 1.0)
         for block, found in blocks(batches):
             gram, owner = grams([letters(ws, tree.depth) for ws in found], tree.depth)
-            kinds, place = np.unique(gram, return_inverse=True)
-            total = np.bincount(owner, tree.log10(kinds)[place], len(found))
+            place, kinds = pd.factorize(gram)
+            order = np.argsort(kinds)
+            logs_of = np.empty(len(kinds))
+            logs_of[order] = tree.log10(kinds[order])
+            total = np.bincount(owner, logs_of[place], len(found))
             n_common, common, rest = [], [], []
             for ws in found:
                 own, n = np.unique(word_hashes(ws).view(np.int64), return_counts=True)
