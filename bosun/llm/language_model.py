@@ -155,22 +155,26 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain
         ends, held, size = 0, {True: [], False: []}, 0
 
         def summed():
-            for word, parts in held.items():
-                if parts:
-                    keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
-                    if not word:  # the same counts for every shorter state
-                        levels = [added(state(keys, d, depth) << np.uint64(8) | (keys & np.uint64(255)), n) for d in range(depth + 1)]
-                        keys, n = (np.concatenate(x) for x in zip(*levels, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], schema=spec)
+            for word in held:
+                parts, held[word] = held[word], []
+                if not parts:
+                    continue
+                keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
+                del parts
+                # Letters are counted for every shorter state too, one length at a time to bound memory.
+                levels = [None] if word else range(depth + 1)
+                for d in levels:
+                    k, m = (keys, n) if d is None else added(state(keys, d, depth) << np.uint64(8) | (keys & np.uint64(255)), n)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), word)), pa.array(k.view(np.int64)), pa.array(m)], schema=spec)
 
         for _, found in blocks(batches):
             ends += len(found)
             held[True].append(np.unique(word_hashes([w for ws in found for w in ws]), return_counts=True))
             held[False].append(np.unique(grams([letters(ws, depth) for ws in found], depth)[0], return_counts=True))
             size += len(held[True][-1][0]) + len(held[False][-1][0])
-            if size > 4_000_000:
+            if size > 2_000_000:
                 yield from summed()
-                held, size = {True: [], False: []}, 0
+                size = 0
         yield from summed()
         yield pa.RecordBatch.from_pylist([{"word": None, "key": 0, "n": ends}], schema=spec)
 
