@@ -1,29 +1,11 @@
-"""Shared fixtures: a local Spark session, the test-data folders and DuckDB views."""
+"""Shared fixtures: a local Spark session."""
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from bosun.session import build_session
 
-TABLES = (
-    "shop_orders",
-    "order_lines",
-    "order_webhooks",
-    "commerce_transactions",
-    "balance_transactions",
-    "booking_webhooks",
-    "appointments",
-)
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale (`sf0.001`, `sf0.01`, `sf0.1`, `odd`) below TEST_DATA_DIR."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,13 +22,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duckdb_views(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

@@ -15,7 +15,7 @@ from bosun.jobs import common, ingest, payments, publish
 from bosun.sources.orders import scan_orders
 from bosun.sources.tables import read_table
 from bosun.plans import membership
-from conftest import data_dir
+from tables import data_dir
 
 
 def rows_of(df, cols):

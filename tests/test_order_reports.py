@@ -229,7 +229,7 @@ def test_parse_orders_adds_flags_without_changing_rows(spark):
 
 def test_form_json_round_trip_is_exact(spark):
     from bosun.jobs import orders as order_jobs
-    from conftest import data_dir
+    from tables import data_dir
 
     for scale in ("odd", "sf0.01"):
         rt = order_jobs.form_json_round_trip(spark, data_dir(scale))
@@ -246,7 +246,7 @@ def test_form_json_round_trip_is_exact(spark):
 def test_published_current_orders_give_the_same_report(spark, tmp_path):
     from bosun.jobs import common
     from bosun.sources.orders import publish_current_orders, read_current_orders
-    from conftest import data_dir
+    from tables import data_dir
 
     landed = common.read_table(spark, data_dir("sf0.01"), "shop_orders")
     path = str(tmp_path / "current")

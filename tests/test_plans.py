@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bosun.jobs import bookings, lines, orders, payments
-from conftest import data_dir
+from tables import data_dir
 
 
 def plan_text(df) -> str:

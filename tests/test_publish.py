@@ -17,7 +17,7 @@ from bosun.sinks import reports as sink
 from bosun.sources.reports import scan_report
 from bosun.streaming.bookings import BookingTables, start_booking_sync
 from builders import appointment, at, webhook
-from conftest import data_dir
+from tables import data_dir
 
 SCHEMA = "order_no string, primary_email string, year int"
 
