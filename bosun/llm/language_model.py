@@ -6,9 +6,10 @@ differs from what follows the next shorter one. Its distribution leans on the sh
 text has a probability, and each letter is scored from the longest state that fits.
 
 All counts cover all training documents: tasks count blocks of text, and the sums are shuffled.
-States need a fixed share of all letters, so there are at most depth / least_share of them, however
-long the text. Words that are at least as common are looked up in the same way; all others meet
-their counts in a join.
+The tree grows with the text: a state needs a fixed count, not a share. It is a table, grown and searched in
+subtrees: all states that end in the same three letters meet in one task. Only states of up to two letters, which
+the alphabet bounds, are at hand everywhere. Probabilities of letters after common states and counts of common
+words, those with a fixed share of all, are sent to the tasks that read texts; all others are joined.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from bosun.llm.store import stored
 from bosun.llm.words import rows, word_hashes
 
 END = b"\n"
+SHORT = 2  # letters of the longest states that are at hand everywhere
 
 
 def words(text: str | None) -> list[bytes]:
@@ -98,27 +100,58 @@ class SuffixTree:
         return np.log10(p)
 
 
-def grow(table: dict[str, np.ndarray], depth: int, least_gain: float) -> SuffixTree:
-    """The tree from counts of (state, letter): states of which the followers tell less than `least_gain` nats more than the shorter state's go, unless a longer one needs them."""
-    order = np.lexsort((table["letter"], table["state"]))
-    state_, letter, n = (table[k][order] for k in ("state", "letter", "n"))
-    state_ = state_.astype(np.uint64)
-    states, first, place = np.unique(state_, return_index=True, return_inverse=True)
-    counts = np.add.reduceat(n, first) if len(first) else np.zeros(0, np.int64)
-    kinds = np.bincount(place, minlength=len(states))
+def tree_of(keys: np.ndarray, n: np.ndarray, depth: int) -> SuffixTree:
+    """The tree of the given rows: each a state * 256 + letter, in order, with its count."""
+    states, first, place = np.unique(keys >> np.uint64(8), return_index=True, return_inverse=True)
+    counts = np.add.reduceat(n, first) if len(first) else n
+    return SuffixTree(depth, states, counts, np.bincount(place, minlength=len(states)), place.astype(np.int64) * 256 + (keys & np.uint64(255)).astype(np.int64), n)
+
+
+def common_enough(keys: np.ndarray, n: np.ndarray, least_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of states seen `least_count` times, and of the empty state."""
+    tree = tree_of(keys, n, 0)
+    stays = ((tree.counts >= least_count) | (tree.states >> np.uint64(48) == 0))[tree.followers >> 8]
+    return keys[stays], n[stays]
+
+
+def grow(keys: np.ndarray, n: np.ndarray, depth: int, least_gain: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a subtree without states of which the followers tell less than `least_gain` nats more than the shorter state's, unless a longer one needs them.
+
+    The rows must hold every shorter state of each state; those of up to SHORT letters always stay.
+    """
+    tree = tree_of(keys, n, depth)
+    states, place, letter = tree.states, tree.followers >> 8, tree.followers & 255
     level = (states >> np.uint64(48)).astype(np.int64)
     shorter = np.where(level > 0, level - 1, 0).astype(np.uint64)
     parent = np.searchsorted(states, ((states & np.uint64((1 << 48) - 1)) >> np.uint64(8)) | (shorter << np.uint64(48)))
-    key = place.astype(np.int64) * 256 + letter.astype(np.int64)
-    above = parent[place].astype(np.int64) * 256 + letter.astype(np.int64)
-    p, q = n / counts[place], n[np.minimum(np.searchsorted(key, above), len(key) - 1)] / counts[parent[place]]
-    gain = np.bincount(place, n * np.log(p / q), len(states))
-    keep = (gain >= least_gain) | (level == 0)
-    for d in range(depth, 0, -1):
+    p, q = n / tree.counts[place], n[np.searchsorted(tree.followers, parent[place] * 256 + letter)] / tree.counts[parent[place]]
+    keep = (np.bincount(place, n * np.log(p / q), len(states)) >= least_gain) | (level <= SHORT)
+    for d in range(depth, SHORT, -1):
         keep[parent[keep & (level == d)]] = True
-    new = np.cumsum(keep) - 1
-    rows_ = keep[place]
-    return SuffixTree(depth, states[keep], counts[keep], kinds[keep], new[place[rows_]].astype(np.int64) * 256 + letter[rows_].astype(np.int64), n[rows_])
+    return keys[keep[place]], n[keep[place]]
+
+
+def subtrees(batches: Iterable[pa.RecordBatch], size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`key` and `n` of rows in order of `root`, about `size` at a time, with all rows of a root together."""
+    held: list[pa.RecordBatch] = []
+    count, least = 0, size
+
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["key"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= least:
+            table = pa.Table.from_batches(held)
+            root = table["root"].to_numpy()
+            cut = int(np.searchsorted(root, root[-1]))
+            if cut:
+                yield columns(table.slice(0, cut))
+            held, count = table.slice(cut).to_batches(), table.num_rows - cut
+            least = max(size, 2 * count)
+    if count:
+        yield columns(pa.Table.from_batches(held))
 
 
 def added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,18 +170,41 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], list
 
 @dataclass
 class LanguageModel:
-    """The tree, and the word counts it stands beside: all of them as a table, the common ones at hand."""
+    """The tree and the word counts it stands beside: all of both as tables, the common ones at hand."""
 
-    tree: SuffixTree
+    depth: int
+    short: tuple[np.ndarray, np.ndarray]  # rows of the states of up to SHORT letters
+    tree: DataFrame  # root, key and n of all longer states' rows
     tokens: int
     vocabulary: int
     ends: int
     word_counts: DataFrame
-    common: tuple[np.ndarray, np.ndarray]
+    common_words: tuple[np.ndarray, np.ndarray]
+    common_grams: tuple[np.ndarray, np.ndarray]
+
+
+def log10_of(grams: DataFrame, tree: DataFrame, short: tuple[np.ndarray, np.ndarray], depth: int) -> DataFrame:
+    """key and value: the log10 probability of the last letter of each gram in `key`; grams must be distinct."""
+    sent = grams.sparkSession.sparkContext.broadcast(short)
+
+    def searched(batches):
+        keys, times = sent.value
+        for key, n in subtrees(batches):
+            wanted, own = np.sort(key[n == 0]), np.flatnonzero(n)
+            own = own[np.argsort(key[own])]
+            if len(wanted):
+                found = tree_of(np.concatenate([keys, key[own]]), np.concatenate([times, n[own]]), depth).log10(wanted)
+                yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(found)], ["key", "value"])
+
+    wanted = grams.select(F.shiftright("key", 8 * (depth - SHORT)).alias("root"), "key", F.lit(0).cast("long").alias("n"))
+    return tree.union(wanted).repartition("root").sortWithinPartitions("root").mapInArrow(searched, "key long, value double")
 
 
-def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain: float = 10.0) -> LanguageModel:
-    """Counts words and letters of all `docs` and grows the tree. Null texts are empty; no documents give a uniform model."""
+def train(docs: DataFrame, depth: int = 6, least_count: int = 5, least_gain: float = 10.0, word_share: float = 2e-6, gram_share: float = 1e-7) -> LanguageModel:
+    """Counts words and letters of all `docs` and grows the tree. Null texts are empty; no documents give a uniform model.
+
+    `depth` is 3 to 6. The two shares say which words and grams are common enough to be at hand; they don't change any score.
+    """
     spec = pa.schema([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int64())])
 
     def counted(batches):
@@ -161,11 +217,7 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain
                     continue
                 keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
                 del parts
-                # Letters are counted for every shorter state too, one length at a time to bound memory.
-                levels = [None] if word else range(depth + 1)
-                for d in levels:
-                    k, m = (keys, n) if d is None else added(state(keys, d, depth) << np.uint64(8) | (keys & np.uint64(255)), n)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), word)), pa.array(k.view(np.int64)), pa.array(m)], schema=spec)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], schema=spec)
 
         for _, found in blocks(batches):
             ends += len(found)
@@ -181,14 +233,44 @@ def train(docs: DataFrame, depth: int = 6, least_share: float = 2e-6, least_gain
     sums = stored(docs.select("text").mapInArrow(counted, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     total = {r["word"]: r for r in sums.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
     n = {k: total[k]["n"] if k in total else 0 for k in (True, False, None)}
-    n[False] //= depth + 1  # every letter is counted once for each length of state
-    by_state = sums.where("not word").select(F.expr("shiftrightunsigned(key, 8)").alias("state"), F.expr("key & 255").alias("letter"), "n")
-    common = by_state.groupBy("state").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, least_share * n[False])).select("state")
-    found = by_state.join(common, "state").toArrow()
-    tree = grow({k: found[k].to_numpy() for k in found.column_names}, depth, least_gain)
+    grams_ = sums.where("not word").select(F.shiftright("key", 8 * (depth - SHORT)).alias("root"), "key", "n")
+    found = grams_.groupBy(F.shiftright("root", 8).alias("state"), F.expr("key & 255").alias("letter")).agg(F.sum("n").alias("n")).toArrow()
+    last = (found["state"].to_numpy().astype(np.uint64) << np.uint64(8)) | found["letter"].to_numpy().astype(np.uint64)
+    levels = [added(state(last, d, SHORT) << np.uint64(8) | (last & np.uint64(255)), found["n"].to_numpy()) for d in range(SHORT + 1)]
+    short = common_enough(np.concatenate([k for k, _ in levels]), np.concatenate([m for _, m in levels]), least_count)
+    sent = docs.sparkSession.sparkContext.broadcast(short)
+
+    def grown(batches):
+        for gram, times in subtrees(batches):
+            levels = [added(state(gram, d, depth) << np.uint64(8) | (gram & np.uint64(255)), times) for d in range(SHORT + 1, depth + 1)]
+            keys, m = common_enough(np.concatenate([k for k, _ in levels]), np.concatenate([m for _, m in levels]), least_count)
+            keys, m = grow(np.concatenate([sent.value[0], keys]), np.concatenate([sent.value[1], m]), depth, least_gain)
+            keys, m = keys[len(sent.value[0]) :], m[len(sent.value[0]) :]
+            level = keys >> np.uint64(56)
+            root = ((keys & np.uint64((1 << 56) - 1)) >> np.uint64(8)) >> (np.uint64(8) * (level - np.uint64(SHORT + 1)))
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (root, keys, m)], ["root", "key", "n"])
+
+    tree = stored(grams_.repartition("root").sortWithinPartitions("root").mapInArrow(grown, "root long, key long, n long"), "tree")
+    common = log10_of(grams_.where(F.col("n") >= max(1, gram_share * n[False])).select("key"), tree, short, depth).toArrow().sort_by("key")
     word_counts = sums.where("word").select("key", "n")
-    top = word_counts.where(F.col("n") >= max(1, least_share * n[True])).toArrow().sort_by("key")
-    return LanguageModel(tree, n[True] + n[None], (total[True]["kinds"] if True in total else 0) + (n[None] > 0), n[None], word_counts, (top["key"].to_numpy().astype(np.int64), top["n"].to_numpy().astype(np.int64)))
+    top = word_counts.where(F.col("n") >= max(1, word_share * n[True])).toArrow().sort_by("key")
+    return LanguageModel(
+        depth,
+        short,
+        tree,
+        n[True] + n[None],
+        (total[True]["kinds"] if True in total else 0) + (n[None] > 0),
+        n[None],
+        word_counts,
+        (top["key"].to_numpy().astype(np.int64), top["n"].to_numpy().astype(np.int64)),
+        (common["key"].to_numpy().astype(np.uint64), common["value"].to_numpy()),
+    )
+
+
+def placed(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is in `keys`, which are in order, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -198,43 +280,57 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with a token's count c, N tokens and V different ones in training; n_known of them have c > 0.
     """
     kind = docs.schema["doc_id"].dataType
-    rare = pa.struct([("key", pa.int64()), ("n", pa.int32())])
-    spec = pa.schema([("doc_id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(rare))])
-    sent = docs.sparkSession.sparkContext.broadcast((model.tree, model.common, model.ends))
+    rare = pa.struct([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int32())])
+    spec = pa.schema([("doc_id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("letters", pa.float64()), ("rare", pa.list_(rare))])
+    sent = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_grams, model.ends))
+    depth = model.depth
 
     def scored(batches):
-        tree, (keys, times), ends = sent.value
+        (keys, times), (known, value), ends = sent.value
         logs = np.log10(times + 1.0)
         for block, found in blocks(batches):
-            gram, owner = grams([letters(ws, tree.depth) for ws in found], tree.depth)
+            gram, owner = grams([letters(ws, depth) for ws in found], depth)
             place, kinds = pd.factorize(gram)
             order = np.argsort(kinds)
-            logs_of = np.empty(len(kinds))
-            logs_of[order] = tree.log10(kinds[order])
-            total = np.bincount(owner, logs_of[place], len(found))
+            at, hit = placed(kinds[order], known)
+            logs_of = np.full(len(kinds), np.nan)
+            logs_of[order[hit]] = value[at[hit]]
+            each = logs_of[place]
+            seldom = np.isnan(each)
+            total = np.bincount(owner[~seldom], each[~seldom], len(found))
+            of, key = owner[seldom], gram[seldom]
+            order = np.lexsort((key, of))
+            of, key = of[order], key[order]
+            first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (of[1:] != of[:-1])))) if len(key) else np.zeros(0, np.int64)
+            n_of, of, key = np.diff(first, append=len(key)), of[first], key[first].view(np.int64)
+            bounds = np.searchsorted(of, np.arange(len(found) + 1))
             n_common, common, rest = [], [], []
-            for ws in found:
+            for i, ws in enumerate(found):
                 own, n = np.unique(word_hashes(ws).view(np.int64), return_counts=True)
-                at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-                hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+                at, hit = placed(own, keys)
                 n_common.append(int(n[hit].sum()) + (ends > 0))
                 common.append(float((n[hit] * logs[at[hit]]).sum() + np.log10(ends + 1)))
-                rest.append((own[~hit], n[~hit].astype(np.int32)))
-            offsets = np.cumsum([0, *(len(k) for k, _ in rest)], dtype=np.int32)
-            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate([x[i] for x in rest])) for i in (0, 1)], fields=list(rare))
+                mine = slice(bounds[i], bounds[i + 1])
+                is_word = np.arange((~hit).sum() + bounds[i + 1] - bounds[i]) < (~hit).sum()
+                rest.append((is_word, np.concatenate([own[~hit], key[mine]]), np.concatenate([n[~hit], n_of[mine]]).astype(np.int32)))
+            offsets = np.cumsum([0, *(len(k) for k, _, _ in rest)], dtype=np.int32)
+            triples = pa.StructArray.from_arrays([pa.array(np.concatenate([x[i] for x in rest])) for i in range(3)], fields=list(rare))
             columns = [[r["doc_id"] for r in block], [len(ws) + 1 for ws in found], n_common, common, total]
             arrays = [pa.array(c, t) for c, t in zip(columns, spec.types, strict=False)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(pa.array(offsets), pairs, type=spec.types[-1])], schema=spec)
+            yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(pa.array(offsets), triples, type=spec.types[-1])], schema=spec)
 
-    shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, score double, rare array<struct<key: long, n: int>>"
+    shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, letters double, rare array<struct<word: boolean, key: long, n: int>>"
     each = stored(docs.select("doc_id", "text").mapInArrow(scored, shape), "scored")
-    seldom = each.select("doc_id", F.inline("rare")).join(model.word_counts.withColumnRenamed("n", "c"), "key")
-    seldom = seldom.groupBy("doc_id").agg(F.sum("n").alias("n_seldom"), F.sum(F.col("n") * F.log10(F.col("c") + 1.0)).alias("seldom"))
+    rest = each.select("doc_id", F.inline("rare"))
+    word_logs = model.word_counts.select(F.lit(True).alias("word"), "key", F.log10(F.col("n") + 1.0).alias("value"))
+    gram_logs = log10_of(rest.where("not word").select("key").distinct(), model.tree, model.short, depth).select(F.lit(False).alias("word"), "key", "value")
+    seldom = rest.join(word_logs.union(gram_logs), ["word", "key"]).groupBy("doc_id")
+    seldom = seldom.agg(*(F.sum(F.when(F.col("word") == word, x)).alias(name) for word, x, name in ((True, F.col("n"), "n_seldom"), (True, F.col("n") * F.col("value"), "seldom"), (False, F.col("n") * F.col("value"), "seldom_letters"))))
     whole = each.drop("rare").join(seldom, "doc_id", "left")
     return whole.select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
         (F.col("common") + F.coalesce("seldom", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.vocabulary + 1)))).alias("word_score"),
-        "score",
+        (F.col("letters") + F.coalesce("seldom_letters", F.lit(0.0))).alias("score"),
     )

@@ -94,14 +94,29 @@ def test_probabilities(make_docs, odd_texts, prose):
         assert r["score"] < 0
 
 
-def test_followers_sum_to_one(make_docs, prose):
-    import numpy as np
-
-    tree = language_model.train(make_docs([prose(200, 1, 50)]), least_gain=1.0).tree
-    before = language_model.grams([language_model.letters(language_model.words(prose(5, 1, 50)), tree.depth)], tree.depth)[0]
-    for g in before[:10]:
-        every = (g >> np.uint64(8) << np.uint64(8)) + np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** tree.log10(every)).sum(), 1, rel_tol=1e-9)
+def test_followers_sum_to_one(spark, make_docs, prose):
+    model = language_model.train(make_docs([prose(200, 1, 50)]), least_gain=1.0)
+    before = language_model.grams([language_model.letters(language_model.words(prose(5, 1, 50)), model.depth)], model.depth)[0]
+    every = {int(g) >> 8 << 8 | letter for g in before[:10] for letter in range(256)}
+    found = language_model.log10_of(spark.createDataFrame([(g,) for g in every], "key long"), model.tree, model.short, model.depth).collect()
+    sums = Counter()
+    for r in found:
+        sums[r["key"] >> 8] += 10 ** r["value"]
+    assert len(found) == len(every) and all(math.isclose(s, 1, rel_tol=1e-9) for s in sums.values())
+
+
+def test_long_states_stay_however_much_text_there_is(spark, make_docs):
+    text = "xxxxxy" * 36
+    probe, much = make_docs([text]), spark.range(1, 21).selectExpr("id AS doc_id", "repeat('a', 1000000) AS text", "id AS n")
+    alone, among = (language_model.scores(probe, language_model.train(docs)).first()["score"] for docs in (probe, probe.union(much)))
+    assert among > alone - 8
+
+
+def test_scores_do_not_depend_on_what_is_at_hand(make_docs, prose):
+    docs = make_docs([*(prose(80, i, 200) for i in range(30)), "quite other words"])
+    models = [language_model.train(docs.where("doc_id < 20"), least_gain=1.0, word_share=s, gram_share=s) for s in (0.0, 1e-3, 1.0)]
+    first, *others = ({r["doc_id"]: (r["word_score"], r["score"]) for r in language_model.scores(docs, m).collect()} for m in models)
+    assert all(math.isclose(a, b, rel_tol=1e-9) for other in others for i in first for a, b in zip(first[i], other[i], strict=True))
 
 
 def test_empty_tables(make_docs):
