@@ -31,16 +31,26 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅοαικνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTXIJSoaiknptuxABEZHIKMNOPTYX", strict=True))
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 NUMBER = "|".join(DIGITS)
-# Disguises, each with a name; a match is rewritten as a whole. Spelled digits count from four in a row.
+# Disguised signs of an address: in brackets or spoken.
+AT = r"(?:\s*(?:\[\s*(?:at|@)\s*\]|\(\s*(?:at|@)\s*\)|\{\s*(?:at|@)\s*\})\s*|\s+at\s+)"
+DOT = r"(?:\s*(?:\[\s*(?:dot|\.)\s*\]|\(\s*(?:dot|\.)\s*\)|\{\s*(?:dot|\.)\s*\})\s*|\s+dot\s+)"
+SIGN = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
+# Disguises, each with a name; a match is rewritten as a whole. Each sign of an address can be plain or disguised.
+# A name of 64 letters, the most there can be, has at most 32 dots. Spelled digits count from four in a row.
 DISGUISE = re.compile(
-    rf"""(?P<at>\s*(?:\[\s*(?:at|@)\s*\]|\(\s*(?:at|@)\s*\)|\{{\s*(?:at|@)\s*\}})\s*)
-    |(?P<dot>\s*(?:\[\s*(?:dot|\.)\s*\]|\(\s*(?:dot|\.)\s*\)|\{{\s*(?:dot|\.)\s*\}})\s*)
-    |(?P<spoken>(?<![\w@.])[\w.+-]+(?:\s+dot\s+[\w+-]+)*\s+at\s+[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*\s+dot\s+[\w-]+(?!\w))
+    rf"""(?P<address>(?<![\w@.%+-])[\w.%+-]++(?:{DOT}[\w.%+-]++){{0,32}}+(?:@|{AT})[\w-]++(?:(?:\.|{DOT})[\w-]++)++)
     |(?P<digits>(?<!\w)(?:plus[\s-]+)?(?:{NUMBER})(?:[\s,.-]+(?:{NUMBER}|dot|point)){{3,}}(?!\w))""",
     re.IGNORECASE | re.VERBOSE,
 )
-# What every disguise has: a bracketed sign, the word "dot", or two spelled digits in a row.
-HINT = re.compile(rf"[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\bdot\b|\b(?:{NUMBER})[\s,.-]+(?:{NUMBER})\b", re.IGNORECASE)
+# What every disguise has: a bracketed sign, the word "dot", "at" before a host, or two spelled digits in a row.
+HINT = re.compile(rf"[\[({{]\s*(?:at|@|dot|\.)\s*[\])}}]|\bdot\b|\bat\s+[\w-]++\.\w|\b(?:{NUMBER})[\s,.-]+(?:{NUMBER})\b", re.IGNORECASE)
+# "at" is also said of web sites and before a sentence without a space: "see us at example.com", "at noon.Then".
+SITE = re.compile(
+    r"(?:us|me|him|her|them|it|is|are|was|were|be|been|look|looking|available|found|hosted|located|published|posted|site|website|page|online|"
+    r"here|there|more|out|up|live|now|read|see|buy|shop|order|register|apply|work|works|working|worked|met|and|or|that|this|one)\s+at\s.*"
+    r"|.*\.(?![a-z]{2,}\Z|[A-Z]{2,}\Z)[^.]*",
+    re.DOTALL,
+)
 WORD = re.compile(r"\w+|\s+|[^\w\s]+")
 
 
@@ -97,9 +107,15 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def disguised(address: str) -> bool:
+    """Whether signs of the address are disguised, and it isn't likely a web site after the word "at"."""
+    signs = [m[0].strip().lower() for m in SIGN.finditer(address)]
+    return bool(signs) and not (signs == ["at"] and SITE.fullmatch(address))
+
+
 def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without disguises, with the source start and end of each character; None if there are none."""
-    matches = list(DISGUISE.finditer(text)) if HINT.search(text) else []
+    matches = [m for m in DISGUISE.finditer(text) if m["digits"] or disguised(m[0])] if HINT.search(text) else []
     if not matches and not STRANGE.search(text):
         return None
     out: list[str] = []
@@ -118,18 +134,17 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     for m in matches:
         copy(at, m.start())
         at = m.end()
-        if m.lastgroup in ("at", "dot"):
-            put("@" if m.lastgroup == "at" else ".", *m.span())
+        if m["address"]:
+            done = m.start()
+            for sign in SIGN.finditer(text, m.start(), m.end()):
+                copy(done, sign.start())
+                put("@" if sign["at"] else ".", *sign.span())
+                done = sign.end()
+            copy(done, m.end())
             continue
-        words = [(w[0], m.start() + w.start(), m.start() + w.end()) for w in WORD.finditer(m[0])]
-        for word, start, end in words:
-            low = word.lower()
-            if m.lastgroup == "digits":
-                put({"plus": "+", "dot": ".", "point": "."}.get(low, DIGITS.get(low, "")), start, end)
-            elif low in ("at", "dot"):
-                put("@" if low == "at" else ".", start, end)
-            elif not word.isspace():
-                copy(start, end)
+        for w in WORD.finditer(m[0]):
+            low = w[0].lower()
+            put({"plus": "+", "dot": ".", "point": "."}.get(low, DIGITS.get(low, "")), m.start() + w.start(), m.start() + w.end())
     copy(at, len(text))
     return "".join(out), starts, ends
 

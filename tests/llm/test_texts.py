@@ -45,6 +45,18 @@ def test_personal_data_plain_and_disguised():
     assert found("We met at noon, one or two of us. The dot is blue.") == ([], [])
 
 
+# The addresses are made up.
+def test_each_sign_of_an_address_can_be_disguised():
+    for at in ("@", " at ", " [at] ", "(at)", " AT "):
+        for dot in (".", " dot ", " [dot] ", "(.)"):
+            for local in ("jo", f"jo{dot}ann"):
+                address = f"{local}{at}mail{dot}example{dot}com"
+                plain, added = pii.all_spans(f"Write to: {address}, or call.")
+                assert [(k, a, b) for k, a, b in plain + added] == [("email", 10, 10 + len(address))], address
+    for text in ("See us at example.com.", "We met at noon.Then we left.", "It is hosted at example.com", "Be there at 10.30 or call"):
+        assert pii.all_spans(text) == ([], []), text
+
+
 def test_masking(make_docs, odd_texts):
     texts = [*odd_texts, "é a@b.co, c (at) d.com."]
     out = [r["text"] for r in pii.masked(make_docs(texts)).orderBy("doc_id").collect()]
