@@ -73,6 +73,33 @@ def test_license_notices(make_docs, odd_texts):
     assert text[rows[0]["start"] : rows[0]["end"]] == "Released under the MIT license"
 
 
+def test_licenses_are_told_apart_and_parts_reported():
+    templates = licenses.Templates(licenses.NOTICES)
+
+    def found(text):
+        return [(x["license"], round(x["coverage"], 2)) for x in licenses.notices_in(text, templates, 0.8, 4)]
+
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    for name, kind, version in (("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"), ("AGPL-3.0", "Affero General Public License", "3")):
+        assert found(gnu.format(kind, version)) == [(name, 1.0)]
+    lines = {
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+        "CC-BY-3.0": "Licensed under CC BY 3.0.",
+        "CC0-1.0": "Licensed under CC0 1.0",
+        "MPL-2.0": "Released under the Mozilla Public License 2.0",
+        "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0",
+        "ISC": "Licensed under the ISC License",
+        "GPL-2.0": "Licensed under the GNU General Public License v2",
+    }
+    for name, line in lines.items():
+        assert [x for x, _ in found(line)] == [name], line
+    mit = max((w for name, w in zip(templates.names, templates.words, strict=True) if name == "MIT"), key=len)
+    mit = [w.decode() for w in mit]
+    half = len(mit) // 2
+    assert found(" ".join(mit[:half])) == [("MIT", round(half / len(mit), 2))]
+    assert found(" ".join([*mit[:half], *(f"x{i}" for i in range(20)), *mit[half:]])) == [("MIT", 1.0)]
+
+
 # Rude words stand in for abuse; the group names are neutral in themselves.
 def test_toxicity_is_learned_from_insults_not_from_groups(spark, make_docs, prose, odd_texts):
     texts, toxic = [], []
