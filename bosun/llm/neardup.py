@@ -151,6 +151,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
 
 
 def one_of_each(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
-    """The rows of `docs`, all columns kept, that have the smallest doc_id of their group."""
-    kept = near_duplicates(docs, percent, size).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of `docs`, all columns kept, that have the smallest doc_id of their group.
+
+    Rows equal in doc_id and text are reduced to one. Rows without a doc_id belong to no group and are all kept.
+    """
+    found = near_duplicates(docs.where("doc_id IS NOT NULL"), percent, size).where("doc_id = component_id")
+    kept = stored(found.groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
+    once = docs.join(kept.where("_rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(repeated).union(docs.where("doc_id IS NULL"))

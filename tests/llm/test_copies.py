@@ -50,6 +50,12 @@ def test_one_of_each_keeps_columns_and_clean_documents(make_docs, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_keeps_rows_without_id_and_one_of_equal_rows(spark, prose):
+    rows = [(1, prose(60, 1)), (1, prose(60, 1)), (2, prose(60, 2)), (3, prose(60, 1)), (4, None), (4, None), (None, prose(60, 3)), (None, prose(60, 1))]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame([rows[i] for i in (0, 2, 4, 6, 7)], "doc_id long, text string").collect())
+
+
 def test_repeats_equal_brute_force(make_docs, odd_texts, prose):
     shared = prose(50, 9)
     texts = [*odd_texts, f"{prose(40, 1)} {shared} {prose(30, 2)}", f"{shared} {prose(10, 3)}", f"{prose(34, 4)} x {prose(34, 4)}", prose(300, 5), f"{prose(36, 6)} y {prose(36, 6)}"]
