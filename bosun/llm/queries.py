@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm import bitplanes, decontaminate, language_model, licenses, neardup, packing, pii, quality, repeats, toxicity
+from bosun.llm import (
+    bitplanes,
+    decontaminate,
+    language_model,
+    lexical,
+    licenses,
+    lines,
+    neardup,
+    packing,
+    pii,
+    quality,
+    repeats,
+    toxicity,
+)
 from bosun.llm.words import remainder
 
 
@@ -120,3 +133,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice in the documents, with its coverage and place."""
     return licenses.license_notices(table(spark, root, "documents"))
+
+
+def common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten documents or more hold: how many went, and a digest of what is left."""
+    found = lines.without_common_lines(table(spark, root, "documents"), min_docs=10, min_chars=1)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each test item's words best."""
+    return lexical.search(lexical.index(table(spark, root, "documents")), table(spark, root, "benchmark"), top=50)
