@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,45 +42,52 @@ def line_keys(text: Column, min_chars: int = 1) -> Column:
 class LineRuns:
     """How many documents hold each line, in levels of sorted runs (key, docs).
 
-    A line is common once `enough` documents hold it. `fanout` runs of a level are merged into one of the next. Merged runs
-    leave the catalog, but their files stay until the folder that holds them is cleared.
+    A line is common once `enough` documents hold it. A level is one table that up to `fanout` runs are added to; a full level is
+    merged into a run of the next. Merged levels leave the catalog, but their files stay until the folder that holds them is cleared.
     """
 
     def __init__(self, spark: SparkSession, enough: int, fanout: int = 4):
         self.spark, self.enough, self.fanout = spark, enough, fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[str]] = []
+        self.levels: list[Level] = []
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch: one row per document, `keys` with the hashes of its lines."""
         counts = keys.select(F.explode(F.array_distinct("keys")).alias("key")).where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("docs"))
-        for run in self._runs():
-            counts = counts.join(run.where(F.col("docs") >= self.enough), "key", "left_anti")
+        for level in self.levels:
+            if level.runs:
+                counts = counts.join(self.spark.table(level.table).where(F.col("docs") >= self.enough), "key", "left_anti")
         self._write(counts, 0)
 
     def common(self) -> DataFrame:
         """Keys of the lines that enough documents hold."""
-        return self._merged(self._runs()).where(F.col("docs") >= self.enough).select("key")
+        runs = self.spark.read.schema("key long, docs long").parquet(*(level.path for level in self.levels if level.runs))
+        return summed(runs).where(F.col("docs") >= self.enough).select("key")
 
-    def _runs(self) -> list[DataFrame]:
-        return [self.spark.table(name) for level in self.levels for name in level]
+    def _write(self, counts: DataFrame, number: int) -> None:
+        if number == len(self.levels):
+            self.levels.append(self._new_level())
+        level = self.levels[number]
+        counts.write.mode("append").bucketBy(self.buckets, "key").sortBy("key").option("path", level.path).saveAsTable(level.table)
+        level.runs += 1
+        if level.runs == self.fanout:
+            self._write(summed(self.spark.table(level.table)), number + 1)
+            self.spark.sql(f"DROP TABLE {level.table}")
+            self.levels[number] = self._new_level()
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, runs).groupBy("key").agg(F.sum("docs").alias("docs"))
+    def _new_level(self) -> Level:
+        return Level(f"line_runs_{uuid.uuid4().hex}", scratch_path(self.spark, "line-runs"))
 
-    def _write(self, counts: DataFrame, level: int) -> None:
-        name = f"line_run_{uuid.uuid4().hex}"
-        path = scratch_path(self.spark, f"line-run-{level}")
-        counts.write.bucketBy(self.buckets, "key").sortBy("key").option("path", path).saveAsTable(name)
-        if level == len(self.levels):
-            self.levels.append([])
-        full = self.levels[level]
-        full.append(name)
-        if len(full) == self.fanout:
-            self._write(self._merged([self.spark.table(run) for run in full]), level + 1)
-            for run in full:
-                self.spark.sql(f"DROP TABLE {run}")
-            full.clear()
+
+@dataclass
+class Level:
+    table: str
+    path: str
+    runs: int = 0
+
+
+def summed(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("key").agg(F.sum("docs").alias("docs"))
 
 
 def without_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, fanout: int = 4) -> DataFrame:
@@ -94,9 +101,10 @@ def without_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1
     doc_id, text_hash = F.col("row.doc_id"), F.xxhash64("row.text")
     rows = docs.select(F.struct("*").alias("row"))
     keyed = rows.select(doc_id.alias("doc_id"), text_hash.alias("text_hash"), line_keys(F.col("row.text"), min_chars).alias("keys"))
+    keyed = keyed.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches)).cast("int"))
     path = scratch_path(spark, "line-keys")
-    keyed.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches)).cast("int")).write.partitionBy("batch").parquet(path)
-    keyed = spark.read.parquet(path)
+    keyed.write.partitionBy("batch").parquet(path)
+    keyed = spark.read.schema(keyed.schema).parquet(path)
 
     runs = LineRuns(spark, min_docs, fanout)
     for batch in range(batches):

@@ -17,6 +17,7 @@ from bosun.llm import (
     licenses,
     lines,
     neardup,
+    negatives,
     packing,
     pii,
     quality,
@@ -144,3 +145,13 @@ def common_lines(spark: SparkSession, root: str) -> DataFrame:
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that fit each test item's words best."""
     return lexical.search(lexical.index(table(spark, root, "documents")), table(spark, root, "benchmark"), top=50)
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Ten hard negatives for the five best positives of every hundredth vector.
+
+    Every seventh vector gets the next label, so that some close neighbours count as negatives.
+    """
+    vectors = table(spark, root, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)

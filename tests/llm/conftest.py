@@ -34,3 +34,15 @@ ODD = [None, "", " \n\t ", "one", "x" * 50_000, "a " * 3000, "é漢 字 \x1c b"
 @pytest.fixture(scope="session")
 def odd_texts():
     return ODD
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """Writes tables as <name>.parquet below a new folder and returns it, for the functions of `bosun.llm.queries`."""
+
+    def write(**tables):
+        for name, df in tables.items():
+            df.write.parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+
+    return write
