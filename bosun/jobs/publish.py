@@ -15,6 +15,7 @@ from bosun.jobs import common
 from bosun.plans import membership, refresh
 from bosun.session import scratch_path
 from bosun.sinks import reports as sink
+from bosun.sinks.tables import PartitionedTable
 from bosun.sources.orders import scan_orders
 from bosun.sources.reports import scan_report as read_published
 from bosun.sources.tables import read_table
@@ -52,7 +53,7 @@ def scan_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the membership report for every year, then read one year back."""
     rows = _memberships_by_year(spark, root)
     path = scratch_path(spark, "memberships")
-    sink.publish_partitioned(rows, path, ["year"])
+    PartitionedTable(spark, path, rows.drop("year").schema).replace(rows)
     back = read_published(spark, path, rows.schema, year=common.ORDER_YEAR)
     return back.select("order_no", "primary_email", "secondary_email", "year")
 

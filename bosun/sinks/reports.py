@@ -1,10 +1,9 @@
 """Publishing reports: year-partitioned Parquet tables and sorted text exports.
 
-A published report is a Parquet table partitioned by `year` (and, for
-rosters and ledgers, a second key such as the class). Replacing a year
-overwrites exactly that partition folder; other years are never touched.
-An empty result still replaces the year: Spark writes an empty file with
-the schema, so the year reads back with no rows.
+A yearly report is a `PartitionedTable`: replacing a year writes new files and
+then moves the table's pointer, so readers never see half a report. Read it with
+`bosun.sources.reports.scan_report`. Rosters and ledgers are Parquet
+tables partitioned by year and destination.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bosun.session import scratch_path
+from bosun.sinks.tables import PartitionedTable
 
 
 def partition_path(path: str, **keys: object) -> str:
@@ -28,25 +28,18 @@ def overwrite_report(rows: DataFrame, path: str, year: int, year_column: str = "
 
     `rows` may carry `year_column`; only rows of that year are written, and
     the column is stored as the partition key. Writing the same rows twice
-    gives the same table. A report that fails to build or write leaves the
-    published year as it was.
+    gives the same table. A job that fails or is killed at any point leaves the
+    published year as it was, also when the new one has no rows.
     """
     data = rows.where(F.col(year_column) == year).drop(year_column) if year_column in rows.columns else rows
-    spark = data.sparkSession
-    staged_path = scratch_path(spark, "staged")
-    data.write.parquet(staged_path)  # whatever fails, fails before the published year is touched
-    staged = spark.read.schema(data.schema).parquet(staged_path)
-    if staged.isEmpty():
-        staged.write.mode("overwrite").parquet(partition_path(path, **{year_column: year}))
-    else:  # the new files replace the year only once all are written
-        publish_partitioned(staged.withColumn(year_column, F.lit(year)), path, [year_column])
-    return published_count(spark, path, year, year_column)
+    table = PartitionedTable(data.sparkSession, path, data.schema, year_column)
+    table.replace(data.withColumn(year_column, F.lit(year)), [year])
+    return table.read([year]).count()
 
 
 def published_count(spark: SparkSession, path: str, year: int, year_column: str = "year") -> int:
     """Rows currently published for a year (0 when the year or the report does not exist)."""
-    part = partition_path(path, **{year_column: year})
-    return spark.read.schema("published boolean").parquet(part).count() if path_exists(spark, part) else 0
+    return PartitionedTable(spark, path, T.StructType([]), year_column).read([year]).count()
 
 
 def publish_partitioned(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -112,19 +105,22 @@ def append_report_rows(rows: DataFrame, path: str, batch_id: int, partition_by:
     )
 
 
-def wide_column_names(pairs: Sequence[tuple[str | None, int]]) -> list[str]:
+def wide_column_names(pairs: Sequence[tuple[str | None, int]], taken: Sequence[str] = ()) -> list[str]:
     """Column names for (question, occurrence) pairs: the question, `question (k)` when asked again.
 
-    Names that would still clash (a question literally called `Boat (2)`
-    next to a repeated `Boat`) get a further ` [n]` so no answer is lost.
+    Names that would still clash with each other or with the columns `taken` (a question literally called `Boat (2)`
+    next to a repeated `Boat`, `Boat name` next to `Boat Name`) get a further ` [n]` so no answer is lost. Upper
+    and lower case don't make a difference to Spark.
     """
     names: list[str] = []
+    used = {name.lower() for name in taken}
     for question, occurrence in pairs:
         base = question if question is not None else ""
         name = base if occurrence == 1 else f"{base} ({occurrence})"
         candidate, n = name, 2
-        while candidate in names:
+        while candidate.lower() in used:
             candidate, n = f"{name} [{n}]", n + 1
+        used.add(candidate.lower())
         names.append(candidate)
     return names
 

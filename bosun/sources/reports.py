@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bosun.sinks.reports import path_exists
+from bosun.sinks.tables import PartitionedTable
 
 
 def scan_report(spark: SparkSession, path: str, schema: T.StructType, year: int | None = None, year_column: str = "year") -> DataFrame:
@@ -15,9 +14,5 @@ def scan_report(spark: SparkSession, path: str, schema: T.StructType, year: int
     `schema` is the published schema including the partition column, so
     reading never infers types and an unpublished report still has columns.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if year is not None:
-        df = df.where(F.col(year_column) == year)
-    return df
+    columns = T.StructType([f for f in schema.fields if f.name != year_column])
+    return PartitionedTable(spark, path, columns, year_column).read(None if year is None else [year]).select(*schema.names)
