@@ -10,6 +10,10 @@ a whole table). Its output goes below `out`:
 Each folder is written whole for its batch id, so running a batch again
 (after a failure, or a replayed micro-batch) replaces its own output and
 never doubles lines; earlier batches are never rewritten.
+
+Two indexes hold the ids of all stored lines (`line_ids/`) and of all decided deliveries
+(`decided/`) in buckets. A batch looks up its own ids in their buckets,
+so it never scans the line table or past outcomes.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from bosun import schemas
 from bosun.operators import ingest as ops
 from bosun.session import checkpoint_root
 from bosun.sinks.reports import partition_path, path_exists
+from bosun.sinks.tables import KeyedTable
 from bosun.sources import webhooks
 
 LINE_SCHEMA = T.StructType(list(schemas.ORDER_LINES.fields) + [T.StructField("event_id", T.LongType())])
@@ -44,6 +49,20 @@ class IngestTables:
 
     spark: SparkSession
     out: str
+    buckets: int = 64
+
+    def index(self, name: str, key: str, kind: T.DataType) -> KeyedTable:
+        """Keys with the batch that stored them."""
+        schema = T.StructType([T.StructField(key, kind), T.StructField("batch_id", T.LongType())])
+        return KeyedTable(self.spark, f"{self.out.rstrip('/')}/{name}", schema, key, self.buckets)
+
+    @property
+    def line_ids(self) -> KeyedTable:
+        return self.index("line_ids", "id", T.StringType())
+
+    @property
+    def decided(self) -> KeyedTable:
+        return self.index("decided", "event_id", T.LongType())
 
     def _read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         path = f"{self.out.rstrip('/')}/{name}"
@@ -60,6 +79,10 @@ class IngestTables:
     def outcomes(self, before: int | None = None) -> DataFrame:
         return self._read("outcomes", OUTCOME_SCHEMA, before)
 
+    def written(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """What one batch has written."""
+        return self.spark.read.schema(schema).parquet(partition_path(f"{self.out.rstrip('/')}/{name}", batch_id=batch_id))
+
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(partition_path(f"{self.out.rstrip('/')}/{name}", batch_id=batch_id))
 
@@ -70,21 +93,29 @@ def append_order_lines(
     stored: DataFrame,
     out: str,
     batch_id: int = 0,
+    buckets: int = 64,
 ) -> IngestTables:
     """Decide and store one batch of raw order deliveries.
 
-    `stored` is the line table the batch appends to; lines appended by
-    earlier batches below `out` count as stored too. Deliveries already
-    decided by an earlier batch (same event_id) are skipped.
+    `stored` is the line table the batch appends to; its ids are indexed by the
+    first batch and it isn't read again. Lines appended by earlier batches below
+    `out` count as stored too. Deliveries already decided by an earlier batch
+    (same event_id) are skipped.
     """
     checkpoint_root(spark)
-    tables = IngestTables(spark, out)
-    fresh = webhooks.unseen_deliveries(raw, tables.outcomes(before=batch_id))
-    decoded = webhooks.decode_order_webhooks(fresh)
-    stored_ids = stored.select("id").unionByName(tables.appended(before=batch_id).select("id"))
-    outcomes, lines = ops.insert_deliveries(decoded, stored_ids, cut_lineage=lambda df: df.checkpoint())
+    tables = IngestTables(spark, out, buckets)
+    if not tables.line_ids.table.partitions():
+        tables.line_ids.create(stored.select("id", F.lit(-1).cast("long").alias("batch_id")))
+    earlier = F.col("batch_id") < batch_id  # a batch that runs again doesn't meet itself
+    fresh = webhooks.unseen_deliveries(raw, tables.decided.rows_of(raw).where(earlier))
+    decoded = webhooks.decode_order_webhooks(fresh).checkpoint()
+    batch_ids = decoded.where("accepted").select(F.explode("order.lineItems.id").alias("id")).where("id IS NOT NULL")
+    outcomes, lines = ops.insert_deliveries(decoded, tables.line_ids.rows_of(batch_ids).where(earlier), cut_lineage=lambda df: df.checkpoint())
     tables.write("lines", lines.select(*LINE_SCHEMA.fieldNames()), batch_id)
     tables.write("outcomes", outcomes.select(*OUTCOME_SCHEMA.fieldNames()), batch_id)
     rejects = fresh.join(decoded.where(~F.col("accepted")).select("event_id"), "event_id", "left_semi")
     tables.write("rejects", rejects, batch_id)
+    for index, rows in ((tables.line_ids, tables.written("lines", LINE_SCHEMA, batch_id)), (tables.decided, tables.written("outcomes", OUTCOME_SCHEMA, batch_id))):
+        new = rows.select(index.key, F.lit(batch_id).cast("long").alias("batch_id"))
+        index.change(new, lambda held, new=new: held.where(earlier).union(new))
     return tables

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from bosun import schemas
 
 _CORRUPT = "_corrupt_record"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def decoded_body(body: Column | str = "body", flag: Column | str = "isBase64Encoded") -> Column:
@@ -52,8 +53,8 @@ def is_json_object(text: Column) -> Column:
     A parser stops at the end of the first value, so the text is read inside a list, where more values show,
     and inside an object, where a bracket too many does.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    inside = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), f"body string, {_CORRUPT} string", {"columnNameOfCorruptRecord": _CORRUPT})
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), f"body string, {_CORRUPT} string", _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
     whole = inside.getField("body").isNotNull() & inside.getField(_CORRUPT).isNull()
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(listed) == 1) & whole, F.lit(False))
 
@@ -80,7 +81,7 @@ def parse_order_body(text: Column) -> Column:
             return value.try_cast("double").try_cast(kind.simpleString())
         return value if isinstance(kind, T.StringType) else value.try_cast(kind.simpleString())
 
-    return typed(F.from_json(text, loose(schemas.ORDER_DOCUMENT)), schemas.ORDER_DOCUMENT)
+    return typed(F.from_json(text, loose(schemas.ORDER_DOCUMENT), _STRICT), schemas.ORDER_DOCUMENT)
 
 
 def decode_order_webhooks(raw: DataFrame) -> DataFrame:

@@ -14,14 +14,18 @@ partition (so a replayed batch replaces its own output):
   (`year=`, `class_name=`); the class and combined ledgers are two
   projections of it, so both are appended in one write
 
-and keeps two tables up to date:
+and keeps these tables up to date:
 
 * `state/`   - per booking id, the latest scheduled, canceled and value-setting
-  event keys seen so far, with that version. Batches take turns between two
-  folders, so the state before the batch stays readable until it is done
+  event keys seen so far, with that version, in buckets of ids
+* `seen/`    - the ids of all settled events, in buckets as well
 * `rosters/` - the live bookings by year and destination (the class roster, or
-  'Reservations' for bookings without forms). Only rosters that the batch
-  touches are written, with their members' status of that moment
+  'Reservations' for bookings without forms), with their members' status of
+  the last write
+
+A batch reads and writes the buckets of its own bookings and events and the
+rosters that it touches. Everything else keeps its files, so a batch costs
+what it holds and not what is stored.
 
 The state is a set of per-id maxima. Maxima do not depend on how events
 were batched or on late arrivals, so the published state equals the batch
@@ -46,6 +50,7 @@ from bosun.plans import bookings as plan
 from bosun.session import checkpoint_root
 from bosun.sinks import reports as sink
 from bosun.sinks.reports import partition_path, path_exists
+from bosun.sinks.tables import KeyedTable
 from bosun.sources import webhooks
 from bosun.streaming.orders import read_deliveries
 
@@ -78,6 +83,8 @@ EVENT_SCHEMA = T.StructType(
         STATE_SCHEMA["version"],
     ]
 )
+SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
+PLACE_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("destination", T.StringType())])
 LEDGER_SCHEMA = (
     "event_id bigint, order_id bigint, name string, email string, phone string, type string, class_name string, order_placed string, "
     "list_price string, amount_paid string, paid string, year int, action string, member_status string"
@@ -90,6 +97,15 @@ class BookingTables:
 
     spark: SparkSession
     out: str
+    buckets: int = 64
+
+    @property
+    def state(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("state"), STATE_SCHEMA, "appointment_id", self.buckets)
+
+    @property
+    def seen(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("seen"), SEEN_SCHEMA, "event_id", self.buckets)
 
     def path(self, name: str) -> str:
         return f"{self.out.rstrip('/')}/{name}"
@@ -115,56 +131,50 @@ class BookingTables:
         rejected = waiting.select("event_id", "appointment_id", "action", F.lit(None).cast("boolean").alias("has_forms"), F.lit("rejected").alias("route"))
         return settled.unionByName(rejected)
 
-    def events(self, batch_id: int) -> DataFrame | None:
-        """The enriched events of a batch, if they were written to the end."""
-        path = partition_path(self.path("events"), batch_id=batch_id)
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(path) if path_exists(self.spark, f"{path}/_SUCCESS") else None
-
-    def state_slot(self, batch_id: int) -> str:
-        return partition_path(self.path("state"), slot=batch_id % 2)
-
-    def state_snapshot(self, before: int | None = None) -> DataFrame:
-        """The merged state after the batch before `before` (after the last one when None)."""
-        full = T.StructType([*STATE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-        slots = [self.state_slot(n) for n in ((0, 1) if before is None else (before - 1,))]
-        slots = [s for s in slots if path_exists(self.spark, s)]
-        if not slots:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        rows = self.spark.read.schema(full).parquet(*slots)
-        last = rows.agg(F.max("batch_id")).first()[0] if before is None else before - 1
-        return rows.where(F.col("batch_id") == last).drop("batch_id")
+    def finished(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+        """What a batch has written to a table, if it was written to the end."""
+        path = partition_path(self.path(name), batch_id=batch_id)
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, f"{path}/_SUCCESS") else None
 
     def live_state(self) -> DataFrame:
         """Live bookings of the latest merged state, with their versions."""
-        return ops.state_rows(self.state_snapshot().where(ops.is_live()))
+        return ops.state_rows(self.state.read().where(ops.is_live()))
 
     def ledger(self) -> DataFrame:
         return self.read("ledger", T.StructType.fromDDL(LEDGER_SCHEMA)).drop("batch_id")
 
-    def publish(self, live: DataFrame, touched: DataFrame, members: DataFrame) -> None:
-        """Rewrite the rosters named in `touched` (year, destination) from the live bookings; others keep their files."""
-        touched = touched.distinct().checkpoint()
-        on = [F.col("r.year").eqNullSafe(F.col("t.year")), F.col("r.destination").eqNullSafe(F.col("t.destination"))]
-        rosters = plan.published_rosters(live, members)
-        rows = rosters.alias("r").join(F.broadcast(touched).alias("t"), on, "left_semi").checkpoint()
-        sink.publish_partitioned(rows, self.path("rosters"), ["year", "destination"])
+    def publish(self, changed: DataFrame, ids: DataFrame, touched: DataFrame, members: DataFrame) -> None:
+        """Bring the rosters named in `touched` up to date: `changed` has the live ones of the bookings `ids`, others stay in them."""
+        new = plan.published_rosters(changed, members)
+        keys = ("year", "destination")
+        places = touched.collect()  # as many as the batch has rosters
+        rows = new
+        if path_exists(self.spark, self.path("rosters")):
+            named = [F.col(k).isin([p[k] for p in places if p[k] is not None]) | F.col(k).isNull() for k in keys]  # prunes the folders
+            held = self.spark.read.schema(new.schema).parquet(self.path("rosters")).where(named[0] & named[1])
+            on = [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+            held = held.alias("r").join(F.broadcast(touched).alias("t"), on, "left_semi")
+            held = held.join(ids.withColumnRenamed("appointment_id", "order_id"), "order_id", "left_anti").drop("member_status")
+            rows = ops.verify_membership(held, members).unionByName(new)
+        rows = rows.checkpoint()
+        sink.publish_partitioned(rows, self.path("rosters"), keys)
         # A roster that lost its last booking has no rows to replace its old ones with, so it is emptied by name.
-        for gone in touched.alias("r").join(rows.select("year", "destination").distinct().alias("t"), on, "left_anti").collect():
-            keys = {k: "__HIVE_DEFAULT_PARTITION__" if v is None else v for k, v in gone.asDict().items()}
-            rows.drop("year", "destination").limit(0).write.mode("overwrite").parquet(partition_path(self.path("rosters"), **keys))
+        for gone in set(places) - set(rows.select(*keys).distinct().collect()):
+            values = {k: "__HIVE_DEFAULT_PARTITION__" if v is None else v for k, v in gone.asDict().items()}
+            rows.drop(*keys).limit(0).write.mode("overwrite").parquet(partition_path(self.path("rosters"), **values))
 
 
 def batch_events(tables: BookingTables, raw: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
     """Decode and enrich the batch's new deliveries and those still waiting, once, and keep the result."""
-    if (done := tables.events(batch_id)) is not None:
+    if (done := tables.finished("events", EVENT_SCHEMA, batch_id)) is not None:
         return done
     tried = raw.select(*schemas.WEBHOOK.names).unionByName(tables.rejects(before=batch_id))
-    fresh = webhooks.unseen_deliveries(tried, tables.read("routes", ROUTE_SCHEMA, before=batch_id)).checkpoint()
+    fresh = webhooks.unseen_deliveries(tried, tables.seen.rows_of(tried)).checkpoint()
     decoded = webhooks.decode_schedule_webhooks(fresh).checkpoint()
     enriched = ops.enrich_events(decoded, versions_of(decoded, versions))
     events = fresh.join(decoded.drop("received_at"), "event_id").join(enriched.select("event_id", "found", "version"), "event_id", "left")
     tables.write("events", events.select(*EVENT_SCHEMA.names), batch_id)
-    return tables.events(batch_id)
+    return tables.finished("events", EVENT_SCHEMA, batch_id)
 
 
 def versions_of(decoded: DataFrame, versions: DataFrame) -> DataFrame:
@@ -173,30 +183,33 @@ def versions_of(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     return versions.join(broadcast_if_small(ids), "id", "left_semi")
 
 
-def sync_batch(spark: SparkSession, raw: DataFrame, versions: DataFrame, members: DataFrame, out: str, batch_id: int) -> BookingTables:
+def sync_batch(spark: SparkSession, raw: DataFrame, versions: DataFrame, members: DataFrame, out: str, batch_id: int, buckets: int = 64) -> BookingTables:
     """Apply one batch of raw booking deliveries (events already settled earlier are skipped)."""
     checkpoint_root(spark)
-    tables = BookingTables(spark, out)
+    tables = BookingTables(spark, out, buckets)
     rows = batch_events(tables, raw, versions, batch_id)
     enriched = rows.where("valid").select("event_id", "received_at", "action", "appointment_id", "found", "version")
     events = plan.BookingEvents(rows.select("event_id", "received_at", "valid", "action", "appointment_id"), enriched, versions)
-    tables.write("routes", plan.routes(events).where("route <> 'rejected' or appointment_id is null"), batch_id)
+    settled = plan.routes(events).where("route <> 'rejected' or appointment_id is null")
+    tables.write("routes", settled, batch_id)
+    settled = tables.finished("routes", ROUTE_SCHEMA, batch_id).select("event_id")
+    tables.seen.change(settled, lambda held: held.union(settled).distinct())
     rejected = rows.where("not valid or not found").select(*schemas.WEBHOOK.names)
     tables.write("rejects", rejected.join(tables.rejects(before=batch_id).select("event_id"), "event_id", "left_anti"), batch_id)
 
     members = members.checkpoint()
     sink.append_report_rows(plan.ledger_rows(events, members), tables.path("ledger"), batch_id, ["year", "class_name"])
 
-    # Only the batch's own bookings are merged; the others' state is copied as it is.
-    ids = broadcast_if_small(enriched.where("found").select("appointment_id").distinct())
-    before = tables.state_snapshot(before=batch_id)
-    old = before.join(ids, "appointment_id", "left_semi")
-    new = ops.merge_states(old.unionByName(ops.state_keys(enriched.where("found")))).checkpoint()
-    merged = before.join(ids, "appointment_id", "left_anti").unionByName(new)
-    merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(tables.state_slot(batch_id))
-
-    places = [plan.locate_appointments(ops.state_rows(state.where(ops.is_live()))).drop("id") for state in (old, new)]
-    tables.publish(tables.live_state(), places[0].union(places[1]), members)
+    found = enriched.where("found")
+    ids = found.select("appointment_id").distinct().checkpoint()
+    old = tables.state.rows_of(ids)
+    new = ops.merge_states(old.unionByName(ops.state_keys(found))).checkpoint()
+    if (touched := tables.finished("touched", PLACE_SCHEMA, batch_id)) is None:  # once the state has changed, the old places are lost
+        places = [plan.locate_appointments(ops.state_rows(state.where(ops.is_live()))).drop("id") for state in (old, new)]
+        tables.write("touched", places[0].union(places[1]).distinct(), batch_id)
+        touched = tables.finished("touched", PLACE_SCHEMA, batch_id)
+    tables.state.change(ids, lambda held: held.join(ids, "appointment_id", "left_anti").unionByName(new))
+    tables.publish(ops.state_rows(new.where(ops.is_live())), ids, touched, members)
     return tables
 
 
@@ -209,9 +222,13 @@ def start_booking_sync(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Start the booking sync stream over deliveries landing in `landing`.
 
+    `buckets` is the number that new tables of ids are dealt into: more of them
+    make a batch's share of a large table smaller.
+
     `read_versions` and `read_members` (year, email) are called for every
     micro-batch, so that bookings and members that land while the stream runs are
     seen. Let `read_members` read a published table where the stream runs all day.
@@ -219,7 +236,7 @@ def start_booking_sync(
     checkpoint_root(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sync_batch(spark, batch, read_versions(), read_members(), out, batch_id)
+        sync_batch(spark, batch, read_versions(), read_members(), out, batch_id, buckets)
 
     writer = read_deliveries(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -233,7 +250,7 @@ def replay_table(
     """Land a table of deliveries as files and run the sync stream over them to the end."""
     landing = f"{out.rstrip('/')}/landing"
     deliveries.write.mode("overwrite").parquet(landing)
-    query = start_booking_sync(spark, landing, read_versions, read_members, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint")
+    query = start_booking_sync(spark, landing, read_versions, read_members, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint", buckets=8)
     query.awaitTermination()
     return BookingTables(spark, f"{out.rstrip('/')}/tables")
 

@@ -32,11 +32,12 @@ def start_order_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Start the ingest stream; results go below `out` (see `IngestTables`)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_order_lines(spark, batch, stored, out, batch_id)
+        append_order_lines(spark, batch, stored, out, batch_id, buckets)
 
     writer = read_deliveries(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -53,6 +54,6 @@ def replay_table(spark: SparkSession, deliveries: DataFrame, stored: DataFrame,
     """Land a table of deliveries as files and run the ingest stream over them to the end."""
     landing = f"{out.rstrip('/')}/landing"
     deliveries.write.mode("overwrite").parquet(landing)
-    query = start_order_ingest(spark, landing, stored, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint")
+    query = start_order_ingest(spark, landing, stored, f"{out.rstrip('/')}/tables", f"{out.rstrip('/')}/checkpoint", buckets=8)
     query.awaitTermination()
     return ReplayRun(spark, f"{out.rstrip('/')}/tables")

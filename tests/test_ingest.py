@@ -11,6 +11,7 @@ import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bosun import schemas
 from bosun.plans.ingest import IngestTables, append_order_lines
@@ -61,7 +62,7 @@ def sequential(items, stored_ids):
 
 
 def run_batch(spark, tmp_path, items, stored_ids):
-    tables = append_order_lines(spark, deliveries_df(spark, items), stored_table(spark, stored_ids), str(tmp_path / uuid.uuid4().hex))
+    tables = append_order_lines(spark, deliveries_df(spark, items), stored_table(spark, stored_ids), str(tmp_path / uuid.uuid4().hex), buckets=4)
     outcomes = {r.event_id: (r.status, r.reason, r.lines_stored) for r in tables.outcomes().collect()}
     appended = {r.id for r in tables.appended().collect()}
     return outcomes, appended
@@ -105,7 +106,7 @@ def test_missing_modified_on_is_rejected(spark, tmp_path):
     )
     decoded = webhooks.decode_order_webhooks(raw).first()
     assert (decoded.accepted, decoded.has_modified_on, decoded.line_count) == (True, False, 1)
-    tables = append_order_lines(spark, raw, stored_table(spark, []), str(tmp_path / "out"))
+    tables = append_order_lines(spark, raw, stored_table(spark, []), str(tmp_path / "out"), buckets=4)
     assert [(r.status, r.reason) for r in tables.outcomes().collect()] == [(500, "missing_key")]
 
 
@@ -118,11 +119,11 @@ def test_stream_restart_neither_loses_nor_doubles_lines(spark, tmp_path):
         df.where(f"event_id = {eid}").write.mode("append").parquet(str(landing))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stored = stored_table(spark, [])
-    q = start_order_ingest(spark, str(landing), stored, out, ckpt, max_files_per_trigger=2)
+    q = start_order_ingest(spark, str(landing), stored, out, ckpt, max_files_per_trigger=2, buckets=4)
     q.awaitTermination()
     # Same rows again, landed once more as a retried delivery of event 3.
     df.where("event_id = 3").write.mode("append").parquet(str(landing))
-    q = start_order_ingest(spark, str(landing), stored, out, ckpt, max_files_per_trigger=2)
+    q = start_order_ingest(spark, str(landing), stored, out, ckpt, max_files_per_trigger=2, buckets=4)
     q.awaitTermination()
     tables = IngestTables(spark, out)
     outcomes = {r.event_id: (r.status, r.reason) for r in tables.outcomes().collect()}
@@ -144,3 +145,27 @@ def test_decode_order_bodies_base64_and_broken(spark):
     ]
     got = {r.event_id: (r.accepted, r.order_number, r.line_count) for r in webhooks.decode_order_webhooks(spark.createDataFrame(rows, schemas.WEBHOOK)).collect()}
     assert got == {1: (True, "11", 1), 2: (False, None, None), 3: (False, None, None), 4: (True, "9", 0)}
+
+
+def delivery(event_id: int, text: str, day: int = 1) -> dict:
+    return {"event_id": event_id, "received_at": dt.datetime(2026, 9, day, tzinfo=UTC), "isBase64Encoded": False, "body": text}
+
+
+def test_single_quoted_text_is_no_json(spark):
+    raw = spark.createDataFrame([delivery(1, "{'orderNumber':'1'}"), delivery(2, '{"orderNumber":"it\'s"}')], schemas.WEBHOOK)
+    assert {r.event_id: (r.accepted, r.order_number) for r in webhooks.decode_order_webhooks(raw).collect()} == {1: (False, None), 2: (True, "it's")}
+
+
+def test_later_batches_meet_stored_ids_through_the_index(spark, tmp_path):
+    out = str(tmp_path / "out")
+    unread = stored_table(spark, []).withColumn("id", F.raise_error(F.lit("the line table was read")).cast("string"))
+
+    def run(batch_id, orders, stored):
+        raw = [delivery(10 * batch_id + n, body(number, ids), 1 + batch_id) for n, (number, ids) in enumerate(orders.items())]
+        tables = append_order_lines(spark, spark.createDataFrame(raw, schemas.WEBHOOK), stored, out, batch_id, buckets=4)
+        return {r.order_number: r.reason for r in tables.outcomes().where(F.col("batch_id") == batch_id).collect()}
+
+    assert run(0, {"a": ["x", "y"]}, stored_table(spark, ["s"])) == {"a": None}
+    assert run(1, {"b": ["y", "z"]}, unread) == {"b": "duplicate_id"}
+    for _ in range(2):  # a batch that runs again doesn't meet its own lines
+        assert run(2, {"c": ["z"], "d": ["s"]}, unread) == {"c": None, "d": "duplicate_id"}

@@ -15,7 +15,7 @@ from bosun.plans import bookings as plan
 from bosun.plans import refresh
 from bosun.sinks import reports as sink
 from bosun.sources.reports import scan_report
-from bosun.streaming.bookings import BookingTables, start_booking_sync
+from bosun.streaming.bookings import BookingTables, start_booking_sync, sync_batch
 from builders import appointment, at, webhook
 from tables import data_dir
 
@@ -81,9 +81,9 @@ def test_booking_stream_equals_batch_after_restart(spark, tmp_path):
     # First half of the deliveries, one stream run, then the rest and a restart from the checkpoint.
     raw.where(F.to_date("received_at") < F.lit(cut)).repartition(3).write.mode("append").parquet(str(landing))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1, buckets=4).awaitTermination()
     raw.where(F.to_date("received_at") >= F.lit(cut)).repartition(2).write.mode("append").parquet(str(landing))
-    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, str(landing), lambda: versions, lambda: members, out, ckpt, max_files_per_trigger=1, buckets=4).awaitTermination()
 
     tables = BookingTables(spark, out)
     events = plan.booking_events(raw, versions)
@@ -104,7 +104,7 @@ def test_booking_stream_publishes_rosters_and_ledger_destinations(spark, tmp_pat
     landing = str(tmp_path / "landing")
     raw.repartition(2).write.parquet(landing)
     out = str(tmp_path / "out")
-    start_booking_sync(spark, landing, lambda: versions, lambda: members, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    start_booking_sync(spark, landing, lambda: versions, lambda: members, out, str(tmp_path / "ckpt"), max_files_per_trigger=1, buckets=4).awaitTermination()
     tables = BookingTables(spark, out)
     events = plan.booking_events(raw, versions)
     want = {(r.year, r.destination, r.row_count) for r in plan.destination_counts(plan.live_state(events)).collect()}
@@ -129,6 +129,7 @@ def test_bookings_and_members_that_land_later_are_picked_up(spark, tmp_path):
             lambda: spark.createDataFrame(members, "year int, email string"),
             out,
             ckpt,
+            buckets=4,
         ).awaitTermination()
         tables = BookingTables(spark, out)
         rosters = {(r.order_id, r.destination, r.member_status) for r in spark.read.parquet(tables.path("rosters")).collect()}
@@ -287,3 +288,25 @@ def test_refresh_goes_on_without_a_feed_and_keeps_years_apart(spark, tmp_path):
     refresh.refresh_year(*feeds, 2026, out)
     assert sink.published_count(spark, f"{out}/memberships", 2025) == first[1].row_count
     assert sink.published_count(spark, f"{out}/memberships", 2026) > 0
+
+
+def test_a_batch_leaves_the_buckets_of_other_bookings_alone(spark, tmp_path):
+    # Bookings and events are made up for the test.
+    versions = spark.createDataFrame([appointment(i, at(1), forms=[[("Sailor", "Kit")]]) for i in range(40)], schemas.APPOINTMENTS)
+    members = spark.createDataFrame([], "year int, email string")
+    out = str(tmp_path / "out")
+
+    def sync(batch_id, *events):
+        return sync_batch(spark, spark.createDataFrame(list(events), schemas.WEBHOOK), versions, members, out, batch_id, buckets=16)
+
+    def current(table):
+        return {str(p) for p in table.table.partitions().values()}
+
+    sync(0, *[webhook(i, at(2), f"action=scheduled&id={i}") for i in range(40)])
+    tables = BookingTables(spark, out)
+    state, seen = current(tables.state), current(tables.seen)
+    for _ in range(2):  # the second time stands for a batch that runs again after a failure
+        sync(1, webhook(100, at(3), "action=canceled&id=7"))
+        assert len(current(tables.state) - state) == len(current(tables.seen) - seen) == 1
+        assert {r.id for r in tables.live_state().collect()} == set(range(40)) - {7}
+        assert spark.read.parquet(tables.path("rosters")).count() == 39
