@@ -32,6 +32,9 @@ MOORING_NAMES: tuple[str, ...] = (
 # Exact product name of the mooring service add-on.
 MOORING_SERVICE = "Mooring Services"
 
+# Accounts that many people buy through, such as the club's counter: they say nothing about who belongs together.
+SHARED_ACCOUNTS: tuple[str, ...] = ("frontdesk@example.org",)
+
 # Product lists used by the yearly reports.
 ORDER_REPORT_PRODUCTS: tuple[str, ...] = MEMBERSHIP_SUFFIXES + MOORING_NAMES
 MOORING_REPORT_PRODUCTS: tuple[str, ...] = MOORING_NAMES + (MOORING_SERVICE,)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bosun import schemas
 from bosun.jobs import common
 from bosun.operators import entries, filters
-from bosun.plans import directory
+from bosun.plans import directory, line_refresh
+from bosun.session import scratch_path
+from bosun.sinks.tables import KeyedTable
 
 PHONE_LABELS = ("Home Phone", "Cell Phone", "Emergency Contact Phone")
 
@@ -74,3 +78,13 @@ def distinct_directory_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct nested-directory rows with how many raw rows each stands for."""
     return directory.distinct_directory_rows(common.orders(spark, root), common.LINE_YEAR, "")
 
+
+
+def refresh_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bring a table of the stored lines up to date with the order feed, and return it with what was done to each order."""
+    path = scratch_path(spark, "order-lines")
+    table = KeyedTable(spark, path, schemas.ORDER_LINES, "order_number", buckets=16)
+    table.create(common.lines(spark, root))
+    done = line_refresh.refresh_order_lines(table, common.orders(spark, root), f"{path}-skipped")
+    lines = table.read().join(done, "order_number", "left").withColumn("change", F.coalesce("change", F.lit("kept")))
+    return lines.select("id", "order_number", "modified_on", "fulfillment_status", "product_name", "quantity", "unit_price_paid", "grand_total", "change")

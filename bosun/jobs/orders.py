@@ -9,7 +9,7 @@ from bosun import config
 from bosun.functions import dates, forms
 from bosun.jobs import common
 from bosun.operators import entries, filters, orders as order_ops, sets
-from bosun.plans import membership
+from bosun.plans import households, membership
 from bosun.session import scratch_path
 from bosun.sources import orders as order_sources
 
@@ -223,3 +223,18 @@ def lookup_primary_name(spark: SparkSession, root: str) -> DataFrame:
 def renewal_summary(spark: SparkSession, root: str) -> DataFrame:
     """Members per year with how many returned from the year before and renew the year after."""
     return membership.renewal_summary(common.orders(spark, root))
+
+
+def member_households(spark: SparkSession, root: str) -> DataFrame:
+    """Every email named on membership orders with its household."""
+    return households.member_households(common.orders(spark, root))
+
+
+def mooring_renewals(spark: SparkSession, root: str) -> DataFrame:
+    """What became of last year's moorings."""
+    return households.mooring_renewals(common.orders(spark, root), common.ORDER_YEAR)
+
+
+def lapsed_member_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """A contact for every member who did not renew."""
+    return membership.lapsed_member_contacts(common.orders(spark, root), common.ORDER_YEAR, common.EARLIER_YEARS)

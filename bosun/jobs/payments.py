@@ -73,3 +73,8 @@ def refund_ledger(spark: SparkSession, root: str) -> DataFrame:
 def processor_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     """Charges, refunds, fees and payouts per month with opening and closing balance."""
     return payments.processor_monthly_statement(common.balance(spark, root))
+
+
+def membership_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each membership order of the report year was paid, declined, voided or refunded."""
+    return payments.membership_payment_status(common.orders(spark, root), common.commerce(spark, root), refund_ledger(spark, root), common.ORDER_YEAR)

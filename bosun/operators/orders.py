@@ -342,7 +342,7 @@ def parse_orders(
     last 'Home Phone' (membership) or 'Phone' (mooring) answer in line
     order, and the home address the last 'Primary Address' answer if any,
     else the billing address. Missing text is ''. Keeps `id` and the raw
-    `customerEmail` and `modifiedOn` for later joins.
+    `customerEmail` and `modifiedOn` (as wall clock and as instant) for later joins.
 
     `flags` adds one boolean column per named product list (has a line
     ending with one of them), so several reports can share one parse.
@@ -389,6 +389,7 @@ def parse_orders(
         F.col("id"),
         F.col("customerEmail").alias("customer_email"),
         dates.iso_wall_clock("modifiedOn").alias("modified_on"),
+        dates.iso_instant("modifiedOn").alias("modified_at"),
         *flag_cols,
     )
 

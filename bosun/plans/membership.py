@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bosun import config
-from bosun.functions import dates
+from bosun.functions import dates, text
 from bosun.operators import filters, orders as order_ops, sets
 from bosun.sinks import reports as sink
+from bosun.sinks.tables import PartitionedTable
 from bosun.sources.reports import scan_report
 
 WHO = (
@@ -186,7 +187,8 @@ def publish_non_renewals(orders: DataFrame, year: int, earlier_years: Iterable[i
     published.
     """
     history = membership_history(orders, earlier_years)
-    sink.publish_partitioned(history.drop("customer_email"), f"{out.rstrip('/')}/membership_history", ["order_year"])
+    history = history.drop("customer_email")
+    PartitionedTable(orders.sparkSession, f"{out.rstrip('/')}/membership_history", history.drop("order_year").schema, "order_year").replace(history)
     lapsed = non_renewed_members(orders, year, earlier_years)
     path = f"{out.rstrip('/')}/non_renewed"
     sink.overwrite_report(lapsed.withColumn("year", F.lit(year)), path, year)
@@ -214,3 +216,39 @@ def renewal_summary(orders: DataFrame, suffixes: Iterable[str] = config.MEMBERSH
         F.count("_was_member").alias("returning_members"),
         F.count("_renews").alias("renewed_next_year"),
     )
+
+
+def lapsed_member_contacts(orders: DataFrame, year: int, earlier_years: Iterable[int]) -> DataFrame:
+    """How to reach each member of `earlier_years` who bought nothing in `year`: one row per buyer email.
+
+    Name, address and phone come from the buyer's latest order after the last membership order, if there is one without a
+    membership; what it lacks, and the cell phone, come from the membership order.
+    """
+    parsed = order_ops.parse_orders(orders_of_years(orders, earlier_years), config.MEMBERSHIP_SUFFIXES, include_moorings=False)
+    lapsed = sets.exclude_customers(parsed, current_buyers(orders, year))
+    kept = F.struct("order_no", "year", "primary_name", "home_address", "home_phone", "cell_phone", "modified_at")
+    members = lapsed.groupBy("primary_email").agg(F.max_by(kept, F.struct("modified_at", "id")).alias("m"))
+
+    b = F.col("billingAddress")
+    address = text.format_address(b["address1"], b["address2"], b["city"], b["state"], b["postalCode"])
+    others = orders.where(~order_ops.has_line_ending_with(config.MEMBERSHIP_SUFFIXES)).select(
+        text.blank("customerEmail").alias("primary_email"),
+        F.struct(dates.iso_instant("modifiedOn").alias("at"), "id").alias("version"),
+        F.struct(F.col("orderNumber").alias("order_no"), text.full_name(b["firstName"], b["lastName"]).alias("name"), address.alias("address"), text.strip_space(b["phone"]).alias("phone")).alias("c"),
+    )
+    later = others.join(members.select("primary_email", F.col("m.modified_at").alias("_since")), "primary_email").where(F.col("version.at") > F.col("_since"))
+    contacts = later.groupBy("primary_email").agg(F.max_by("c", "version").alias("c"))
+
+    def either(contact: str, member: str) -> Column:
+        return F.when(text.strip_space(contact) != "", F.col(contact)).otherwise(F.col(member))
+
+    return members.join(contacts, "primary_email", "left").select(
+        "primary_email",
+        F.col("m.order_no").alias("membership_order_no"),
+        F.col("m.year").alias("membership_year"),
+        F.col("c.order_no").alias("contact_order_no"),
+        either("c.name", "m.primary_name").alias("name"),
+        either("c.address", "m.home_address").alias("address"),
+        either("c.phone", "m.home_phone").alias("phone"),
+        F.col("m.cell_phone").alias("cell_phone"),
+    )

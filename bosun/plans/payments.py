@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from bosun import config, schemas
 from bosun.functions import dates, money, text
+from bosun.operators import filters
+from bosun.operators import orders as order_ops
 
 
 def _first_payment() -> Column:
@@ -253,3 +255,24 @@ def processor_monthly_statement(movements: DataFrame, zone: str = "UTC") -> Data
     closing = F.sum("net").over(Window.orderBy("month")).cast(money.MONEY_TYPE)
     whole = whole.withColumn("closing_balance", closing).withColumn("opening_balance", (F.col("closing_balance") - F.col("net")).cast(money.MONEY_TYPE))
     return whole.select("month", "opening_balance", *kinds, "other", "fees", "net", "closing_balance")
+
+
+def membership_payment_status(orders: DataFrame, transactions: DataFrame, refunds: DataFrame, year: int) -> DataFrame:
+    """Whether each membership order of `year` was paid: one row per order with its total and what was refunded in any year.
+
+    `refunds` is a `refund_ledger`. An order's latest payment record counts. Status: 'unpaid' (no record or payment), 'voided', 'declined',
+    'refunded' (in full) or 'paid'.
+    """
+    members = order_ops.parse_orders(filters.filter_modified_year(orders, year), config.MEMBERSHIP_SUFFIXES)
+    record = F.struct("voided", "paymentGatewayError", (F.size("payments") > 0).alias("paid"))
+    latest = transactions.groupBy(F.col("salesOrderId").alias("id")).agg(F.max_by(record, F.struct(dates.iso_instant("modifiedOn"), record)).alias("p"))
+    back = refunds.where("order_id IS NOT NULL").groupBy(F.col("order_id").alias("id")).agg(F.sum("refund_amount").cast(money.MONEY_TYPE).alias("refunded"))
+    joined = members.join(latest, "id", "left").join(back, "id", "left").withColumn("refunded", F.coalesce("refunded", F.lit(0).cast(money.MONEY_TYPE)))
+    status = (
+        F.when(F.col("p").isNull() | ~F.col("p.paid"), "unpaid")
+        .when(F.col("p.voided"), "voided")
+        .when(F.col("p.paymentGatewayError") != "", "declined")
+        .when((F.col("refunded") > 0) & (F.col("refunded") >= F.col("price")), "refunded")
+        .otherwise("paid")
+    )
+    return joined.select("order_no", "primary_email", F.col("price").alias("total"), "refunded", status.alias("status"))
