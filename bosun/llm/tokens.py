@@ -13,6 +13,8 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Lock, Thread
+from time import monotonic, sleep
 
 SPACE_RUN = re.compile(r" (?=\s|\Z)")
 # A Latin word and at most one mark behind it: the split pattern makes " word" and the mark of it.
@@ -33,8 +35,10 @@ def tokenizer_text(path: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def encoder(spec: str) -> Encoder:
-    """The process's encoder: tasks that share a Python worker share its known words."""
-    return Encoder(spec)
+    """The process's encoder: tasks that share a Python worker share its known words, which go once no task needs them."""
+    made = Encoder(spec)
+    Thread(target=made.forget_when_idle, daemon=True).start()
+    return made
 
 
 class Encoder:
@@ -52,6 +56,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.room = room
+        self.lock = Lock()
+        self.used = monotonic()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
@@ -60,7 +66,21 @@ class Encoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def forget_when_idle(self, seconds: float = 3) -> None:
+        """Frees the known words whenever nothing was encoded for some seconds, so that later stages have the memory."""
+        while True:
+            sleep(seconds)
+            with self.lock:
+                if monotonic() - self.used > seconds:
+                    self.known, self.older = {}, {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        with self.lock:
+            out = self._encode(texts)
+            self.used = monotonic()
+            return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [self.parts(t or "") for t in texts]
         first = self._plain([p.pop(0) for p in cut])
         if len(self.known) > self.room:
