@@ -95,7 +95,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of undisguised finds, by kind, then start; offsets count code points."""
     found = [("email", a, b) for a, b in emails(text)] if "@" in text else []
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if len(m[0]) >= 13 and 13 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
