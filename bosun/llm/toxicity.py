@@ -108,7 +108,7 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.nda
     return w, b
 
 
-def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_features: int = 20_000, least_seen: int = 8) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, least_seen: int = 8) -> ToxicityModel:
     """Fits the classifier on labelled documents; `labels` has doc_id and toxic (0 or 1).
 
     At most `most_documents` labelled documents are used, an even sample by a hash of the id, so what reaches the
@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, most
         yield pa.RecordBatch.from_pydict({"feature": list(seen), "n": list(seen.values())}, schema=pa.schema([("feature", pa.string()), ("n", pa.int64())]))
 
     counts = sample.where("toxic = 1").mapInArrow(toxic_features, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= least_seen).orderBy(F.desc("n"), "feature").limit(most_features).toArrow()["feature"].to_pylist()
+    common = counts.where(F.col("n") >= least_seen).orderBy("feature").toArrow()["feature"].to_pylist()
     number = {f: i for i, f in enumerate([*common, *sorted(SWAPS.keys() - set(common))])}
     both = pa.struct([("said", pa.list_(pa.int32())), ("swapped", pa.list_(pa.int32()))])
     schema = pa.schema([("toxic", pa.int32()), ("text_hash", pa.int64()), ("found", pa.list_(pa.int32())), ("pairs", pa.list_(both))])
