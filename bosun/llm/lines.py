@@ -114,6 +114,7 @@ def without_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1
     # Rows equal in id and text lose the same lines, so the two together name a row well enough.
     held = keyed.select("doc_id", "text_hash", F.posexplode("keys").alias("place", "key")).join(common, "key", "left_semi")
     gone = stored(held.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("gone")), "lines-to-drop")
+    gone = gone.hint("merge")  # it grows with the documents, so it is never sent to all tasks
     joined = rows.join(gone, doc_id.eqNullSafe(gone["doc_id"]) & (text_hash == gone["text_hash"]), "left").select("row", "gone")
 
     text = F.coalesce("row.text", F.lit(""))
