@@ -125,17 +125,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     first = lists.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.a") != F.col("y.a")) & alike("x", "y"))
     first = stored(first.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct(), "pairs")
 
-    members = lists.select(F.col("a").alias("doc_id")).distinct()
+    members = lists.select(F.col("a").alias("doc_id")).distinct().hint("merge")  # they grow with the documents, so they aren't sent to all tasks
     full = stored(full_sets(docs.select("doc_id", "text").join(members, "doc_id", "left_semi"), size), "full-sets")
     links = stored(similar(first, full, percent), "links")
     found = components(links).select(F.col("node").alias("a"), "component")
 
     rest = lists.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    # Only lists of several components matter now. Each has a main one, whose members aren't compared with each other.
+    sizes = rest.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    mixed_lists = stored(sizes.agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-lists")
+    rest = stored(rest.join(mixed_lists, "key"), "rest")
     # Two sets can share many keys; the pair is taken at the first of them only.
     once = F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.key")
-    apart = (F.col("x.a") < F.col("y.a")) & (F.col("x.component") != F.col("y.component"))
-    second = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & alike("x", "y") & once)
-    second = second.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).join(first, ["a", "b"], "left_anti")
+    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("x.a") < F.col("y.a")) | (F.col("y.component") == F.col("y.main")))
+    second = rest.where("component <> main").alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & alike("x", "y") & once)
+    second = second.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).join(first, ["a", "b"], "left_anti")
     # What the second round links are whole components, so only those are joined further.
     between = stored(similar(second, full, percent), "links")
     for side in ("a", "b"):
