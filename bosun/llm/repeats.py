@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from bosun.llm.store import stored
 from bosun.llm.words import covered, rows, window_hashes, word_hashes
 
-PREFIX = 6  # words of the short level
+PREFIX = 16  # words of the short level
 
 
 def split(text: str | None) -> list[bytes]:
@@ -90,7 +90,7 @@ def repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     shape = f"doc_id {name}, n_words long, text string, kept_sha256 string, starts array<int>, windows array<long>"
     deep = stored(docs.join(marked, "doc_id", "left").mapInArrow(windows, shape), "windows")
     suffixes = deep.select("doc_id", F.inline(F.arrays_zip("starts", "windows")))
-    nodes = suffixes.groupBy("windows").agg(F.count("*").alias("n")).where("n > 1").select("windows")
+    nodes = stored(suffixes.groupBy("windows").agg(F.count("*").alias("n")).where("n > 1").select("windows"), "repeated-windows")
     again = suffixes.join(nodes, "windows").groupBy("doc_id").agg(F.collect_list("starts").alias("again"))
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
