@@ -163,3 +163,12 @@ def test_empty_tables(make_docs):
     assert language_model.scores(none, language_model.train(none)).count() == 0
     assert language_model.scores(make_docs(["a b"]), language_model.train(none)).first()["n_known"] == 0
     assert quality.rule_ledger(none).count() == pii.masked(none).count() == licenses.license_notices(none).count() == 0
+
+
+def test_long_runs_of_digits_in_addresses():
+    """Made-up numbers: leading zeros don't count, and a part may be longer than Python converts."""
+    from bosun.llm.pii import plain_spans
+
+    zeros = "0" * 5000 + ".1.1.1"
+    assert plain_spans(zeros) == [("ip", 0, len(zeros))]
+    assert plain_spans("9" * 5000 + ".1.1.1") == []
