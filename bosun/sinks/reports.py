@@ -151,7 +151,7 @@ def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("ye
         )
         pairs = [(r.question, r.occurrence) for r in asked]
         columns = []
-        for (question, occurrence), name in zip(pairs, wide_column_names(pairs)):
+        for (question, occurrence), name in zip(pairs, wide_column_names(pairs, [*fixed, *keys])):
             match = F.filter(
                 "answers",
                 lambda a: a.getField("question").eqNullSafe(F.lit(question)) & (a.getField("occurrence") == F.lit(occurrence)),

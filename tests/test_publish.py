@@ -310,3 +310,14 @@ def test_a_batch_leaves_the_buckets_of_other_bookings_alone(spark, tmp_path):
         assert len(current(tables.state) - state) == len(current(tables.seen) - seen) == 1
         assert {r.id for r in tables.live_state().collect()} == set(range(40)) - {7}
         assert spark.read.parquet(tables.path("rosters")).count() == 39
+
+
+def test_questions_that_clash_with_columns_get_names_of_their_own(spark, tmp_path):
+    # The booking and its answers are made up for the test.
+    answers = [("Boat Name", 1, "Wren"), ("Boat name", 1, "Tern"), ("Email", 1, "kit@example.com"), ("Year", 1, "3")]
+    row = (2026, "Race 1", 1, "sam@example.com", answers)
+    rosters = spark.createDataFrame([row], "year int, class_name string, order_id long, email string, answers array<struct<question:string,occurrence:int,answer:string>>")
+    sink.write_wide_rosters(rosters, str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide" / "year=2026" / "class_name=Race 1"))
+    assert wide.columns == ["order_id", "email", "Boat Name", "Boat name [2]", "Email [2]", "Year [2]"]
+    assert tuple(wide.first()) == (1, "sam@example.com", "Wren", "Tern", "kit@example.com", "3")
