@@ -5,7 +5,7 @@ letters seen, up to `depth`. A longer state stays only if it is common enough an
 differs from what follows the next shorter one. Its distribution leans on the shorter one's, so every
 text has a probability, and each letter is scored from the longest state that fits.
 
-All counts cover all training documents: tasks count blocks of text, and the sums are shuffled.
+All counts cover all training documents: tasks count blocks of text, and the sums are shuffled, hundreds of keys to a row.
 The tree grows with the text: a state needs a fixed count, not a share. It is a table, grown and searched in
 subtrees: all states that end in the same three letters meet in one task. Only states of up to two letters, which
 the alphabet bounds, are at hand everywhere. Probabilities of letters after common states and counts of common
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from bosun.llm.store import stored
-from bosun.llm.words import rows, word_hashes
+from bosun.llm.words import mixed, rows, word_hashes
 
 END = b"\n"
 SHORT = 2  # letters of the longest states that are at hand everywhere
+PACKED = "word boolean, part int, keys binary, times binary"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -162,6 +163,66 @@ def added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def planes(x: np.ndarray) -> bytes:
+    """64-bit numbers with all first bytes first, then all second ones: numbers in order compress well that way."""
+    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(x: bytes) -> np.ndarray:
+    return np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def packed(word: bool | None, keys: np.ndarray, n: np.ndarray) -> dict[str, pa.Array]:
+    """Columns with one row for each of up to 4,096 parts of the keys, which are distinct and in order, with their counts.
+
+    A gram's part depends on its state's last four letters, so that the keys of a part have their first bytes in common.
+    """
+    part = (mixed(keys if word else keys >> np.uint64(24)) >> np.uint64(52)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part, keys, n = part[order], keys[order], n[order].astype(np.int64)
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(keys)] if len(keys) else [0]
+    spans = list(zip(cuts, cuts[1:], strict=False))
+    return {
+        "word": pa.array([word] * len(spans), pa.bool_()),
+        "part": pa.array(part[cuts[:-1]].astype(np.int32)),
+        "keys": pa.array([planes(keys[a:b]) for a, b in spans], pa.binary()),
+        "times": pa.array([planes(n[a:b]) for a, b in spans], pa.binary()),
+    }
+
+
+def unpacked(packs: DataFrame) -> DataFrame:
+    """word, key and n of packed counts: each key once, with the sum of its counts. A task holds one part's distinct keys at a time."""
+
+    def summed(batches):
+        held, size, least, now = [], 0, 1 << 20, None
+
+        def all_held():
+            return added(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+        def done():
+            keys, n = all_held()
+            for i in range(0, len(keys), 1 << 20):
+                k = keys[i : i + (1 << 20)]
+                yield pa.RecordBatch.from_arrays([pa.array([now[0]] * len(k), pa.bool_()), pa.array(k.view(np.int64)), pa.array(n[i : i + (1 << 20)])], ["word", "key", "n"])
+
+        for batch in batches:
+            for word, part, keys, n in zip(*(batch[c] for c in ("word", "part", "keys", "times")), strict=True):
+                if now != (word.as_py(), part.as_py()):
+                    if held:
+                        yield from done()
+                    held, size, least, now = [], 0, 1 << 20, (word.as_py(), part.as_py())
+                held.append((from_planes(keys.as_py()), from_planes(n.as_py()).view(np.int64)))
+                size += len(held[-1][0])
+                if size > least:
+                    held = [all_held()]
+                    size = len(held[0][0])
+                    least = max(1 << 20, 2 * size)
+        if held:
+            yield from done()
+
+    return packs.repartition("word", "part").sortWithinPartitions("word", "part").mapInArrow(summed, "word boolean, key long, n long")
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[list[bytes]]]]:
     for block in rows(batches, 2 << 20):
         if block:
@@ -205,7 +266,6 @@ def train(docs: DataFrame, depth: int = 6, least_count: int = 5, least_gain: flo
 
     `depth` is 3 to 6. The two shares say which words and grams are common enough to be at hand; they don't change any score.
     """
-    spec = pa.schema([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int64())])
 
     def counted(batches):
         ends, held, size = 0, {True: [], False: []}, 0
@@ -217,7 +277,7 @@ def train(docs: DataFrame, depth: int = 6, least_count: int = 5, least_gain: flo
                     continue
                 keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
                 del parts
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], schema=spec)
+                yield pa.RecordBatch.from_pydict(packed(word, keys, n))
 
         for _, found in blocks(batches):
             ends += len(found)
@@ -228,9 +288,9 @@ def train(docs: DataFrame, depth: int = 6, least_count: int = 5, least_gain: flo
                 yield from summed()
                 size = 0
         yield from summed()
-        yield pa.RecordBatch.from_pylist([{"word": None, "key": 0, "n": ends}], schema=spec)
+        yield pa.RecordBatch.from_pydict(packed(None, np.zeros(1, np.uint64), np.array([ends])))
 
-    sums = stored(docs.select("text").mapInArrow(counted, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
+    sums = stored(unpacked(docs.select("text").mapInArrow(counted, PACKED)), "counts")
     total = {r["word"]: r for r in sums.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
     n = {k: total[k]["n"] if k in total else 0 for k in (True, False, None)}
     grams_ = sums.where("not word").select(F.shiftright("key", 8 * (depth - SHORT)).alias("root"), "key", "n")
@@ -282,12 +342,23 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kind = docs.schema["doc_id"].dataType
     rare = pa.struct([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int32())])
     spec = pa.schema([("doc_id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("letters", pa.float64()), ("rare", pa.list_(rare))])
+    pack = pa.schema([("word", pa.bool_()), ("part", pa.int32()), ("keys", pa.binary()), ("times", pa.binary())])
+    both = pa.schema([*spec, *pack])
     sent = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_grams, model.ends))
     depth = model.depth
 
     def scored(batches):
         (keys, times), (known, value), ends = sent.value
         logs = np.log10(times + 1.0)
+        wanted, size = [], 0
+
+        def asked():
+            """The distinct seldom grams of many texts, packed, in rows of their own."""
+            keys = np.unique(np.concatenate(wanted))
+            columns = packed(False, keys, np.ones(len(keys), np.int64))
+            n = len(columns["part"])
+            return pa.RecordBatch.from_arrays([*(pa.nulls(n, t) for t in spec.types), *columns.values()], schema=both)
+
         for block, found in blocks(batches):
             gram, owner = grams([letters(ws, depth) for ws in found], depth)
             place, kinds = pd.factorize(gram)
@@ -295,6 +366,11 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             at, hit = placed(kinds[order], known)
             logs_of = np.full(len(kinds), np.nan)
             logs_of[order[hit]] = value[at[hit]]
+            wanted.append(kinds[order[~hit]])
+            size += len(wanted[-1])
+            if size > 2_000_000:
+                yield asked()
+                wanted, size = [], 0
             each = logs_of[place]
             seldom = np.isnan(each)
             total = np.bincount(owner[~seldom], each[~seldom], len(found))
@@ -317,13 +393,17 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             triples = pa.StructArray.from_arrays([pa.array(np.concatenate([x[i] for x in rest])) for i in range(3)], fields=list(rare))
             columns = [[r["doc_id"] for r in block], [len(ws) + 1 for ws in found], n_common, common, total]
             arrays = [pa.array(c, t) for c, t in zip(columns, spec.types, strict=False)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(pa.array(offsets), triples, type=spec.types[-1])], schema=spec)
-
-    shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, letters double, rare array<struct<word: boolean, key: long, n: int>>"
-    each = stored(docs.select("doc_id", "text").mapInArrow(scored, shape), "scored")
+            arrays.append(pa.ListArray.from_arrays(pa.array(offsets), triples, type=spec.types[-1]))
+            yield pa.RecordBatch.from_arrays([*arrays, *(pa.nulls(len(found), t) for t in pack.types)], schema=both)
+        if wanted:
+            yield asked()
+
+    shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, letters double, rare array<struct<word: boolean, key: long, n: int>>, {PACKED}"
+    found = stored(docs.select("doc_id", "text").mapInArrow(scored, shape), "scored")
+    each = found.where("part is null").select(spec.names)
     rest = each.select("doc_id", F.inline("rare"))
     word_logs = model.word_counts.select(F.lit(True).alias("word"), "key", F.log10(F.col("n") + 1.0).alias("value"))
-    gram_logs = log10_of(rest.where("not word").select("key").distinct(), model.tree, model.short, depth).select(F.lit(False).alias("word"), "key", "value")
+    gram_logs = log10_of(unpacked(found.where("part is not null").select(pack.names)).select("key"), model.tree, model.short, depth).select(F.lit(False).alias("word"), "key", "value")
     seldom = rest.join(word_logs.union(gram_logs), ["word", "key"]).groupBy("doc_id")
     seldom = seldom.agg(*(F.sum(F.when(F.col("word") == word, x)).alias(name) for word, x, name in ((True, F.col("n"), "n_seldom"), (True, F.col("n") * F.col("value"), "seldom"), (False, F.col("n") * F.col("value"), "seldom_letters"))))
     whole = each.drop("rare").join(seldom, "doc_id", "left")
