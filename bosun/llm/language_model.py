@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -29,7 +30,7 @@ from bosun.llm.words import mixed, rows, word_hashes
 
 END = b"\n"
 SHORT = 2  # letters of the longest states that are at hand everywhere
-PACKED = "word boolean, part int, keys binary, times binary"
+PACKED = "word boolean, part int, pack binary"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -163,30 +164,23 @@ def added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def planes(x: np.ndarray) -> bytes:
-    """64-bit numbers with all first bytes first, then all second ones: numbers in order compress well that way."""
-    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def from_planes(x: bytes) -> np.ndarray:
-    return np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-
-
 def packed(word: bool | None, keys: np.ndarray, n: np.ndarray) -> dict[str, pa.Array]:
     """Columns with one row for each of up to 4,096 parts of the keys, which are distinct and in order, with their counts.
 
     A gram's part depends on its state's last four letters, so that the keys of a part have their first bytes in common.
+    A pack has the first bytes of all its keys, then the second ones and so on, then those of the counts, compressed.
     """
     part = (mixed(keys if word else keys >> np.uint64(24)) >> np.uint64(52)).astype(np.uint16)
     order = np.argsort(part, kind="stable")
-    part, keys, n = part[order], keys[order], n[order].astype(np.int64)
+    part = part[order]
+    both = np.stack([keys[order], n[order].astype(np.uint64)], axis=1).view(np.uint8)
     cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(keys)] if len(keys) else [0]
-    spans = list(zip(cuts, cuts[1:], strict=False))
+    press = zstandard.ZstdCompressor(level=1).compress
+    packs = [press(both[a:b].T.tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
     return {
-        "word": pa.array([word] * len(spans), pa.bool_()),
+        "word": pa.array([word] * len(packs), pa.bool_()),
         "part": pa.array(part[cuts[:-1]].astype(np.int32)),
-        "keys": pa.array([planes(keys[a:b]) for a, b in spans], pa.binary()),
-        "times": pa.array([planes(n[a:b]) for a, b in spans], pa.binary()),
+        "pack": pa.array(packs, pa.binary()),
     }
 
 
@@ -195,6 +189,7 @@ def unpacked(packs: DataFrame) -> DataFrame:
 
     def summed(batches):
         held, size, least, now = [], 0, 1 << 20, None
+        opened = zstandard.ZstdDecompressor().decompress
 
         def all_held():
             return added(*(np.concatenate(x) for x in zip(*held, strict=True)))
@@ -206,12 +201,13 @@ def unpacked(packs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([now[0]] * len(k), pa.bool_()), pa.array(k.view(np.int64)), pa.array(n[i : i + (1 << 20)])], ["word", "key", "n"])
 
         for batch in batches:
-            for word, part, keys, n in zip(*(batch[c] for c in ("word", "part", "keys", "times")), strict=True):
+            for word, part, pack in zip(*(batch[c] for c in ("word", "part", "pack")), strict=True):
                 if now != (word.as_py(), part.as_py()):
                     if held:
                         yield from done()
                     held, size, least, now = [], 0, 1 << 20, (word.as_py(), part.as_py())
-                held.append((from_planes(keys.as_py()), from_planes(n.as_py()).view(np.int64)))
+                both = np.ascontiguousarray(np.frombuffer(opened(pack.as_py()), np.uint8).reshape(16, -1).T).view(np.uint64)
+                held.append((both[:, 0], both[:, 1].view(np.int64)))
                 size += len(held[-1][0])
                 if size > least:
                     held = [all_held()]
@@ -223,8 +219,8 @@ def unpacked(packs: DataFrame) -> DataFrame:
     return packs.repartition("word", "part").sortWithinPartitions("word", "part").mapInArrow(summed, "word boolean, key long, n long")
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[list[bytes]]]]:
-    for block in rows(batches, 2 << 20):
+def blocks(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[tuple[list[dict], list[list[bytes]]]]:
+    for block in rows(batches, size):
         if block:
             yield block, [words(r["text"]) for r in block]
 
@@ -342,7 +338,7 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kind = docs.schema["doc_id"].dataType
     rare = pa.struct([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int32())])
     spec = pa.schema([("doc_id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("letters", pa.float64()), ("rare", pa.list_(rare))])
-    pack = pa.schema([("word", pa.bool_()), ("part", pa.int32()), ("keys", pa.binary()), ("times", pa.binary())])
+    pack = pa.schema([("word", pa.bool_()), ("part", pa.int32()), ("pack", pa.binary())])
     both = pa.schema([*spec, *pack])
     sent = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_grams, model.ends))
     depth = model.depth
@@ -359,7 +355,7 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             n = len(columns["part"])
             return pa.RecordBatch.from_arrays([*(pa.nulls(n, t) for t in spec.types), *columns.values()], schema=both)
 
-        for block, found in blocks(batches):
+        for block, found in blocks(batches, 1 << 20):
             gram, owner = grams([letters(ws, depth) for ws in found], depth)
             place, kinds = pd.factorize(gram)
             order = np.argsort(kinds)
@@ -368,7 +364,7 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             logs_of[order[hit]] = value[at[hit]]
             wanted.append(kinds[order[~hit]])
             size += len(wanted[-1])
-            if size > 2_000_000:
+            if size > 1_000_000:
                 yield asked()
                 wanted, size = [], 0
             each = logs_of[place]
