@@ -266,23 +266,30 @@ def train(docs: DataFrame, depth: int = 6, least_count: int = 5, least_gain: flo
     def counted(batches):
         ends, held, size = 0, {True: [], False: []}, 0
 
+        def add_up() -> int:
+            """Leave one part of distinct keys for words and one for grams, and tell how many keys there are."""
+            for word, parts in held.items():
+                if len(parts) > 1:
+                    held[word] = [added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))]
+            return sum(len(k) for parts in held.values() for k, _ in parts)
+
         def summed():
-            for word in held:
-                parts, held[word] = held[word], []
-                if not parts:
-                    continue
-                keys, n = added(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
-                del parts
-                yield pa.RecordBatch.from_pydict(packed(word, keys, n))
+            add_up()
+            for word, parts in held.items():
+                for keys, n in parts:
+                    yield pa.RecordBatch.from_pydict(packed(word, keys, n))
+                held[word] = []
 
         for _, found in blocks(batches):
             ends += len(found)
             held[True].append(np.unique(word_hashes([w for ws in found for w in ws]), return_counts=True))
             held[False].append(np.unique(grams([letters(ws, depth) for ws in found], depth)[0], return_counts=True))
             size += len(held[True][-1][0]) + len(held[False][-1][0])
-            if size > 2_000_000:
-                yield from summed()
-                size = 0
+            if size > 4_000_000:
+                size = add_up()
+                if size > 2_500_000:  # most keys are distinct, so that holding them longer saves little
+                    yield from summed()
+                    size = 0
         yield from summed()
         yield pa.RecordBatch.from_pydict(packed(None, np.zeros(1, np.uint64), np.array([ends])))
 
