@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bosun.llm.store import stored
+from bosun.llm.store import bucketed, stored
 from bosun.llm.words import covered, rows, window_hashes, word_hashes
 
 PREFIX = 16  # words of the short level
@@ -88,7 +88,8 @@ def repeats(docs: DataFrame, size: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out, schema=window_schema)
 
     shape = f"doc_id {name}, n_words long, text string, kept_sha256 string, starts array<int>, windows array<long>"
-    deep = stored(docs.join(marked, "doc_id", "left").mapInArrow(windows, shape), "windows")
+    # The texts are shuffled here only: the hint keeps them in the partitions of their buckets on small inputs too.
+    deep, table = bucketed(docs.hint("merge").join(marked, "doc_id", "left").mapInArrow(windows, shape), "windows", "doc_id")
     suffixes = deep.select("doc_id", F.inline(F.arrays_zip("starts", "windows")))
     nodes = stored(suffixes.groupBy("windows").agg(F.count("*").alias("n")).where("n > 1").select("windows"), "repeated-windows")
     again = suffixes.join(nodes, "windows").groupBy("doc_id").agg(F.collect_list("starts").alias("again"))
@@ -111,7 +112,9 @@ def repeats(docs: DataFrame, size: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out, schema=final_schema)
 
     whole = deep.select("doc_id", "n_words", "text", "kept_sha256").join(again, "doc_id", "left")
-    return whole.mapInArrow(joined, f"doc_id {name}, n_words long, spans array<struct<start: long, end: long>>, kept_sha256 string")
+    found = stored(whole.mapInArrow(joined, f"doc_id {name}, n_words long, spans array<struct<start: long, end: long>>, kept_sha256 string"), "repeats")
+    docs.sparkSession.sql(f"DROP TABLE {table}")
+    return found
 
 
 def without_repeats(docs: DataFrame, size: int = 35) -> DataFrame:

@@ -18,6 +18,19 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> tuple[DataFrame, str]:
+    """Like `stored`, in as many buckets of `key` as a shuffle has partitions, so that a join by `key` moves no row of it.
+
+    `df` should be partitioned by `key` already, or each task writes a file for every bucket. Also returns the
+    table's name in the catalog; dropping it leaves the files.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    return spark.table(table), table
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (columns a, b); a component is named by its smallest node.
 
