@@ -11,7 +11,7 @@ from bosun.operators import bookings as ops
 from bosun.plans import bookings as plan
 from bosun.plans import membership
 from bosun.session import scratch_path
-from bosun.sinks.reports import write_wide_rosters
+from bosun.sinks.reports import read_wide_rosters, write_wide_rosters
 from bosun.sources import webhooks
 from bosun.sources.tables import read_table
 from bosun.streaming import bookings as booking_stream
@@ -101,8 +101,10 @@ def lesson_roster_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lesson_rosters(spark: SparkSession, root: str) -> DataFrame:
-    """Live bookings with forms per year and class, with their answers in order."""
-    return plan.lesson_rosters(plan.live_state(_events(spark, root)))
+    """Publish one wide roster per year and class, and return all of them as published, with a column for every question."""
+    out = scratch_path(spark, "rosters")
+    written = write_wide_rosters(plan.lesson_rosters(plan.live_state(_events(spark, root))), out)
+    return read_wide_rosters(spark, out, written)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:

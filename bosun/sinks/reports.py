@@ -9,6 +9,7 @@ tables partitioned by year and destination.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,6 +126,23 @@ def wide_column_names(pairs: Sequence[tuple[str | None, int]], taken: Sequence[s
     return names
 
 
+def read_wide_rosters(spark: SparkSession, path: str, written: Sequence[tuple]) -> DataFrame:
+    """All wide rosters below `path` as one table, with a column for every question that any of them asks.
+
+    `written` is what `write_wide_rosters` returned; without rosters there are no rows and only the keys as columns.
+    Questions that differ in upper and lower case only share a column, unless one roster asks both.
+    """
+    rosters = [
+        spark.read.parquet(partition_path(path, year=year, class_name=name)).select(
+            F.lit(year).cast("int").alias("year"), F.lit(name).cast("string").alias("class_name"), "*"
+        )
+        for year, name in sorted(written, key=str)
+    ]
+    if not rosters:
+        return spark.createDataFrame([], "year int, class_name string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rosters)
+
+
 def write_wide_rosters(rosters: DataFrame, path: str, keys: Sequence[str] = ("year", "class_name")) -> list[tuple]:
     """Write one wide table per roster: one column per question, in the order first asked.
 

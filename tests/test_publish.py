@@ -178,6 +178,11 @@ def test_wide_rosters_one_column_per_question(spark, tmp_path):
     assert {tuple(r) for r in race.collect()} == {(1, "Kit", "Wren", "2", None, "Tern"), (2, "Max", "Gull", "3", "7", None)}
     learn = spark.read.parquet(str(tmp_path / "wide" / "year=2026" / "class_name=Learn"))
     assert learn.columns == ["order_id", "name", "Age", "Age (2)", "Age (2) [2]"]
+    together = {r.order_id: r.asDict() for r in sink.read_wide_rosters(spark, str(tmp_path / "wide"), written).collect()}
+    assert {i: (r["year"], r["class_name"], r["Boat"], r["Age"]) for i, r in together.items()} == {
+        1: (2026, "Race 1", "Wren", None), 2: (2026, "Race 1", "Gull", None), 3: (2026, "Learn", None, "9")
+    }
+    assert sink.read_wide_rosters(spark, str(tmp_path / "none"), []).count() == 0
 
 
 def test_order_pages_are_read_with_their_schema(spark, tmp_path):
