@@ -161,6 +161,7 @@ def one_of_each(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
     """
     found = near_duplicates(docs.where("doc_id IS NOT NULL"), percent, size).where("doc_id = component_id")
     kept = stored(found.groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
+    kept = kept.hint("merge")  # it grows with the documents, so it isn't sent to all tasks
     once = docs.join(kept.where("_rows = 1"), "doc_id", "left_semi")
     repeated = docs.join(kept.where("_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return once.union(repeated).union(docs.where("doc_id IS NULL"))

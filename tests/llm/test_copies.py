@@ -56,6 +56,11 @@ def test_one_of_each_keeps_rows_without_id_and_one_of_equal_rows(spark, prose):
     assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame([rows[i] for i in (0, 2, 4, 6, 7)], "doc_id long, text string").collect())
 
 
+def test_one_of_each_sends_no_list_of_documents_to_all_tasks(make_docs, prose):
+    plan = one_of_each(make_docs([prose(60, 1), prose(60, 2)]))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeats_equal_brute_force(make_docs, odd_texts, prose):
     shared = prose(50, 9)
     texts = [*odd_texts, f"{prose(40, 1)} {shared} {prose(30, 2)}", f"{shared} {prose(10, 3)}", f"{prose(34, 4)} x {prose(34, 4)}", prose(300, 5), f"{prose(36, 6)} y {prose(36, 6)}"]
