@@ -9,14 +9,15 @@ sequence. Only the last sequence can be short.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bosun.llm.tokens import encoder, tokenizer_text
-from bosun.llm.words import rows
+from bosun.llm.tokens import BLOCK, contents, encoder, tokenizer_text
+from bosun.llm.words import slices
 from bosun.session import scratch_path
 
 
@@ -34,13 +35,12 @@ def tokenized(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> Dat
 
     def encode(batches):
         known, part, at = encoder(spec), TaskContext.get().partitionId(), 0
-        for block in rows(batches):
-            out = []
-            for r, ids in zip(block, known.encode([r["text"] for r in block]), strict=True):
-                ids += end
-                out.append({"doc_id": r["doc_id"], "part": part, "part_start": at, "n_tokens": len(ids) // 4, "ids": ids})
-                at += len(ids) // 4
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+        for block in slices(batches, BLOCK):
+            ids = known.encode_column(block["text"], end)
+            starts = contents(ids)[1].astype(np.int64) // 4
+            columns = [block["doc_id"], pa.array([part] * len(ids), pa.int32()), pa.array(at + starts[:-1]), pa.array(np.diff(starts)), ids]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            at += int(starts[-1])
 
     path = scratch_path(docs.sparkSession, "tokens")
     made = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind.simpleString()}, part int, part_start long, n_tokens long, ids binary")

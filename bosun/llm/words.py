@@ -59,12 +59,17 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def rows(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[list[dict]]:
-    """The rows of Arrow batches in lists of about `size` bytes, so that memory stays bounded."""
+def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to about `size` bytes, so that memory stays bounded."""
     for batch in batches:
         step = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
         for i in range(0, batch.num_rows, step):
-            yield batch.slice(i, step).to_pylist()
+            yield batch.slice(i, step)
+
+
+def rows(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[list[dict]]:
+    """The rows of Arrow batches in lists of about `size` bytes."""
+    return (some.to_pylist() for some in slices(batches, size))
 
 
 def remainder(doc_id: Column, divisor: int) -> Column:

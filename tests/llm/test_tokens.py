@@ -6,13 +6,14 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bosun.llm.bitplanes import TokenFile, read_token_files, write_file, write_token_files
 from bosun.llm.packing import packed_pieces, packed_sequences, with_start
-from bosun.llm.tokens import encoder, tokenizer_text
+from bosun.llm.tokens import Encoder, encoder, tokenizer_text
 
 
 def ids(text: str | None) -> list[int]:
@@ -25,6 +26,19 @@ def test_parts_give_the_ids_of_the_whole(text):
     assert encoder(tokenizer_text()).encode([text]) == [array("I", ids(text)).tobytes()]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.one_of(st.none(), st.lists(st.sampled_from([" ", "\n", "\n\n", "\u3000", "«", "“", "a", "The", "é.", "x'", "'re", ".", "12", "漢"]), max_size=9).map("".join)), max_size=6))
+def test_texts_of_a_column_stay_apart(texts):
+    column = pa.array(["before", *texts], pa.string()).slice(1)
+    assert encoder(tokenizer_text()).encode_column(column, b"last").to_pylist() == [array("I", ids(t)).tobytes() + b"last" for t in texts]
+
+
+def test_a_part_of_many_texts_is_encoded_once():
+    known = Encoder(tokenizer_text())
+    known.encode(["Some words.\nSome, words"] * 50)
+    assert set(known.known) == {b"Some", b" words", b".\n", b","}
+
+
 def test_pieces_hold_every_id_once(spark, make_docs, odd_texts, prose):
     texts = [*odd_texts, prose(3000, 1), prose(50, 2)]
     pieces = packed_pieces(make_docs(texts).repartition(3)).orderBy("sequence_id", "offset").collect()
