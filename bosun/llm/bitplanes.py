@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bosun.llm.tokens import encoder, tokenizer_text
-from bosun.llm.words import rows
+from bosun.llm.tokens import BLOCK, encoder, tokenizer_text
+from bosun.llm.words import slices
 from bosun.session import scratch_path
 
 MAGIC = b"BPL1"
@@ -124,11 +124,11 @@ def write_token_files(
             row = {"part": part, "part_start": at, "n_tokens": size, "doc_ids": names, "file": write_file(held, block, width)}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for some in rows(batches):
-            for r, ids in zip(some, known.encode([r["text"] for r in some]), strict=True):
-                names.append(r["doc_id"])
-                held.append(ids + end)
-                size += len(ids) // 4 + 1
+        for some in slices(batches, BLOCK):
+            for name, ids in zip(some["doc_id"].to_pylist(), known.encode_column(some["text"], end).to_pylist(), strict=True):
+                names.append(name)
+                held.append(ids)
+                size += len(ids) // 4
                 if size >= file_ids:
                     yield closed()
                     at, names, held, size = at + size, [], [], 0
