@@ -9,7 +9,8 @@ All counts cover all training documents: tasks count blocks of text, and the sum
 The tree grows with the text: a state needs a fixed count, not a share. It is a table, grown and searched in
 subtrees: all states that end in the same three letters meet in one task. Only states of up to two letters, which
 the alphabet bounds, are at hand everywhere. Probabilities of letters after common states and counts of common
-words, those with a fixed share of all, are sent to the tasks that read texts; all others are joined.
+words, those with a fixed share of all, are sent to the tasks that read texts; texts ask for all others in
+packs, and get their sums back.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from bosun.llm.store import stored
 from bosun.llm.words import mixed, rows, word_hashes
 
 END = b"\n"
 SHORT = 2  # letters of the longest states that are at hand everywhere
+PARTS = 2039  # of the words and subtrees that texts ask for; a prime, so that both spread evenly
 PACKED = "word boolean, part int, pack binary"
 
 
@@ -164,23 +168,34 @@ def added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def pressed(a: np.ndarray, b: np.ndarray, cuts: list[int]) -> pa.Array:
+    """The pairs of 64-bit numbers between each two cuts as one value: the first bytes of all, then the second ones and so on, compressed."""
+    both = np.stack([a.view(np.int64), b.view(np.int64)], axis=1).view(np.uint8)
+    press = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([press(both[i:j].T.tobytes()) for i, j in zip(cuts, cuts[1:], strict=False)], pa.binary())
+
+
+def opened(packs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of each value made by `pressed`, as two columns of integers."""
+    read = zstandard.ZstdDecompressor().decompress
+    for pack in packs:
+        both = np.ascontiguousarray(np.frombuffer(read(pack.as_py()), np.uint8).reshape(16, -1).T).view(np.int64)
+        yield both[:, 0], both[:, 1]
+
+
 def packed(word: bool | None, keys: np.ndarray, n: np.ndarray) -> dict[str, pa.Array]:
     """Columns with one row for each of up to 4,096 parts of the keys, which are distinct and in order, with their counts.
 
     A gram's part depends on its state's last four letters, so that the keys of a part have their first bytes in common.
-    A pack has the first bytes of all its keys, then the second ones and so on, then those of the counts, compressed.
     """
     part = (mixed(keys if word else keys >> np.uint64(24)) >> np.uint64(52)).astype(np.uint16)
     order = np.argsort(part, kind="stable")
     part = part[order]
-    both = np.stack([keys[order], n[order].astype(np.uint64)], axis=1).view(np.uint8)
     cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(keys)] if len(keys) else [0]
-    press = zstandard.ZstdCompressor(level=1).compress
-    packs = [press(both[a:b].T.tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
     return {
-        "word": pa.array([word] * len(packs), pa.bool_()),
+        "word": pa.array([word] * (len(cuts) - 1), pa.bool_()),
         "part": pa.array(part[cuts[:-1]].astype(np.int32)),
-        "pack": pa.array(packs, pa.binary()),
+        "pack": pressed(keys[order], n[order], cuts),
     }
 
 
@@ -189,7 +204,6 @@ def unpacked(packs: DataFrame) -> DataFrame:
 
     def summed(batches):
         held, size, least, now = [], 0, 1 << 20, None
-        opened = zstandard.ZstdDecompressor().decompress
 
         def all_held():
             return added(*(np.concatenate(x) for x in zip(*held, strict=True)))
@@ -201,14 +215,13 @@ def unpacked(packs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([now[0]] * len(k), pa.bool_()), pa.array(k.view(np.int64)), pa.array(n[i : i + (1 << 20)])], ["word", "key", "n"])
 
         for batch in batches:
-            for word, part, pack in zip(*(batch[c] for c in ("word", "part", "pack")), strict=True):
+            for word, part, (keys, n) in zip(batch["word"], batch["part"], opened(batch["pack"]), strict=True):
                 if now != (word.as_py(), part.as_py()):
                     if held:
                         yield from done()
                     held, size, least, now = [], 0, 1 << 20, (word.as_py(), part.as_py())
-                both = np.ascontiguousarray(np.frombuffer(opened(pack.as_py()), np.uint8).reshape(16, -1).T).view(np.uint64)
-                held.append((both[:, 0], both[:, 1].view(np.int64)))
-                size += len(held[-1][0])
+                held.append((keys.view(np.uint64), n))
+                size += len(keys)
                 if size > least:
                     held = [all_held()]
                     size = len(held[0][0])
@@ -336,6 +349,117 @@ def placed(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def looked_up(key: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key, with NaN for those that aren't among `keys`, which are in order."""
+    place, kinds = pd.factorize(key)
+    order = np.argsort(kinds)
+    at, hit = placed(kinds[order], keys)
+    found = np.full(len(kinds), np.nan)
+    found[order[hit]] = values[at[hit]]
+    return found[place]
+
+
+def asked(word: bool, keys: np.ndarray, refs: np.ndarray, depth: int) -> dict[str, pa.Array]:
+    """Columns with one row for each part of the keys: a pack of them with the texts that have them, which are in order."""
+    last, order = refs[-1], np.argsort(keys)
+    keys, refs = keys[order], refs[order]
+    part = ((keys if word else keys >> (8 * (depth - SHORT))) % PARTS).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part = part[order].astype(np.int32)
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(keys)]
+    n = len(cuts) - 1
+    return {"texts": pa.array(np.full(n, last)), "word": pa.array([word] * n), "part": pa.array(part[cuts[:-1]]), "pack": pressed(keys[order], refs[order], cuts)}
+
+
+def seldom_sums(packs: DataFrame, model: LanguageModel) -> DataFrame:
+    """ref, n_known, words and letters: what the seldom words and letters in `packs` add to the sums of their texts.
+
+    Part by part, words and subtrees meet the packs that ask for them. Each pack goes back with values in place of
+    its keys, to where all packs of the same texts are added up, so that the work grows with the text alone.
+    """
+    sent = packs.sparkSession.sparkContext.broadcast(model.short)
+    depth = model.depth
+
+    def answered(batches):
+        short = sent.value
+        own, asks, texts = [], [], []
+        n_own = n_asks = 0
+        now = None
+
+        def answer():
+            """The packs held, with the values of their keys."""
+            nonlocal asks, texts, n_asks
+            if not asks:
+                return
+            keys, refs = (np.concatenate(x) for x in zip(*asks, strict=True))
+            cuts = np.cumsum([0, *(len(k) for k, _ in asks)]).tolist()
+            known, n = (np.concatenate([np.zeros(0, np.int64), *(x[i] for x in own)]) for i in (0, 1))
+            order = np.argsort(known)
+            known, n = known[order], n[order]
+            if now[0]:
+                value = np.nan_to_num(looked_up(keys, known, np.log10(n + 1.0)))
+            else:
+                place, kinds = pd.factorize(keys.view(np.uint64))
+                order = np.argsort(kinds)
+                each = np.empty(len(kinds))
+                each[order] = tree_of(np.concatenate([short[0], known.view(np.uint64)]), np.concatenate([short[1], n]), depth).log10(kinds[order])
+                value = each[place]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.int64()), pa.array([bool(now[0])] * len(texts)), pressed(refs, value, cuts)], ["texts", "word", "pack"])
+            asks, texts, n_asks = [], [], 0
+
+        for batch in batches:
+            word, part, asking = (batch[c].to_numpy(zero_copy_only=False) for c in ("word", "part", "asking"))
+            cuts = [*np.flatnonzero(np.diff((part.astype(np.int64) * 2 + word) * 2 + asking, prepend=-1)).tolist(), len(part)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if now != (word[a], part[a]):
+                    if now and (now[0] != word[a] or n_own + n_asks > 500_000):
+                        yield from answer()
+                        own, n_own = [], 0
+                    now = (word[a], part[a])
+                some = batch.slice(a, b - a)
+                if not asking[a]:
+                    own.append((some["key"].to_numpy(), some["n"].to_numpy()))
+                    n_own += b - a
+                    continue
+                for of, pack in zip(some["texts"].to_pylist(), opened(some["pack"]), strict=True):
+                    asks.append(pack)
+                    texts.append(of)
+                    n_asks += len(pack[0])
+                    if n_asks > 1_000_000:
+                        yield from answer()
+        yield from answer()
+
+    def added_up(batches):
+        held, now = [], None
+
+        def sums():
+            refs, value = (np.concatenate(x) for x in zip(*held, strict=True))
+            place, ref = pd.factorize(refs)
+            total, none = np.bincount(place, value, len(ref)), np.zeros(len(ref))
+            n_known = np.bincount(place[value > 0], minlength=len(ref)) if now[1] else none.astype(np.int64)  # unknown words have the value 0
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ref, n_known, total if now[1] else none, none if now[1] else total)], ["ref", "n_known", "words", "letters"])
+
+        for batch in batches:
+            for texts, word, (refs, value) in zip(batch["texts"].to_pylist(), batch["word"].to_pylist(), opened(batch["pack"]), strict=True):
+                if held and now != (texts, word):
+                    yield from sums()
+                    held = []
+                now = (texts, word)
+                held.append((refs, value.view(np.float64)))
+        if held:
+            yield from sums()
+
+    shape = StructType.fromDDL("texts long, word boolean, part int, asking boolean, key long, n long, pack binary")
+
+    def known(table: DataFrame, word: bool, by: str) -> DataFrame:
+        return table.select(F.lit(word).alias("word"), F.pmod(by, F.lit(PARTS)).cast("int").alias("part"), F.lit(False).alias("asking"), "key", "n").to(shape)
+
+    wanted = packs.withColumn("asking", F.lit(True)).to(shape)
+    every = known(model.word_counts, True, "key").union(known(model.tree, False, "root")).union(wanted)
+    answers = every.repartition("word", "part").sortWithinPartitions("word", "part", "asking").mapInArrow(answered, "texts long, word boolean, pack binary")
+    return answers.repartition("texts").sortWithinPartitions("texts", "word").mapInArrow(added_up, "ref long, n_known long, words double, letters double")
+
+
 def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, n_tokens, n_known, word_score and score of every document; doc_id must be unique.
 
@@ -343,77 +467,56 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with a token's count c, N tokens and V different ones in training; n_known of them have c > 0.
     """
     kind = docs.schema["doc_id"].dataType
-    rare = pa.struct([("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int32())])
-    spec = pa.schema([("doc_id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("letters", pa.float64()), ("rare", pa.list_(rare))])
-    pack = pa.schema([("word", pa.bool_()), ("part", pa.int32()), ("pack", pa.binary())])
+    spec = pa.schema([("doc_id", to_arrow_type(kind)), ("ref", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("words", pa.float64()), ("letters", pa.float64())])
+    pack = pa.schema([("texts", pa.int64()), ("word", pa.bool_()), ("part", pa.int32()), ("pack", pa.binary())])
     both = pa.schema([*spec, *pack])
     sent = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_grams, model.ends))
     depth = model.depth
 
     def scored(batches):
         (keys, times), (known, value), ends = sent.value
-        logs = np.log10(times + 1.0)
-        wanted, size = [], 0
+        at_hand = {True: (keys, np.log10(times + 1.0)), False: (known.view(np.int64), value)}
+        wanted, size = {True: [], False: []}, {True: 0, False: 0}
+        ref = TaskContext.get().partitionId() << 32  # numbers the texts, to name them in packs
 
-        def asked():
-            """The distinct seldom grams of many texts, packed, in rows of their own."""
-            keys = np.unique(np.concatenate(wanted))
-            columns = packed(False, keys, np.ones(len(keys), np.int64))
-            n = len(columns["part"])
-            return pa.RecordBatch.from_arrays([*(pa.nulls(n, t) for t in spec.types), *columns.values()], schema=both)
+        def packs(word: bool) -> pa.RecordBatch:
+            columns = asked(word, *(np.concatenate(x) for x in zip(*wanted[word], strict=True)), depth)
+            wanted[word], size[word] = [], 0
+            return pa.RecordBatch.from_arrays([*(pa.nulls(len(columns["part"]), t) for t in spec.types), *columns.values()], schema=both)
 
         for block, found in blocks(batches, 1 << 20):
+            n = np.array([len(ws) for ws in found])
             gram, owner = grams([letters(ws, depth) for ws in found], depth)
-            place, kinds = pd.factorize(gram)
-            order = np.argsort(kinds)
-            at, hit = placed(kinds[order], known)
-            logs_of = np.full(len(kinds), np.nan)
-            logs_of[order[hit]] = value[at[hit]]
-            wanted.append(kinds[order[~hit]])
-            size += len(wanted[-1])
-            if size > 1_000_000:
-                yield asked()
-                wanted, size = [], 0
-            each = logs_of[place]
-            seldom = np.isnan(each)
-            total = np.bincount(owner[~seldom], each[~seldom], len(found))
-            of, key = owner[seldom], gram[seldom]
-            order = np.lexsort((key, of))
-            of, key = of[order], key[order]
-            first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (of[1:] != of[:-1])))) if len(key) else np.zeros(0, np.int64)
-            n_of, of, key = np.diff(first, append=len(key)), of[first], key[first].view(np.int64)
-            bounds = np.searchsorted(of, np.arange(len(found) + 1))
-            n_common, common, rest = [], [], []
-            for i, ws in enumerate(found):
-                own, n = np.unique(word_hashes(ws).view(np.int64), return_counts=True)
-                at, hit = placed(own, keys)
-                n_common.append(int(n[hit].sum()) + (ends > 0))
-                common.append(float((n[hit] * logs[at[hit]]).sum() + np.log10(ends + 1)))
-                mine = slice(bounds[i], bounds[i + 1])
-                is_word = np.arange((~hit).sum() + bounds[i + 1] - bounds[i]) < (~hit).sum()
-                rest.append((is_word, np.concatenate([own[~hit], key[mine]]), np.concatenate([n[~hit], n_of[mine]]).astype(np.int32)))
-            offsets = np.cumsum([0, *(len(k) for k, _, _ in rest)], dtype=np.int32)
-            triples = pa.StructArray.from_arrays([pa.array(np.concatenate([x[i] for x in rest])) for i in range(3)], fields=list(rare))
-            columns = [[r["doc_id"] for r in block], [len(ws) + 1 for ws in found], n_common, common, total]
-            arrays = [pa.array(c, t) for c, t in zip(columns, spec.types, strict=False)]
-            arrays.append(pa.ListArray.from_arrays(pa.array(offsets), triples, type=spec.types[-1]))
-            yield pa.RecordBatch.from_arrays([*arrays, *(pa.nulls(len(found), t) for t in pack.types)], schema=both)
-        if wanted:
-            yield asked()
-
-    shape = f"doc_id {kind.simpleString()}, n_tokens long, n_common long, common double, letters double, rare array<struct<word: boolean, key: long, n: int>>, {PACKED}"
+            sums = {}
+            for word, key, of in ((True, word_hashes([w for ws in found for w in ws]), np.repeat(np.arange(len(n)), n)), (False, gram, owner)):
+                key = key.view(np.int64)
+                each = looked_up(key, *at_hand[word])
+                seldom = np.isnan(each)
+                sums[word] = np.bincount(of[~seldom], each[~seldom], len(n))
+                if word:
+                    n_known = np.bincount(of[~seldom], minlength=len(n))
+                if seldom.any():
+                    wanted[word].append((key[seldom], of[seldom] + ref))
+                    size[word] += len(wanted[word][-1][0])
+                if size[word] > 1_000_000:
+                    yield packs(word)
+            columns = [[r["doc_id"] for r in block], np.arange(len(n)) + ref, n + 1, n_known + (ends > 0), sums[True] + np.log10(ends + 1), sums[False]]
+            ref += len(n)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, spec.types, strict=True)), *(pa.nulls(len(n), t) for t in pack.types)], schema=both)
+        for word in wanted:
+            if wanted[word]:
+                yield packs(word)
+
+    shape = f"doc_id {kind.simpleString()}, ref long, n_tokens long, n_known long, words double, letters double, texts long, {PACKED}"
     found = stored(docs.select("doc_id", "text").mapInArrow(scored, shape), "scored")
     each = found.where("part is null").select(spec.names)
-    rest = each.select("doc_id", F.inline("rare"))
-    word_logs = model.word_counts.select(F.lit(True).alias("word"), "key", F.log10(F.col("n") + 1.0).alias("value"))
-    gram_logs = log10_of(unpacked(found.where("part is not null").select(pack.names)).select("key"), model.tree, model.short, depth).select(F.lit(False).alias("word"), "key", "value")
-    seldom = rest.join(word_logs.union(gram_logs), ["word", "key"]).groupBy("doc_id")
-    seldom = seldom.agg(*(F.sum(F.when(F.col("word") == word, x)).alias(name) for word, x, name in ((True, F.col("n"), "n_seldom"), (True, F.col("n") * F.col("value"), "seldom"), (False, F.col("n") * F.col("value"), "seldom_letters"))))
-    whole = each.drop("rare").join(seldom, "doc_id", "left")
+    seldom = seldom_sums(found.where("part is not null").select(pack.names), model).join(each.select("ref", "doc_id"), "ref").groupBy("doc_id")
+    whole = each.join(seldom.agg(*(F.sum(c).alias(f"seldom_{c}") for c in ("n_known", "words", "letters"))), "doc_id", "left")
+    n_known, word_sum, letter_sum = (F.col(c) + F.coalesce(f"seldom_{c}", F.lit(0)) for c in ("n_known", "words", "letters"))
     return whole.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
-        (F.col("common") + F.coalesce("seldom", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.vocabulary + 1)))).alias("word_score"),
-        (F.col("letters") + F.coalesce("seldom_letters", F.lit(0.0))).alias("score"),
+        n_known.alias("n_known"),
+        (word_sum - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.vocabulary + 1)))).alias("word_score"),
+        letter_sum.alias("score"),
     )

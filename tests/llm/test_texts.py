@@ -158,6 +158,13 @@ def test_scores_do_not_depend_on_what_is_at_hand(make_docs, prose):
     assert all(math.isclose(a, b, rel_tol=1e-9) for other in others for i in first for a, b in zip(first[i], other[i], strict=True))
 
 
+def test_seldom_letters_travel_in_packs(make_docs, prose):
+    docs = make_docs([prose(300, i, 200) for i in range(20)])
+    found = language_model.scores(docs, language_model.train(docs, word_share=1.0, gram_share=1.0))  # nothing is at hand
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()  # no row for each letter of a text
+    assert found.where("score < 0 AND n_known = n_tokens").count() == 20
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).limit(0)
     assert language_model.scores(none, language_model.train(none)).count() == 0
